@@ -27,13 +27,14 @@ OVERALL_COLUMNS = ("supplier_name",) + SCORE_COLUMNS + ("overall_score", "risk_l
 
 
 def score_partials(store: Store) -> DataFrame:
-    """Per (supplier_id, category): score total, non-NULL score count, row count.
+    """Per (supplier_id, category): score total, non-NULL score count, row count,
+    lowest and highest score and the last assessment id.
 
     NaN scores count as missing. Assessments whose indicator is unknown are
     left out here; unknown suppliers drop out at the supplier join.
     """
     facts = store.assessments.select(
-        "supplier_id", "indicator_id", clean_nan("score").alias("score")
+        "id", "supplier_id", "indicator_id", clean_nan("score").alias("score")
     )
     categories = indicator_lookup(store.indicators).select("indicator_id", "category")
     return (
@@ -43,6 +44,9 @@ def score_partials(store: Store) -> DataFrame:
             F.sum("score").alias("total"),
             F.count("score").alias("scored"),
             F.count(F.lit(1)).alias("rows"),
+            F.min("score").alias("min_score"),
+            F.max("score").alias("max_score"),
+            F.max("id").alias("last_id"),
         )
     )
 

@@ -87,7 +87,7 @@ def _weighted(means: dict[str, Column]) -> Column:
     return total
 
 
-def _finish_overall(
+def overall_from_means(
     df: DataFrame, keys: Sequence[str], means: dict[str, Column], extra: Sequence[str] = ()
 ) -> DataFrame:
     overall = round_half_even(_weighted(means))
@@ -122,7 +122,7 @@ def overall_from_partials(
         for c, _ in CATEGORY_WEIGHTS:
             grouped = grouped.withColumn(f"scored_{c}", F.coalesce(F.col(f"__n_{c}"), F.lit(0)))
             extra.append(f"scored_{c}")
-    return _finish_overall(grouped, keys, means, extra)
+    return overall_from_means(grouped, keys, means, extra)
 
 
 def overall_from_category_scores(category_scores_df: DataFrame) -> DataFrame:
@@ -139,7 +139,7 @@ def overall_from_category_scores(category_scores_df: DataFrame) -> DataFrame:
     ]
     grouped = rows.groupBy("supplier_name").agg(*aggs)
     means = {c: F.col(f"__m_{c}") for c, _ in CATEGORY_WEIGHTS}
-    return _finish_overall(grouped, ("supplier_name",), means)
+    return overall_from_means(grouped, ("supplier_name",), means)
 
 
 def overall_scores(store: Store) -> DataFrame:

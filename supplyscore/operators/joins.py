@@ -19,17 +19,21 @@ from supplyscore.sources.store import Store
 MAX_BROADCAST_ROWS = 200_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, pin: bool = False) -> DataFrame:
     """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df``.
 
     Counting runs a small job over the (small) side before the join is
-    planned, so the broadcast size is known rather than assumed.
+    planned, so the broadcast size is known rather than assumed. With
+    ``pin`` the side is checkpointed first, so its source is read only once
+    for both the count and the join.
     """
+    if pin:
+        df = df.checkpoint(eager=True)
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 
 
-def indicator_lookup(indicators: DataFrame) -> DataFrame:
+def indicator_lookup(indicators: DataFrame, pin: bool = False) -> DataFrame:
     """id, code, name and category of every indicator, broadcast when small."""
     return bounded_broadcast(
         indicators.select(
@@ -37,7 +41,8 @@ def indicator_lookup(indicators: DataFrame) -> DataFrame:
             F.col("code").alias("indicator_code"),
             F.col("name").alias("indicator_name"),
             "category",
-        )
+        ),
+        pin=pin,
     )
 
 

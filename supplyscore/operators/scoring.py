@@ -26,7 +26,7 @@ SCORE_COLUMNS = ("environmental_score", "social_score", "governance_score")
 OVERALL_COLUMNS = ("supplier_name",) + SCORE_COLUMNS + ("overall_score", "risk_level")
 
 
-def score_partials(store: Store) -> DataFrame:
+def score_partials(store: Store, pin_catalogue: bool = False) -> DataFrame:
     """Per (supplier_id, category): score total, non-NULL score count, row count,
     lowest and highest score and the last assessment id.
 
@@ -36,7 +36,7 @@ def score_partials(store: Store) -> DataFrame:
     facts = store.assessments.select(
         "id", "supplier_id", "indicator_id", clean_nan("score").alias("score")
     )
-    categories = indicator_lookup(store.indicators).select("indicator_id", "category")
+    categories = indicator_lookup(store.indicators, pin=pin_catalogue).select("indicator_id", "category")
     return (
         facts.join(categories, "indicator_id")
         .groupBy("supplier_id", "category")

@@ -266,20 +266,27 @@ def load_feed(
     load_id: str,
     now: dt.datetime | None = None,
     stop_after: str | None = None,
+    per_file: bool = False,
 ) -> DataFrame:
-    """Load feed rows into ``store`` under ``load_id``; returns the one-row counts.
+    """Load feed rows into ``store`` under ``load_id``; returns the counts.
 
     Steps, each one committed segment labelled by the load: topic codes, new
     suppliers, assessments, rejected rows, and the counts record. A restart
     with the same ``load_id`` skips committed steps and reuses their rows, so
     ids stay stable and no row is loaded twice; a completed load returns its
     recorded counts and changes nothing.
+
+    With ``per_file`` every delivered file is its own load: suppliers are
+    created per distinct triple within a file, names resolve within the
+    file, and the counts come back per ``feed_file``.
     """
     label = f"load-{load_id}"
-    done = store.committed("loads", label)
+    counts_table = "file_loads" if per_file else "loads"
+    done = store.committed(counts_table, label)
     if done is not None:
-        return spark.read.parquet(done).select(*LOAD_COUNTS)
+        return spark.read.parquet(done)
     feed = bind_feed(feed)
+    scope = ["feed_file"] if per_file else []
     stamp = _now(now)
 
     def step_done(step: str) -> None:
@@ -289,30 +296,33 @@ def load_feed(
     catalogue = _insert_codes(store, label, ing.topic_catalogue(spark))
     step_done("indicators")
 
-    # One supplier per distinct triple among named rows, numbered by first appearance.
+    # One supplier per distinct triple among named rows (per file when scoped),
+    # numbered by first appearance.
     named = feed.where(F.col("supplier_name").isNotNull())
-    triples = ing.triples(named)
+    first = F.min(F.struct("feed_file", "line_no"))
+    triples = named.groupBy(*scope, *ing.TRIPLE).agg(first.alias("__first")).select(
+        *scope, *ing.TRIPLE,
+        F.col("__first.feed_file").alias("first_file"), F.col("__first.line_no").alias("first_line"),
+    )
+    if per_file:
+        triples = triples.drop("feed_file").withColumnRenamed("first_file", "feed_file").withColumn(
+            "first_file", F.col("feed_file")
+        )
     before = store.read("suppliers", SUPPLIERS, exclude_labels=(label,))
-    new_suppliers = ing.next_ids(triples, ["first_file", "first_line"], ing.max_id(before), name="id").select(
-        "id", F.col("supplier_name").alias("name"), "location", "sector",
-        F.lit(stamp).cast("timestamp").alias("created_at"),
+    ordered = ing.next_ids(triples, ["first_file", "first_line", *ing.TRIPLE], ing.max_id(before), name="id")
+    supplier_path = store.write_segment(
+        "suppliers", label,
+        ordered.select("id", F.col("supplier_name").alias("name"), "location", "sector",
+                       F.lit(stamp).cast("timestamp").alias("created_at"), "first_file", "first_line"),
     )
-    supplier_path = store.write_segment("suppliers", label, new_suppliers)
     step_done("suppliers")
 
     # A name resolves to the supplier of its triple that first appeared last.
     created = spark.read.parquet(supplier_path)
-    cond = [
-        triples["supplier_name"] == created["name"],
-        triples["location"].eqNullSafe(created["location"]),
-        triples["sector"].eqNullSafe(created["sector"]),
-    ]
-    ided = triples.join(created, cond).select(triples["supplier_name"], created["id"], "first_file", "first_line")
-    name_map = ided.groupBy("supplier_name").agg(
+    name_map = created.groupBy(*[F.col("first_file").alias(c) for c in scope], F.col("name").alias("supplier_name")).agg(
         F.max_by("id", F.struct("first_file", "first_line")).alias("supplier_id")
     )
-
-    keyed = feed.join(name_map, "supplier_name", "left").join(
+    keyed = feed.join(name_map, [*scope, "supplier_name"], "left").join(
         ing.code_to_id(catalogue), "gri_indicator_code", "left"
     )
     reason = first_reason([
@@ -323,28 +333,52 @@ def load_feed(
     decided = keyed.withColumn("reason", reason)
     before = store.read("esg_assessments", ASSESSMENTS, exclude_labels=(label,))
     loaded = ing.next_ids(decided.where(F.col("reason").isNull()), ing.feed_order(), ing.max_id(before), "id")
-    store.write_segment(
+    assessments_path = store.write_segment(
         "esg_assessments", label,
         loaded.select("id", "supplier_id", "indicator_id", parse_score("score").alias("score"),
-                      "evidence_notes", "assessed_date", "assessor"),
+                      "evidence_notes", "assessed_date", "assessor", "feed_file"),
     )
     step_done("assessments")
 
-    store.write_segment("feed_rejects", label, decided.where(F.col("reason").isNotNull()).select(*FEED_OUTPUT, "reason"))
+    rejects_path = store.write_segment(
+        "feed_rejects", label, decided.where(F.col("reason").isNotNull()).select(*FEED_OUTPUT, "reason")
+    )
     step_done("rejects")
 
-    def count(table: str) -> F.Column:
-        return spark.read.parquet(store.committed(table, label)).select(F.count(F.lit(1))).scalar()
-
-    counts = spark.range(1).select(
-        feed.select(F.count(F.lit(1))).scalar().cast("bigint").alias("rows_read"),
-        count("suppliers").cast("bigint").alias("suppliers_created"),
-        count("gri_indicators").cast("bigint").alias("indicators_inserted"),
-        count("esg_assessments").cast("bigint").alias("assessments_loaded"),
-        count("feed_rejects").cast("bigint").alias("rows_rejected"),
-    )
-    path = store.write_segment("loads", label, counts)
-    return spark.read.parquet(path).select(*LOAD_COUNTS)
+    def count_by(df: DataFrame, key: str | None, name: str) -> DataFrame:
+        if key is None:
+            return df.agg(F.count(F.lit(1)).cast("bigint").alias(name))
+        return df.groupBy(F.col(key).alias("feed_file")).agg(F.count(F.lit(1)).cast("bigint").alias(name))
+
+    seg = spark.read.parquet
+    if per_file:
+        parts = [
+            count_by(feed, "feed_file", "rows_read"),
+            count_by(seg(supplier_path), "first_file", "suppliers_created"),
+            count_by(seg(assessments_path), "feed_file", "assessments_loaded"),
+            count_by(seg(rejects_path), "feed_file", "rows_rejected"),
+        ]
+        counts = parts[0]
+        for p in parts[1:]:
+            counts = counts.join(p, "feed_file", "left")
+        counts = counts.select(
+            "feed_file", "rows_read",
+            *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+              for c in ("suppliers_created", "assessments_loaded", "rows_rejected")],
+        )
+    else:
+        def n(path: str) -> F.Column:
+            return seg(path).select(F.count(F.lit(1))).scalar().cast("bigint")
+
+        counts = spark.range(1).select(
+            feed.select(F.count(F.lit(1))).scalar().cast("bigint").alias("rows_read"),
+            n(supplier_path).alias("suppliers_created"),
+            n(store.committed("gri_indicators", label)).alias("indicators_inserted"),
+            n(assessments_path).alias("assessments_loaded"),
+            n(rejects_path).alias("rows_rejected"),
+        )
+    path = store.write_segment(counts_table, label, counts)
+    return spark.read.parquet(path)
 
 
 def bulk_load(
@@ -358,7 +392,8 @@ def bulk_load(
     default) on top of the tables in ``store_dir``.
     """
     store = _store(spark, store_dir, target_root, "store")
-    return load_feed(spark, store, read_feed_table(spark, store_dir), load_id or uuid.uuid4().hex, now)
+    counts = load_feed(spark, store, read_feed_table(spark, store_dir), load_id or uuid.uuid4().hex, now)
+    return counts.select(*LOAD_COUNTS)
 
 
 def resume_bulk_load(
@@ -369,4 +404,5 @@ def resume_bulk_load(
     uninterrupted load. ``stop_after`` ends the run after a step, as a crash
     there would, so restarts can be rehearsed."""
     store = _store(spark, store_dir, target_root, "store")
-    return load_feed(spark, store, read_feed_table(spark, store_dir), load_id, stop_after=stop_after)
+    counts = load_feed(spark, store, read_feed_table(spark, store_dir), load_id, stop_after=stop_after)
+    return counts.select(*LOAD_COUNTS)

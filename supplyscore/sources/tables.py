@@ -118,8 +118,16 @@ class SegmentedStore:
         return out
 
 
-def latest_per_key(df: DataFrame, key: str) -> DataFrame:
+def latest_per_key(df: DataFrame, key: str | list[str]) -> DataFrame:
     """Per key, the row from the latest segment (the upserted state)."""
-    cols = [c for c in df.columns if c not in (key, SEGMENT_COLUMN)]
-    latest = df.groupBy(key).agg(F.max_by(F.struct(*cols), F.col(SEGMENT_COLUMN)).alias("__row"))
-    return latest.select(key, *[F.col(f"__row.{c}").alias(c) for c in cols])
+    keys = [key] if isinstance(key, str) else list(key)
+    cols = [c for c in df.columns if c not in keys and c != SEGMENT_COLUMN]
+    latest = df.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col(SEGMENT_COLUMN)).alias("__row"))
+    return latest.select(*keys, *[F.col(f"__row.{c}").alias(c) for c in cols])
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    jvm = spark._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())

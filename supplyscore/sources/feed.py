@@ -15,20 +15,10 @@ from pyspark.sql import functions as F
 from supplyscore.config import FEED_COLUMNS
 from supplyscore.operators.ordering import with_position
 from supplyscore.schemas import require_columns
+from supplyscore.sources.csv import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS, restore_empty
 
 FEED_OUTPUT = ("feed_file", "line_no") + FEED_COLUMNS
 
-# CSV options that keep text exactly: quotes doubled, no trimming, empty
-# fields as empty text, line breaks inside quoted values.
-CSV_READ_OPTIONS = {
-    "header": "true",
-    "quote": '"',
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "emptyValue": "",
-    "encoding": "UTF-8",
-}
 
 
 def bind_feed(df: DataFrame) -> DataFrame:
@@ -58,7 +48,9 @@ def read_feed_csv(spark: SparkSession, paths: Sequence[str], multi_line: bool =
     for path in paths:
         raw = spark.read.options(**CSV_READ_OPTIONS).option("multiLine", str(multi_line).lower()).csv(path)
         require_columns(raw, FEED_COLUMNS, f"feed file {path}")
-        tagged = raw.select(*FEED_COLUMNS).withColumn("__order", F.monotonically_increasing_id())
+        tagged = raw.select(*[restore_empty(c) for c in FEED_COLUMNS]).withColumn(
+            "__order", F.monotonically_increasing_id()
+        )
         numbered = with_position(tagged, ["__order"], name="__record")
         frames.append(
             numbered.select(
@@ -77,6 +69,4 @@ def read_feed_csv(spark: SparkSession, paths: Sequence[str], multi_line: bool =
 
 def write_feed_csv(feed: DataFrame, path: str) -> None:
     """Write feed rows (without position columns) as CSV with a header."""
-    from supplyscore.plans.export import CSV_WRITE_OPTIONS
-
     feed.select(*FEED_COLUMNS).write.options(**CSV_WRITE_OPTIONS).mode("errorifexists").csv(path)

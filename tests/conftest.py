@@ -91,3 +91,55 @@ def assert_same_rows(df, con, sql):
         f"{sum(missing.values())} rows missing, e.g. {list(missing)[:3]}; "
         f"{sum(extra.values())} extra, e.g. {list(extra)[:3]}"
     )
+
+
+SCHEMAS = {
+    "suppliers": "id BIGINT, name STRING, location STRING, sector STRING, created_at TIMESTAMP",
+    "gri_indicators": "id BIGINT, code STRING, name STRING, category STRING, description STRING",
+    "esg_assessments": (
+        "id BIGINT, supplier_id BIGINT, indicator_id BIGINT, score DOUBLE, evidence_notes STRING, "
+        "assessed_date STRING, assessor STRING"
+    ),
+    "evidence_files": "id BIGINT, assessment_id BIGINT, filename STRING, file_data BINARY, uploaded_at TIMESTAMP",
+    "assessment_feed": (
+        "feed_file STRING, line_no BIGINT, supplier_name STRING, location STRING, sector STRING, "
+        "gri_indicator_code STRING, gri_indicator_name STRING, gri_category STRING, score STRING, "
+        "evidence_notes STRING, assessed_date STRING, assessor STRING"
+    ),
+}
+
+# A small catalogue: one indicator per category.
+INDICATORS = [
+    (1, "GRI 302-1", "Energy", "Environmental", None),
+    (2, "GRI 401-1", "Hiring", "Social", None),
+    (3, "GRI 205-1", "Corruption", "Governance", None),
+    (4, "GRI 201", "Economic performance", "Economic", None),
+]
+
+
+@pytest.fixture()
+def make_store(spark, scratch):
+    """Write small tables as a store folder; missing tables are written empty."""
+    import datetime as dt
+
+    def build(suppliers=(), assessments=(), indicators=INDICATORS, evidence=(), feed=(), files_per_table=1):
+        root = tempfile.mkdtemp(prefix="store-", dir=scratch)
+        ts = dt.datetime(2024, 1, 1)
+        sup = [(r + (None, None, ts))[:5] if len(r) == 2 else r for r in suppliers]
+        tables = {
+            "suppliers": sup,
+            "gri_indicators": list(indicators),
+            "esg_assessments": list(assessments),
+            "evidence_files": list(evidence),
+            "assessment_feed": list(feed),
+        }
+        for name, rows in tables.items():
+            df = spark.createDataFrame(rows, SCHEMAS[name])
+            if name == "esg_assessments" and files_per_table > 1:
+                df = df.repartitionByRange(files_per_table, "id")
+            else:
+                df = df.coalesce(1)
+            df.write.parquet(os.path.join(root, f"{name}.parquet"))
+        return root
+
+    return build

@@ -7,7 +7,7 @@ import contextlib
 import io
 
 from supplyscore.operators.joins import evidence_with_suppliers
-from supplyscore.plans import scoring, views
+from supplyscore.plans import analytics, scoring
 from supplyscore.sources.store import load_store, read_evidence
 
 from conftest import sf_dir
@@ -37,6 +37,7 @@ def test_scoring_stays_in_the_jvm_and_combines_early(spark):
     assert "partial_sum" in plan
 
 
-def test_lookup_filter_is_pushed_down(spark):
-    plan = plan_text(views.indicators_by_category(spark, sf_dir("sf0.001"), "Social"))
-    assert "PushedFilters: [IsNotNull(category), EqualTo(category,Social)]" in plan
+def test_score_range_filter_reaches_the_scan(spark):
+    plan = plan_text(analytics.score_histogram(spark, sf_dir("sf0.001")))
+    scan = [line for line in plan.splitlines() if "PushedFilters" in line and "score" in line]
+    assert scan and "GreaterThanOrEqual(score,0.0)" in scan[0] and "LessThanOrEqual(score,100.0)" in scan[0]

@@ -44,7 +44,10 @@ def score_histogram(store: Store) -> DataFrame:
 
     NULL scores and scores outside 0..100 are not counted.
     """
-    facts = catalogued_facts(store).where(F.col("score").between(0.0, 100.0))
+    # Filtering the stored column lets Parquet skip row groups; NaN is
+    # above every number in Spark's ordering, so it fails the range too.
+    in_range = store.assessments.where(F.col("score").between(0.0, 100.0))
+    facts = catalogued_facts(Store(store.suppliers, store.indicators, in_range))
     bin_no = F.least(F.floor(F.col("score") / F.lit(BIN_WIDTH)).cast("int") + F.lit(1), F.lit(HISTOGRAM_BINS))
     per_id = facts.groupBy("supplier_id", bin_no.alias("bin")).agg(F.count(F.lit(1)).alias("n"))
     known = per_id.join(store.suppliers.select(F.col("id").alias("supplier_id")), "supplier_id", "left_semi")

@@ -29,8 +29,25 @@ def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, pin: bo
     """
     if pin:
         df = df.checkpoint(eager=True)
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+        small = df.limit(max_rows + 1).count() <= max_rows
+    else:
+        key = (id(df.sparkSession), df.semanticHash(), max_rows)
+        small = _SMALL.get(key)
+        if small is None:
+            small = df.limit(max_rows + 1).count() <= max_rows
+            _SMALL[key] = small
+    return F.broadcast(df) if small else df
+
+
+# Size checks already made in this process, by session and plan. A source
+# that changes gets a new plan hash only if its files change, so entries are
+# kept for unchanged plans only; see ``forget_size_checks``.
+_SMALL: dict[tuple, bool] = {}
+
+
+def forget_size_checks() -> None:
+    """Drop remembered size checks (after a catalogue is rewritten in place)."""
+    _SMALL.clear()
 
 
 def indicator_lookup(indicators: DataFrame, pin: bool = False) -> DataFrame:

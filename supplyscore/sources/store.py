@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from supplyscore.schemas import require_columns
+from supplyscore.schemas import TABLE_SCHEMAS, require_columns
 
 TABLES = ("suppliers", "gri_indicators", "esg_assessments", "evidence_files")
 
@@ -23,8 +23,16 @@ def table_path(store_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, store_dir: str, name: str) -> DataFrame:
-    """Read one stored table by name."""
-    return spark.read.parquet(table_path(store_dir, name))
+    """Read one stored table by name.
+
+    The four store tables are read with their declared schema, so no file
+    footer has to be read to plan a query; columns bind by name. Anything
+    else (the delivered feed) keeps the schema found in its files, so a
+    missing column is noticed rather than read as NULL.
+    """
+    schema = TABLE_SCHEMAS.get(name)
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(table_path(store_dir, name))
 
 
 @dataclass(frozen=True)

@@ -2,9 +2,9 @@
 catalogue inserts and the rules of a bulk load.
 
 Feed order is (feed_file, line_no). A file delivered twice repeats whole
-rows under the same position, so every ordering ends with all feed columns:
-rows that tie on all of them are identical, and which of them comes first
-cannot change any result.
+rows under the same position; such rows are identical, so which of them
+comes first cannot change any result. Numbering pins the order it used
+with a checkpoint, so ties never resolve differently between passes.
 """
 
 from __future__ import annotations
@@ -14,18 +14,16 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from supplyscore.config import FEED_COLUMNS, SEED_TITLES, TOPIC_CODES
+from supplyscore.config import SEED_TITLES, TOPIC_CODES
 from supplyscore.functions.coerce import parse_score, parse_timestamp, score_parses
-from supplyscore.functions.text import strip_unicode
 from supplyscore.operators.ordering import with_position
 
 TRIPLE = ("supplier_name", "location", "sector")
-FEED_ORDER = ("feed_file", "line_no") + FEED_COLUMNS
 
 
 def feed_order() -> list[Column]:
-    """Total order of feed rows, up to identical repeats; NULLs first."""
-    return [F.col(c).asc_nulls_first() for c in FEED_ORDER]
+    """Arrival order of feed rows: delivered file, then line."""
+    return [F.col("feed_file").asc(), F.col("line_no").asc()]
 
 
 def coerce_feed(feed: DataFrame) -> DataFrame:
@@ -121,7 +119,7 @@ def absent_codes(candidates: DataFrame, catalogue: DataFrame) -> DataFrame:
     return candidates.join(catalogue.select("code"), "code", "left_anti")
 
 
-def catalogue_rows(new: DataFrame, start: Column, now: dt.datetime | None = None) -> DataFrame:
+def catalogue_rows(new: DataFrame, start: Column) -> DataFrame:
     """New catalogue rows with fresh ids, numbered in code order."""
     ided = next_ids(new, ["code"], start, name="id")
     return ided.select(
@@ -150,6 +148,3 @@ def score_check(text: Column | str) -> Column:
     """True when a feed score is a number or a missing-score token."""
     return score_parses(text)
 
-
-def clean(text: str) -> Column:
-    return strip_unicode(F.col(text))

@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -198,7 +199,7 @@ def assessment_entry(
         read_assessment_feed(spark, store_dir),
         read_table(spark, store_dir, "suppliers"),
         read_table(spark, store_dir, "gri_indicators"),
-    )
+    ).persist(StorageLevel.MEMORY_AND_DISK)
     before = store.read("esg_assessments", ASSESSMENTS, exclude_labels=(label,))
     accepted = decided.where(F.col("reason").isNull())
     new = ing.next_ids(accepted, ing.feed_order(), ing.max_id(before), name="id")
@@ -209,6 +210,7 @@ def assessment_entry(
                    F.col("assessor_clean").alias("assessor")),
     )
     store.write_segment("entry_rejects", label, decided.where(F.col("reason").isNotNull()))
+    decided.unpersist()
     return decided.select(
         "feed_file", "line_no", "supplier_id", "indicator_id", F.col("score_value").alias("score"),
         F.col("assessor_clean").alias("assessor"), F.col("notes_clean").alias("evidence_notes"),
@@ -330,7 +332,9 @@ def load_feed(
         (F.col("indicator_id").isNull(), "unknown indicator"),
         (~ing.score_check("score"), "bad score"),
     ])
-    decided = keyed.withColumn("reason", reason)
+    # Kept for the assessment, reject and count steps; lost blocks are
+    # recomputed from the plan.
+    decided = keyed.withColumn("reason", reason).persist(StorageLevel.MEMORY_AND_DISK)
     before = store.read("esg_assessments", ASSESSMENTS, exclude_labels=(label,))
     loaded = ing.next_ids(decided.where(F.col("reason").isNull()), ing.feed_order(), ing.max_id(before), "id")
     assessments_path = store.write_segment(
@@ -378,6 +382,7 @@ def load_feed(
             n(rejects_path).alias("rows_rejected"),
         )
     path = store.write_segment(counts_table, label, counts)
+    decided.unpersist()
     return spark.read.parquet(path)
 
 

@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from supplyscore.session import new_output_folder
 from supplyscore.sources.store import read_table
-from supplyscore.streaming.sources import run_available, table_stream
+from supplyscore.streaming.sources import DEFAULT_FILES_PER_TRIGGER, run_available, table_stream
 
 INDEX_SCHEMA = "id BIGINT, assessment_id BIGINT, filename STRING, uploaded_at TIMESTAMP, supplier_name STRING"
 
 
 def stream_evidence_index(
     spark: SparkSession, store_dir: str, target_root: str | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
 ) -> DataFrame:
     """Index rows for evidence files as they are uploaded, bytes never read.
 

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from supplyscore.plans.ingest import load_feed
 from supplyscore.session import new_output_folder
 from supplyscore.sources.tables import SegmentedStore
-from supplyscore.streaming.sources import run_available, table_stream
+from supplyscore.streaming.sources import DEFAULT_FILES_PER_TRIGGER, run_available, table_stream
 
 FILE_LOAD_COLUMNS = ("feed_file", "rows_read", "suppliers_created", "assessments_loaded", "rows_rejected")
 
 
 def stream_feed_ingest(
     spark: SparkSession, store_dir: str, target_root: str | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
 ) -> DataFrame:
     """Load feed files continuously, each file one load under the bulk-load rules.
 

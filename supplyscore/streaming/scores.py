@@ -25,12 +25,12 @@ from supplyscore.operators.joins import indicator_lookup
 from supplyscore.session import new_output_folder
 from supplyscore.sources.store import Store, read_table
 from supplyscore.sources.tables import SegmentedStore, latest_per_key
-from supplyscore.streaming.sources import run_available, table_stream
+from supplyscore.streaming.sources import DEFAULT_FILES_PER_TRIGGER, run_available, table_stream
 
 
 def stream_overall_scores(
     spark: SparkSession, store_dir: str, target_root: str | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
 ) -> DataFrame:
     """Keep the overall score table current as assessments stream in.
 
@@ -61,7 +61,7 @@ def stream_overall_scores(
 
 def stream_daily_scores(
     spark: SparkSession, store_dir: str, target_root: str | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
 ) -> DataFrame:
     """Daily assessment count and mean score per category, late rows included.
 
@@ -157,7 +157,7 @@ def _band_changes(key, frames, state):
 
 def stream_risk_band_changes(
     spark: SparkSession, store_dir: str, target_root: str | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
 ) -> DataFrame:
     """Alert whenever an assessment moves a supplier name's overall band.
 

@@ -10,6 +10,11 @@ from supplyscore.sources.store import table_path
 from supplyscore.sources.tables import is_directory
 
 
+# Files taken per micro-batch. A backlog is worked off in bounded batches, so
+# per-batch state updates (and any per-key group) stay bounded by this size.
+DEFAULT_FILES_PER_TRIGGER = 64
+
+
 def stream_path(spark: SparkSession, path: str) -> str:
     """A path the file stream source accepts: a folder as is, and a table kept
     as a single file as a one-file pattern."""

@@ -143,3 +143,24 @@ def labels(store: Store) -> DataFrame:
             label_text("indicator_code"), F.lit(" ("), label_text("assessed_date"), F.lit(")"),
         ).alias("assessment_label"),
     )
+
+
+def report_projection(
+    df: DataFrame,
+    keep: list[str] | None = None,
+    drop: list[str] = (),
+    headings: dict[str, str] | None = None,
+    title_case: bool = True,
+) -> DataFrame:
+    """Columns for a report table: pick ``keep`` (or all) minus ``drop``,
+    ignoring names the frame lacks, then rename each to its heading in
+    ``headings`` or to Title Case ('overall_score' -> 'Overall Score')."""
+    chosen = [c for c in (keep or df.columns) if c in df.columns and c not in drop]
+    headings = headings or {}
+
+    def heading(c: str) -> str:
+        if c in headings:
+            return headings[c]
+        return " ".join(w.capitalize() for w in c.split("_")) if title_case else c
+
+    return df.select(*[F.col(c).alias(heading(c)) for c in chosen])

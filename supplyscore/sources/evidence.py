@@ -1,0 +1,44 @@
+"""Delivered evidence files read as bytes, matched to an upload manifest.
+
+Spark's ``binaryFile`` source reads every file under a folder as one row
+(path, length, content) in parallel. It silently skips empty files and
+names starting with '_' or '.', so files are matched from the manifest side:
+a manifest entry whose file was not read comes back with NULL content and
+is reported, never lost.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def _plain_path(path: F.Column) -> F.Column:
+    """Local paths come back as ``file:/...``; compare them without the scheme."""
+    return F.regexp_replace(path, r"^file:(//)?", "")
+
+
+def read_delivered_files(spark: SparkSession, folder: str, pattern: str | None = None) -> DataFrame:
+    """(path, content) of every file under ``folder`` (optionally matching ``pattern``)."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    if pattern:
+        reader = reader.option("pathGlobFilter", pattern)
+    files = reader.load(folder)
+    return files.select(_plain_path(F.col("path")).alias("path"), "content")
+
+
+def match_manifest(manifest: DataFrame, files: DataFrame) -> DataFrame:
+    """Manifest rows (path, assessment_id) with filename, bytes and a read flag.
+
+    The file name is the last part of the manifest's own path, so it is
+    never the URL-encoded form some sources report.
+    """
+    m = manifest.select(_plain_path(F.col("path")).alias("path"), F.col("assessment_id").cast("bigint"))
+    joined = m.join(files.withColumn("__read", F.lit(True)), "path", "left")
+    return joined.select(
+        "path",
+        "assessment_id",
+        F.regexp_extract("path", r"([^/]*)$", 1).alias("filename"),
+        F.col("content").alias("file_data"),
+        F.coalesce("__read", F.lit(False)).alias("was_read"),
+    )

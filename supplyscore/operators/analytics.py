@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 
 from supplyscore.config import CATEGORY_WEIGHTS
 from supplyscore.functions.coerce import parse_timestamp
-from supplyscore.functions.scores import clean_nan
+from supplyscore.functions.text import strip_unicode
+from supplyscore.functions.scores import clean_nan, risk_band
 from supplyscore.operators import scoring as ops
-from supplyscore.operators.joins import indicator_lookup
+from supplyscore.operators.joins import enriched_assessments, indicator_lookup
+from supplyscore.operators.ordering import running_totals
 from supplyscore.sources.store import Store
 
 HISTOGRAM_BINS = 20
@@ -172,3 +174,111 @@ def monthly_snapshots(store: Store) -> DataFrame:
     }
     scored = ops.overall_from_means(running, ("month", "supplier_name"), means)
     return scored.select("month", "supplier_name", "overall_score", "risk_level")
+
+
+def band_changes(store: Store) -> DataFrame:
+    """Assessments after which a supplier name's overall band changes, in id order.
+
+    Running category sums per name come from ``running_totals``; the sums
+    just before a row are the running sums minus the row's own share, so
+    the previous band needs no look-back across partitions.
+    """
+    rows = enriched_assessments(store).select("supplier_name", "id", "category", clean_nan("score").alias("score"))
+    has = F.col("score").isNotNull()
+    parts = {"any_n": has.cast("bigint")}
+    for c, _ in CATEGORY_WEIGHTS:
+        hit = has & (F.col("category") == F.lit(c))
+        parts[f"t_{c}"] = F.when(hit, F.col("score")).otherwise(F.lit(0.0))
+        parts[f"n_{c}"] = hit.cast("bigint")
+    shares = rows.select("supplier_name", "id", "score", *[v.alias(k) for k, v in parts.items()])
+    run = running_totals(shares, ["supplier_name"], ["id"], list(parts))
+
+    def overall(prefix_shift: bool) -> tuple[F.Column, F.Column]:
+        def value(k: str) -> F.Column:
+            return F.col(f"{k}_run") - F.col(k) if prefix_shift else F.col(f"{k}_run")
+
+        means = {c: F.when(value(f"n_{c}") > 0, value(f"t_{c}") / value(f"n_{c}")) for c, _ in CATEGORY_WEIGHTS}
+        total = None
+        for c, w in CATEGORY_WEIGHTS:
+            term = F.lit(w) * F.coalesce(means[c], F.lit(0.0))
+            total = term if total is None else total + term
+        rounded = F.rint(total * F.lit(100.0)) / F.lit(100.0) + F.lit(0.0)
+        band = F.when(value("any_n") > 0, risk_band(rounded))
+        return rounded, band
+
+    now_score, now_band = overall(False)
+    _, before_band = overall(True)
+    out = run.select(
+        "supplier_name", F.col("id").alias("assessment_id"), "score",
+        before_band.alias("previous_band"), now_band.alias("new_band"), now_score.alias("overall_score"),
+    )
+    return out.where(
+        F.col("score").isNotNull() & ~F.col("new_band").eqNullSafe(F.col("previous_band"))
+    ).drop("score")
+
+
+def assessor_activity(store: Store) -> DataFrame:
+    """Per assessor (edge white space removed, blank as NULL): assessments,
+    distinct supplier names, scored assessments, mean score, and the first
+    and last readable assessment time.
+
+    Rows are first reduced per (assessor, supplier id) map-side; names are
+    attached to that reduced relation, then counted per assessor.
+    """
+    cleaned = strip_unicode("assessor")
+    rows = store.assessments.select(
+        "supplier_id", "indicator_id", clean_nan("score").alias("score"),
+        F.when(cleaned != F.lit(""), cleaned).alias("assessor"),
+        parse_timestamp("assessed_date").alias("assessed_at"),
+    )
+    known = rows.join(
+        indicator_lookup(store.indicators).select("indicator_id"), "indicator_id", "left_semi"
+    )
+    per_id = known.groupBy("assessor", "supplier_id").agg(
+        F.count(F.lit(1)).alias("n"), F.count("score").alias("scored"), F.sum("score").alias("total"),
+        F.min("assessed_at").alias("first_at"), F.max("assessed_at").alias("last_at"),
+    )
+    named = per_id.join(supplier_names(store), "supplier_id")
+    agg = named.groupBy("assessor").agg(
+        F.sum("n").cast("bigint").alias("assessments"),
+        F.count_distinct("supplier_name").cast("bigint").alias("suppliers"),
+        F.sum("scored").cast("bigint").alias("scored"),
+        F.sum("total").alias("total"),
+        F.min("first_at").alias("first_assessed_at"),
+        F.max("last_at").alias("last_assessed_at"),
+    )
+    return agg.select(
+        "assessor", "assessments", "suppliers", "scored",
+        F.when(F.col("scored") > 0, F.col("total") / F.col("scored")).alias("mean_score"),
+        "first_assessed_at", "last_assessed_at",
+    )
+
+
+def indicator_score_summary(store: Store) -> DataFrame:
+    """Per catalogued indicator: assessments of known suppliers, scored ones,
+    mean, lowest and highest score, and scores outside 0..100.
+
+    Indicators nobody assessed appear with zero counts, so gaps in the
+    catalogue's use show up.
+    """
+    facts = store.assessments.select("supplier_id", "indicator_id", clean_nan("score").alias("score"))
+    per_id = facts.groupBy("indicator_id", "supplier_id").agg(
+        F.count(F.lit(1)).alias("n"), F.count("score").alias("scored"), F.sum("score").alias("total"),
+        F.min("score").alias("lo"), F.max("score").alias("hi"),
+        F.count_if((F.col("score") < 0) | (F.col("score") > 100)).alias("outside"),
+    )
+    known = per_id.join(store.suppliers.select(F.col("id").alias("supplier_id")), "supplier_id", "left_semi")
+    per_indicator = known.groupBy("indicator_id").agg(
+        F.sum("n").alias("n"), F.sum("scored").alias("scored"), F.sum("total").alias("total"),
+        F.min("lo").alias("lo"), F.max("hi").alias("hi"), F.sum("outside").alias("outside"),
+    )
+    catalogue = indicator_lookup(store.indicators)
+    joined = catalogue.join(per_indicator, "indicator_id", "left")
+    return joined.select(
+        "indicator_code", "indicator_name", "category",
+        F.coalesce("n", F.lit(0)).cast("bigint").alias("assessments"),
+        F.coalesce("scored", F.lit(0)).cast("bigint").alias("scored"),
+        F.when(F.col("scored") > 0, F.col("total") / F.col("scored")).alias("mean_score"),
+        F.col("lo").alias("min_score"), F.col("hi").alias("max_score"),
+        F.coalesce("outside", F.lit(0)).cast("bigint").alias("out_of_range"),
+    )

@@ -71,3 +71,41 @@ def with_position(
         .withColumn(name, F.col(_POS) - F.col(_START) + F.lit(1))
         .drop(_POS, _START)
     )
+
+
+def running_totals(
+    df: DataFrame,
+    partition_by: Sequence[str],
+    order_by: Sequence[Column | str],
+    value_cols: Sequence[str],
+    suffix: str = "_run",
+) -> DataFrame:
+    """Running sums of ``value_cols`` per ``partition_by`` group in ``order_by``.
+
+    A window per group would put a hot group's rows in one task. Instead the
+    rows are range-partitioned by (group, order), so a hot group spans many
+    partitions. Each partition sums its own slice of each group; a small
+    table of per-(partition, group) totals gives each slice the sum of the
+    group's earlier slices, and the two are added. Windows only ever see one
+    partition's slice, or one row per partition of a group.
+    """
+    shared_folder(df.sparkSession)
+    keys = [F.col(c) for c in partition_by] + [F.col(c) if isinstance(c, str) else c for c in order_by]
+    tagged = df.orderBy(*keys).withColumn(_TAG, F.monotonically_increasing_id()).checkpoint(eager=True)
+    tagged = tagged.withColumn(_PART, F.shiftright(F.col(_TAG), 33))
+
+    slice_totals = tagged.groupBy(_PART, *partition_by).agg(*[F.sum(c).alias(f"__s_{c}") for c in value_cols])
+    earlier = Window.partitionBy(*partition_by).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    carries = slice_totals.select(
+        _PART, *partition_by,
+        *[F.coalesce(F.sum(f"__s_{c}").over(earlier), F.lit(0)).alias(f"__c_{c}") for c in value_cols],
+    )
+    within = Window.partitionBy(_PART, *partition_by).orderBy(_TAG).rowsBetween(Window.unboundedPreceding, 0)
+    local = tagged.select(
+        "*", *[F.sum(c).over(within).alias(f"__l_{c}") for c in value_cols]
+    )
+    joined = local.join(carries, [_PART, *partition_by])
+    out = joined.select(
+        *df.columns, *[(F.col(f"__c_{c}") + F.col(f"__l_{c}")).alias(f"{c}{suffix}") for c in value_cols]
+    )
+    return out

@@ -37,3 +37,20 @@ def approx_most_assessed(spark: SparkSession, store_dir: str) -> DataFrame:
 def monthly_score_snapshots(spark: SparkSession, store_dir: str) -> DataFrame:
     """Overall score and band of each supplier name as of every month end."""
     return an.monthly_snapshots(load_store(spark, store_dir))
+
+
+def risk_band_changes(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Every assessment after which its supplier name's overall band changed,
+    over the whole history in id order (the batch form of the alert stream)."""
+    return an.band_changes(load_store(spark, store_dir))
+
+
+def assessor_activity(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Who scored what: per assessor, assessments, suppliers, mean score, first
+    and last assessment time."""
+    return an.assessor_activity(load_store(spark, store_dir))
+
+
+def indicator_score_summary(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Per catalogued indicator: use, mean, range and out-of-range scores."""
+    return an.indicator_score_summary(load_store(spark, store_dir))

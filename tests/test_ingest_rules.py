@@ -250,3 +250,16 @@ def test_empty_export_keeps_header(spark, make_store, scratch):
     text = "".join(open(os.path.join(path, f), encoding="utf-8").read()
                    for f in os.listdir(path) if f.endswith(".csv"))
     assert text.startswith("id,name,location,sector,created_at")
+
+
+def test_running_totals_split_hot_group(spark):
+    from supplyscore.operators.ordering import running_totals
+
+    rows = [("hot", i, 1) for i in range(300)] + [("cold", i, 2) for i in range(5)]
+    df = spark.createDataFrame(rows, "g STRING, i INT, v INT").repartition(9)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        out = running_totals(df, ["g"], ["i"], ["v"]).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert all(r.v_run == (r.i + 1) * r.v for r in out)

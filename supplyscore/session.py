@@ -16,6 +16,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
+    # Checkpoints cut lineage for ordered numbering; drop them once unused.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 

@@ -28,6 +28,10 @@ from supplyscore.sources.tables import SegmentedStore, latest_per_key
 from supplyscore.streaming.sources import DEFAULT_FILES_PER_TRIGGER, run_available, table_stream
 
 
+# Merges between two compactions of the stream's score table.
+COMPACT_EVERY = 32
+
+
 def stream_overall_scores(
     spark: SparkSession, store_dir: str, target_root: str | None = None,
     max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
@@ -47,6 +51,8 @@ def stream_overall_scores(
     def merge(batch: DataFrame, batch_id: int) -> None:
         sums = inc.name_sums(ops.named_partials(Store(suppliers, indicators, batch)))
         inc.merge_batch(seg, sums, f"batch-{batch_id:012d}")
+        if inc.segments_since_compaction(seg) >= COMPACT_EVERY:
+            inc.compact(seg, f"batch-{batch_id:012d}")
 
     stream = table_stream(spark, store_dir, "esg_assessments", max_files_per_trigger)
     query = (

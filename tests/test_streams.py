@@ -75,3 +75,20 @@ def test_daily_and_band_streams_match_sql(spark, make_store, scratch):
     assert_same_rows(bands, con, expected_sql.query_sql("stream_risk_band_changes"))
     index = evidence.stream_evidence_index(spark, store, target_root=os.path.join(scratch, "e"))
     assert_same_rows(index, con, expected_sql.query_sql("stream_evidence_index"))
+
+
+def test_compaction_keeps_the_table(spark, make_store, scratch):
+    store = _store(make_store)
+    from supplyscore.operators import scoring as ops
+    from supplyscore.sources.store import Store, load_store
+
+    s = load_store(spark, store)
+    seg = SegmentedStore(spark, os.path.join(scratch, "compact"))
+    for i, cut in enumerate((30, 60, 90, 200)):
+        lo = (0, 30, 60, 90)[i]
+        part = Store(s.suppliers, s.indicators, s.assessments.where(f"id > {lo} AND id <= {cut}"))
+        inc.merge_batch(seg, inc.name_sums(ops.named_partials(part)), f"b{i}")
+        if i == 1:
+            inc.compact(seg, "after-b1")
+    assert inc.segments_since_compaction(seg) == 2
+    assert rows_of_spark(inc.stored_scores(seg)) == rows_of_spark(scoring.overall_scores(spark, store))

@@ -158,11 +158,21 @@ def violations_with_counts(
         for c in required:
             missing = F.col(c).isNull() if missing is None else missing | F.col(c).isNull()
         parts.append(_tagged(tables[table].where(missing), table, "missing value"))
+    # Both orphan rules of the assessments come from one pass over them: the
+    # two parent lookups flag each row, and the failing rules are exploded.
     a = tables["esg_assessments"]
-    supplier_ids = suppliers.select(F.col("id").alias("supplier_id"))
-    indicator_ids = indicators.select(F.col("id").alias("indicator_id"))
-    parts.append(_tagged(a.join(supplier_ids, "supplier_id", "left_anti"), "esg_assessments", "orphan supplier"))
-    parts.append(_tagged(a.join(indicator_ids, "indicator_id", "left_anti"), "esg_assessments", "orphan indicator"))
+    supplier_ids = suppliers.select(F.col("id").alias("supplier_id"), F.lit(True).alias("__has_supplier")).distinct()
+    indicator_ids = indicators.select(F.col("id").alias("indicator_id"), F.lit(True).alias("__has_indicator")).distinct()
+    flagged = a.join(supplier_ids, "supplier_id", "left").join(indicator_ids, "indicator_id", "left")
+    rules = F.array_compact(F.array(
+        F.when(F.col("__has_supplier").isNull(), F.lit("orphan supplier")),
+        F.when(F.col("__has_indicator").isNull(), F.lit("orphan indicator")),
+    ))
+    orphans = flagged.select("id", F.explode(rules).alias("rule")).select(
+        F.lit("esg_assessments").alias("table_name"), F.col("id").cast("bigint").alias("row_id"), "rule",
+        F.lit(1).cast("bigint").alias("rows"),
+    )
+    parts.append(orphans)
     assessment_ids = assessments.select(F.col("id").alias("assessment_id"))
     linked = tables["evidence_files"].where(F.col("assessment_id").isNotNull())
     parts.append(_tagged(linked.join(assessment_ids, "assessment_id", "left_anti"), "evidence_files", "orphan assessment"))

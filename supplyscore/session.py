@@ -18,9 +18,24 @@ RECOMMENDED_CONF = {
     "spark.sql.ansi.enabled": "true",
     # Checkpoints cut lineage for ordered numbering; drop them once unused.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Large inputs: scan splits and post-shuffle partitions of a size that fits
+    # executor memory; adaptive execution merges small shuffle partitions up to
+    # the advisory size and splits skewed ones.
+    "spark.sql.files.maxPartitionBytes": "256MB",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256MB",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512MB",
 }
 
 
+def configure(builder: SparkSession.Builder, shuffle_partitions: int | None = None) -> SparkSession.Builder:
+    """Apply ``RECOMMENDED_CONF`` (and a shuffle partition count) to a builder."""
+    for key, value in RECOMMENDED_CONF.items():
+        builder = builder.config(key, value)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    return builder
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints (``spark.checkpoint.dir``).
 

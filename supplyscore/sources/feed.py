@@ -7,6 +7,7 @@ refused before any job runs.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,32 +36,60 @@ def bind_feed(df: DataFrame) -> DataFrame:
     )
 
 
+def _plain_path(path: F.Column) -> F.Column:
+    """Local files are reported as ``file:/...``; keep the plain path."""
+    return F.regexp_replace(path, r"^file:(//)?", "")
+
+
+def _plain(path: str) -> str:
+    return re.sub(r"^file:(//)?", "", path)
+
+
+def _headers(spark: SparkSession, paths: Sequence[str]) -> dict[str, str]:
+    """First line of every file, read in one job: the split starting at byte 0
+    of a file holds its first line, as that split's lowest row id."""
+    lines = spark.read.text(list(paths)).select(
+        _plain_path(F.col("_metadata.file_path")).alias("file"),
+        F.col("_metadata.file_block_start").alias("start"),
+        "value",
+        F.monotonically_increasing_id().alias("row"),
+    ).where(F.col("start") == 0)
+    first = lines.groupBy("file").agg(F.min_by("value", "row").alias("header"))
+    # One short row per delivered file.
+    return {r.file: r.header for r in first.collect()}
+
+
 def read_feed_csv(spark: SparkSession, paths: Sequence[str], multi_line: bool = True) -> DataFrame:
     """Read delivered CSV files as feed rows with ``feed_file`` and ``line_no``.
 
-    Each file is bound by its own header, so files with different column
-    orders stay aligned; the files are then unioned by name. ``line_no`` is
-    the record's line counting the header as line 1, for records without
-    embedded line breaks. ``multi_line`` allows quoted line breaks; it makes
-    each file a single task, so very large single-line feeds may turn it off.
+    Files are bound by their own header: files sharing a header line are
+    read together, and groups with different column orders are unioned by
+    name, so they stay aligned. ``line_no`` counts the header as line 1, for
+    records without embedded line breaks. ``multi_line`` allows quoted line
+    breaks; it makes each file a single task, so very large single-line
+    feeds may turn it off (line numbers then follow the order of splits).
     """
-    frames = []
+    if not paths:
+        raise ValueError("no feed files given")
+    headers = _headers(spark, paths)
+    groups: dict[str, list[str]] = {}
     for path in paths:
-        raw = spark.read.options(**CSV_READ_OPTIONS).option("multiLine", str(multi_line).lower()).csv(path)
-        require_columns(raw, FEED_COLUMNS, f"feed file {path}")
-        tagged = raw.select(*[restore_empty(c) for c in FEED_COLUMNS]).withColumn(
-            "__order", F.monotonically_increasing_id()
+        groups.setdefault(headers.get(_plain(path), ""), []).append(path)
+    frames = []
+    for group_paths in groups.values():
+        raw = spark.read.options(**CSV_READ_OPTIONS).option("multiLine", str(multi_line).lower()).csv(group_paths)
+        require_columns(raw, FEED_COLUMNS, f"feed files {', '.join(group_paths)}")
+        tagged = raw.select(
+            _plain_path(F.col("_metadata.file_path")).alias("feed_file"),
+            *[restore_empty(c) for c in FEED_COLUMNS],
+            F.monotonically_increasing_id().alias("__order"),
         )
-        numbered = with_position(tagged, ["__order"], name="__record")
+        numbered = with_position(tagged, ["__order"], partition_by=["feed_file"], name="__record")
         frames.append(
             numbered.select(
-                F.lit(path).alias("feed_file"),
-                (F.col("__record") + F.lit(1)).cast("bigint").alias("line_no"),
-                *FEED_COLUMNS,
+                "feed_file", (F.col("__record") + F.lit(1)).cast("bigint").alias("line_no"), *FEED_COLUMNS,
             )
         )
-    if not frames:
-        raise ValueError("no feed files given")
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)

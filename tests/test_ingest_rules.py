@@ -209,11 +209,19 @@ def test_feed_csv_round_trip(spark, scratch):
     path = os.path.join(scratch, "feed.csv")
     write_feed_csv(df.coalesce(1), path)
     files = sorted(os.path.join(path, f) for f in os.listdir(path) if f.endswith(".csv"))
+    # A second file with the same rows in another column order.
+    other = os.path.join(scratch, "other.csv")
+    cols = list(reversed(df.columns[2:]))
+    df.select(*cols).coalesce(1).write.options(header="true", quote='"', escape='"', nullValue="", emptyValue='""',
+                                               ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false").csv(other)
+    files += sorted(os.path.join(other, f) for f in os.listdir(other) if f.endswith(".csv"))
     back = read_feed_csv(spark, files)
-    want = sorted(tuple(r)[2:] for r in df.collect())
+    want = sorted(tuple(r)[2:] for r in df.collect()) * 2
+    want.sort()
     got = sorted(tuple(r)[2:] for r in back.collect())
     assert got == want
-    assert sorted(r.line_no for r in back.collect()) == [2, 3, 4]
+    assert sorted(r.line_no for r in back.collect()) == [2, 2, 3, 3, 4, 4]
+    assert {r.feed_file for r in back.collect()} == set(files)
 
 
 def test_feed_csv_binds_by_name_and_refuses_missing_columns(spark, scratch):

@@ -22,8 +22,6 @@ from supplyscore.session import shared_folder
 _TAG = "__row_tag"
 _PART = "__part"
 _BEFORE = "__rows_before"
-_POS = "__global_pos"
-_START = "__group_start"
 
 
 def with_position(
@@ -37,9 +35,14 @@ def with_position(
     ``order_by`` must make the order total (end it with a unique key) for the
     numbering to be deterministic.
     """
+    if partition_by:
+        # Within a group the position is a running count, which running_totals
+        # computes without gathering a hot group into one task.
+        counted = running_totals(df.withColumn("__one", F.lit(1).cast("bigint")), partition_by, order_by, ["__one"])
+        return counted.withColumnRenamed("__one_run", name).drop("__one")
     spark = df.sparkSession
     shared_folder(spark)
-    keys = [F.col(c) for c in partition_by] + [F.col(c) if isinstance(c, str) else c for c in order_by]
+    keys = [F.col(c) if isinstance(c, str) else c for c in order_by]
     tagged = df.orderBy(*keys).withColumn(_TAG, F.monotonically_increasing_id()).checkpoint(eager=True)
 
     # monotonically_increasing_id holds the partition index in its upper bits
@@ -49,28 +52,16 @@ def with_position(
     running = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(_PART, F.coalesce(F.sum("__n").over(running), F.lit(0)).alias(_BEFORE))
 
-    numbered = (
+    # One offset row per partition: a broadcast bounded by the partition count.
+    return (
         tagged.withColumn(_PART, part)
         .join(F.broadcast(offsets), _PART)
         .withColumn(
-            _POS,
+            name,
             F.col(_BEFORE) + (F.col(_TAG) - F.shiftleft(F.col(_PART), 33)) + F.lit(1),
         )
         .drop(_TAG, _PART, _BEFORE)
     )
-    if not partition_by:
-        return numbered.withColumnRenamed(_POS, name)
-
-    # Each group's rows are contiguous in the global order, so a group's
-    # positions are its global positions minus the group's first one. The
-    # minimum is a partial aggregate; a hot group only makes the join skewed,
-    # which adaptive execution splits.
-    starts = numbered.groupBy(*partition_by).agg(F.min(_POS).alias(_START))
-    return (
-        numbered.join(starts, list(partition_by))
-        .withColumn(name, F.col(_POS) - F.col(_START) + F.lit(1))
-        .drop(_POS, _START)
-    )
 
 
 def running_totals(

@@ -118,6 +118,15 @@ class SegmentedStore:
         return out
 
 
+def snapshot(store: SegmentedStore):
+    """The four store tables as they stand, for the scoring operators."""
+    from supplyscore.schemas import TABLE_SCHEMAS
+    from supplyscore.sources.store import Store
+
+    read = {name: store.read(name, schema) for name, schema in TABLE_SCHEMAS.items()}
+    return Store(read["suppliers"], read["gri_indicators"], read["esg_assessments"], read["evidence_files"])
+
+
 def latest_per_key(df: DataFrame, key: str | list[str]) -> DataFrame:
     """Per key, the row from the latest segment (the upserted state)."""
     keys = [key] if isinstance(key, str) else list(key)

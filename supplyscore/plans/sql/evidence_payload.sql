@@ -1,3 +1,2 @@
 SELECT id, filename, file_data, CAST(octet_length(file_data) AS BIGINT) AS byte_length
 FROM evidence_files
-WHERE assessment_id IS NOT NULL

@@ -51,12 +51,11 @@ def evidence_payload(
 ) -> DataFrame:
     """File name and exact bytes of evidence files for a list of ids.
 
-    Without ``ids``, fetches the payload of every evidence file linked to an
-    assessment.
+    Without ``ids``, fetches the payload of every stored evidence file.
     """
     evidence = read_evidence(spark, store_dir)
     if ids is None:
-        ids = evidence.where(F.col("assessment_id").isNotNull()).select("id")
+        ids = evidence.select("id")
     rows = vw.rows_by_ids(evidence, vw.id_frame(spark, ids))
     return rows.select(
         "id", "filename", "file_data", F.length("file_data").cast("bigint").alias("byte_length")

@@ -39,4 +39,9 @@ def stream_feed_ingest(
     )
     run_available(query)
     schema = "feed_file STRING, rows_read BIGINT, suppliers_created BIGINT, assessments_loaded BIGINT, rows_rejected BIGINT"
-    return store.read("file_loads", schema).select(*[F.col(c) for c in FILE_LOAD_COLUMNS])
+    loads = store.read("file_loads", schema)
+    # A file split over two micro-batches (only possible when one delivered
+    # file is stored as several table files) is reported once, summed.
+    return loads.groupBy("feed_file").agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in FILE_LOAD_COLUMNS[1:]]
+    )

@@ -1,9 +1,9 @@
 """Validation rules for suppliers, assessments and evidence, and the store's
 referential constraints.
 
-Rules produce a row-level verdict (``valid`` and ``reasons``) computed with
+Rules produce a row-level outcome (``valid`` and ``reasons``) computed with
 column expressions only; splitting into accepted and rejected rows is a
-filter on that verdict. Constraint checks are anti joins and grouped counts.
+filter on that outcome. Constraint checks are anti joins and grouped counts.
 """
 
 from __future__ import annotations

@@ -92,3 +92,12 @@ def test_compaction_keeps_the_table(spark, make_store, scratch):
             inc.compact(seg, "after-b1")
     assert inc.segments_since_compaction(seg) == 2
     assert rows_of_spark(inc.stored_scores(seg)) == rows_of_spark(scoring.overall_scores(spark, store))
+
+
+def test_restarted_streams_repeat_nothing(spark, make_store, scratch):
+    store = _store(make_store)
+    daily_root, band_root = os.path.join(scratch, "d2"), os.path.join(scratch, "b2")
+    first_daily = rows_of_spark(scores.stream_daily_scores(spark, store, target_root=daily_root, max_files_per_trigger=2))
+    first_bands = rows_of_spark(scores.stream_risk_band_changes(spark, store, target_root=band_root, max_files_per_trigger=2))
+    assert rows_of_spark(scores.stream_daily_scores(spark, store, target_root=daily_root)) == first_daily
+    assert rows_of_spark(scores.stream_risk_band_changes(spark, store, target_root=band_root)) == first_bands

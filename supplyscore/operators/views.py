@@ -93,8 +93,26 @@ def drilldown_detail(store: Store) -> DataFrame:
 
 
 def recent(store: Store, n: int = 50) -> DataFrame:
-    """The ``n`` enriched assessments with the highest ids (a top-k, no full sort)."""
-    rows = enriched_assessments(store).orderBy(F.desc("id")).limit(n)
+    """The ``n`` enriched assessments with the highest ids.
+
+    Only the id column is scanned to find the highest ids (a top-k, no full
+    sort). Those few rows are then fetched with an ``IN`` filter that the
+    Parquet scan uses to skip row groups, and joined. If unknown suppliers
+    or indicators drop some of them, the candidate list is widened and the
+    step repeated, so the result is exact without joining the whole table.
+    """
+    wanted = n
+    k = 2 * n
+    while True:
+        top = store.assessments.select("id").orderBy(F.desc("id")).limit(k)
+        # At most k ids reach the driver.
+        ids = [r.id for r in top.collect()]
+        subset = Store(store.suppliers, store.indicators, store.assessments.where(F.col("id").isin(ids)))
+        rows = enriched_assessments(subset)
+        if len(ids) < k or rows.count() >= wanted:
+            break
+        k *= 4
+    rows = rows.orderBy(F.desc("id")).limit(wanted)
     return rows.select(
         "id", "supplier_name", "indicator_code", "indicator_name", "category", "score", "assessor",
         "assessed_date",

@@ -172,3 +172,12 @@ def test_report_has_sixteen_lines(spark, make_store):
     assert lines[4] == "Portfolio average score  : 81.2 / 100"
     assert lines[11] == "  Excellent (≥ 85) : 0 supplier(s)"
     assert lines[14] == "  Solo — 81.2 (Good)"
+
+
+def test_recent_assessments_skip_orphans(spark, make_store):
+    from supplyscore.plans import views
+
+    rows = [a(i, 1, 1, 50.0) for i in range(1, 121)] + [a(i, 99, 1, 50.0) for i in range(121, 221)]
+    store = make_store(suppliers=[(1, "S")], assessments=rows)
+    got = [r.id for r in views.recent_assessments(spark, store).collect()]
+    assert sorted(got) == list(range(71, 121))

@@ -21,19 +21,18 @@ from supplyscore.sources.store import Store
 DASH = "—"  # em dash used in labels
 
 
-def id_frame(spark, ids: Iterable[int] | DataFrame, column: str = "id") -> DataFrame:
-    """A one-column frame of ids from a DataFrame or a Python list."""
-    if isinstance(ids, DataFrame):
-        return ids.select(F.col(ids.columns[0]).cast("bigint").alias(column))
-    return spark.createDataFrame([(int(i),) for i in ids], f"{column} BIGINT")
-
+def rows_by_ids(table: DataFrame, ids: Iterable[int] | DataFrame) -> DataFrame:
+    """Rows of ``table`` whose id is in ``ids``, each row at most once.
 
-def rows_by_ids(table: DataFrame, ids: DataFrame) -> DataFrame:
-    """Rows of ``table`` whose id is in ``ids``: each row at most once.
-
-    A left semi join never repeats a row, whatever repeats ``ids`` holds.
+    A Python list becomes an ``IN`` filter that reaches the Parquet scan. A
+    DataFrame of ids is de-duplicated map-side and semi-joined, which never
+    repeats a row whatever repeats the ids hold.
     """
-    return table.join(ids, "id", "left_semi")
+    if isinstance(ids, DataFrame):
+        wanted = ids.select(F.col(ids.columns[0]).cast("bigint").alias("id")).distinct()
+        return table.join(wanted, "id", "left_semi")
+    values = sorted({int(i) for i in ids})
+    return table.where(F.col("id").isin(values)) if values else table.limit(0)
 
 
 def list_ordered(table: DataFrame, order: list[Column | str]) -> DataFrame:

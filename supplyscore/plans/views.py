@@ -34,7 +34,7 @@ def supplier_by_id(
     suppliers = read_table(spark, store_dir, "suppliers")
     if ids is None:
         ids = read_table(spark, store_dir, "esg_assessments").select("supplier_id")
-    return vw.rows_by_ids(suppliers, vw.id_frame(spark, ids)).select(
+    return vw.rows_by_ids(suppliers, ids).select(
         "id", "name", "location", "sector", "created_at"
     )
 
@@ -54,9 +54,7 @@ def evidence_payload(
     Without ``ids``, fetches the payload of every stored evidence file.
     """
     evidence = read_evidence(spark, store_dir)
-    if ids is None:
-        ids = evidence.select("id")
-    rows = vw.rows_by_ids(evidence, vw.id_frame(spark, ids))
+    rows = evidence if ids is None else vw.rows_by_ids(evidence, ids)
     return rows.select(
         "id", "filename", "file_data", F.length("file_data").cast("bigint").alias("byte_length")
     )

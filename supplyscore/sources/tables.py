@@ -118,6 +118,33 @@ class SegmentedStore:
         return out
 
 
+COMPACT_PREFIX = "compact-"
+
+
+def read_latest(store: SegmentedStore, name: str, keys: list[str], schema) -> DataFrame:
+    """Latest row per key of an upserted table. Segments before the last
+    compaction are skipped: the compaction already holds their latest rows."""
+    segments = store.segments(name)
+    compactions = [seq for seq, label, _ in segments if label.startswith(COMPACT_PREFIX)]
+    start = max(compactions) if compactions else 0
+    older = tuple(label for seq, label, _ in segments if seq < start)
+    df = store.read(name, schema, with_segment=True, exclude_labels=older)
+    if compactions:
+        df = df.where(F.col(SEGMENT_COLUMN) > 0)
+    return latest_per_key(df, keys)
+
+
+def compact_latest(store: SegmentedStore, name: str, keys: list[str], schema, label: str) -> str:
+    """Write the latest row per key as one segment that later reads start from."""
+    return store.write_segment(name, f"{COMPACT_PREFIX}{label}", read_latest(store, name, keys, schema))
+
+
+def segments_since_compaction(store: SegmentedStore, name: str) -> int:
+    labels = [label for _, label, _ in store.segments(name)]
+    last = max((i for i, lab in enumerate(labels) if lab.startswith(COMPACT_PREFIX)), default=-1)
+    return len(labels) - last - 1
+
+
 def snapshot(store: SegmentedStore):
     """The four store tables as they stand, for the scoring operators."""
     from supplyscore.schemas import TABLE_SCHEMAS

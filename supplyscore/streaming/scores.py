@@ -24,7 +24,7 @@ from supplyscore.operators import scoring as ops
 from supplyscore.operators.joins import indicator_lookup
 from supplyscore.session import new_output_folder
 from supplyscore.sources.store import Store, read_table
-from supplyscore.sources.tables import SegmentedStore, latest_per_key
+from supplyscore.sources.tables import SegmentedStore, compact_latest, read_latest, segments_since_compaction
 from supplyscore.streaming.sources import DEFAULT_FILES_PER_TRIGGER, run_available, table_stream
 
 
@@ -87,8 +87,12 @@ def stream_daily_scores(
         F.count(F.lit(1)).alias("assessment_count"), F.sum("score").alias("total"), F.count("score").alias("scored")
     )
 
+    schema = "day DATE, category STRING, assessment_count BIGINT, total DOUBLE, scored BIGINT"
+
     def upsert(batch: DataFrame, batch_id: int) -> None:
         seg.write_segment("daily_scores", f"batch-{batch_id:012d}", batch)
+        if segments_since_compaction(seg, "daily_scores") >= COMPACT_EVERY:
+            compact_latest(seg, "daily_scores", ["day", "category"], schema, f"batch-{batch_id:012d}")
 
     query = (
         daily.writeStream.outputMode("update").foreachBatch(upsert)
@@ -97,8 +101,7 @@ def stream_daily_scores(
         .start()
     )
     run_available(query)
-    schema = "day DATE, category STRING, assessment_count BIGINT, total DOUBLE, scored BIGINT"
-    latest = latest_per_key(seg.read("daily_scores", schema, with_segment=True), ["day", "category"])
+    latest = read_latest(seg, "daily_scores", ["day", "category"], schema)
     return latest.select(
         "day", "category", F.col("assessment_count").cast("bigint"),
         F.when(F.col("scored") > 0, F.col("total") / F.col("scored")).alias("mean_score"),

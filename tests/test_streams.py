@@ -101,3 +101,16 @@ def test_restarted_streams_repeat_nothing(spark, make_store, scratch):
     first_bands = rows_of_spark(scores.stream_risk_band_changes(spark, store, target_root=band_root, max_files_per_trigger=2))
     assert rows_of_spark(scores.stream_daily_scores(spark, store, target_root=daily_root)) == first_daily
     assert rows_of_spark(scores.stream_risk_band_changes(spark, store, target_root=band_root)) == first_bands
+
+
+def test_keyed_table_compaction(spark, scratch):
+    from supplyscore.sources.tables import compact_latest, read_latest, segments_since_compaction
+
+    seg = SegmentedStore(spark, os.path.join(scratch, "keyed"))
+    schema = "k STRING, v BIGINT"
+    seg.write_segment("t", "a", spark.createDataFrame([("x", 1), ("y", 1)], schema))
+    seg.write_segment("t", "b", spark.createDataFrame([("x", 2)], schema))
+    compact_latest(seg, "t", ["k"], schema, "one")
+    seg.write_segment("t", "c", spark.createDataFrame([("y", 3)], schema))
+    assert segments_since_compaction(seg, "t") == 1
+    assert sorted(tuple(r) for r in read_latest(seg, "t", ["k"], schema).collect()) == [("x", 2), ("y", 3)]

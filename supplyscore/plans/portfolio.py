@@ -106,3 +106,9 @@ def most_assessed_suppliers(spark: SparkSession, store_dir: str) -> DataFrame:
     return top.select(
         F.row_number().over(order).cast("int").alias("rank"), "supplier_name", "assessment_count"
     )
+
+
+def sector_risk_profile(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Per supplier sector: scored names, mean overall score and band counts."""
+    store, _, overall = _scored(spark, store_dir)
+    return pf.sector_profile(overall, store.suppliers)

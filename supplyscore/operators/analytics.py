@@ -176,45 +176,72 @@ def monthly_snapshots(store: Store) -> DataFrame:
     return scored.select("month", "supplier_name", "overall_score", "risk_level")
 
 
-def band_changes(store: Store) -> DataFrame:
-    """Assessments after which a supplier name's overall band changes, in id order.
-
-    Running category sums per name come from ``running_totals``; the sums
-    just before a row are the running sums minus the row's own share, so
-    the previous band needs no look-back across partitions.
+_SHARE_COLUMNS = ["any_n"] + [f"{p}_{c}" for c, _ in CATEGORY_WEIGHTS for p in ("t", "n")]
+BAND_STATE_SCHEMA = "supplier_name STRING, last_id BIGINT, " + ", ".join(
+    f"{c} {'DOUBLE' if c.startswith('t_') else 'BIGINT'}" for c in _SHARE_COLUMNS
+)
+
+
+def _score_and_band(value) -> tuple:
+    """Rounded overall score and band from running sums (``value(col)``)."""
+    total = None
+    for c, w in CATEGORY_WEIGHTS:
+        mean = F.when(value(f"n_{c}") > 0, value(f"t_{c}") / value(f"n_{c}"))
+        term = F.lit(w) * F.coalesce(mean, F.lit(0.0))
+        total = term if total is None else total + term
+    rounded = F.rint(total * F.lit(100.0)) / F.lit(100.0) + F.lit(0.0)
+    return rounded, F.when(value("any_n") > 0, risk_band(rounded))
+
+
+def band_changes_of_batch(rows: DataFrame, prior: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(alerts, new state) for a batch of (supplier_name, id, category, score)
+    rows on top of ``prior`` per-name sums.
+
+    Running sums within the batch come from ``running_totals``, so a name
+    holding most of a batch is still spread over many tasks; the prior sums
+    are added per name, and the sums just before a row are the running sums
+    minus the row's own share.
     """
-    rows = enriched_assessments(store).select("supplier_name", "id", "category", clean_nan("score").alias("score"))
     has = F.col("score").isNotNull()
-    parts = {"any_n": has.cast("bigint")}
+    shares = {"any_n": has.cast("bigint")}
     for c, _ in CATEGORY_WEIGHTS:
         hit = has & (F.col("category") == F.lit(c))
-        parts[f"t_{c}"] = F.when(hit, F.col("score")).otherwise(F.lit(0.0))
-        parts[f"n_{c}"] = hit.cast("bigint")
-    shares = rows.select("supplier_name", "id", "score", *[v.alias(k) for k, v in parts.items()])
-    run = running_totals(shares, ["supplier_name"], ["id"], list(parts))
-
-    def overall(prefix_shift: bool) -> tuple[F.Column, F.Column]:
-        def value(k: str) -> F.Column:
-            return F.col(f"{k}_run") - F.col(k) if prefix_shift else F.col(f"{k}_run")
-
-        means = {c: F.when(value(f"n_{c}") > 0, value(f"t_{c}") / value(f"n_{c}")) for c, _ in CATEGORY_WEIGHTS}
-        total = None
-        for c, w in CATEGORY_WEIGHTS:
-            term = F.lit(w) * F.coalesce(means[c], F.lit(0.0))
-            total = term if total is None else total + term
-        rounded = F.rint(total * F.lit(100.0)) / F.lit(100.0) + F.lit(0.0)
-        band = F.when(value("any_n") > 0, risk_band(rounded))
-        return rounded, band
-
-    now_score, now_band = overall(False)
-    _, before_band = overall(True)
-    out = run.select(
-        "supplier_name", F.col("id").alias("assessment_id"), "score",
-        before_band.alias("previous_band"), now_band.alias("new_band"), now_score.alias("overall_score"),
+        shares[f"t_{c}"] = F.when(hit, F.col("score")).otherwise(F.lit(0.0))
+        shares[f"n_{c}"] = hit.cast("bigint")
+    rows = rows.select("supplier_name", "id", "score", *[v.alias(k) for k, v in shares.items()])
+    run = running_totals(rows, ["supplier_name"], ["id"], _SHARE_COLUMNS)
+    base = prior.select("supplier_name", *[F.col(c).alias(f"p_{c}") for c in _SHARE_COLUMNS])
+    run = run.join(base, "supplier_name", "left")
+
+    def now(c):
+        return F.coalesce(F.col(f"p_{c}"), F.lit(0)) + F.col(f"{c}_run")
+
+    def before(c):
+        return now(c) - F.col(c)
+
+    score_now, band_now = _score_and_band(now)
+    _, band_before = _score_and_band(before)
+    decided = run.select(
+        "supplier_name", "id", "score", band_before.alias("previous_band"), band_now.alias("new_band"),
+        score_now.alias("overall_score"), *[now(c).alias(f"s_{c}") for c in _SHARE_COLUMNS],
     )
-    return out.where(
+    alerts = decided.where(
         F.col("score").isNotNull() & ~F.col("new_band").eqNullSafe(F.col("previous_band"))
-    ).drop("score")
+    ).select("supplier_name", F.col("id").alias("assessment_id"), "previous_band", "new_band", "overall_score")
+    last = decided.groupBy("supplier_name").agg(
+        F.max_by(F.struct(*[f"s_{c}" for c in _SHARE_COLUMNS]), "id").alias("s"), F.max("id").alias("last_id")
+    )
+    state = last.select("supplier_name", "last_id", *[F.col(f"s.s_{c}").alias(c) for c in _SHARE_COLUMNS])
+    return alerts, state
+
+
+def band_changes(store: Store) -> DataFrame:
+    """Assessments after which a supplier name's overall band changes, in id
+    order over the whole history: the stream's step with no prior state."""
+    rows = enriched_assessments(store).select("supplier_name", "id", "category", clean_nan("score").alias("score"))
+    empty = store.assessments.sparkSession.createDataFrame([], BAND_STATE_SCHEMA)
+    alerts, _ = band_changes_of_batch(rows, empty)
+    return alerts
 
 
 def assessor_activity(store: Store) -> DataFrame:

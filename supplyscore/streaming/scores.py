@@ -8,23 +8,26 @@ stream that replays a batch rewrites nothing twice.
 
 from __future__ import annotations
 
-import os
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from supplyscore.config import CATEGORY_WEIGHTS, RISK_BANDS
+from supplyscore.config import CATEGORY_WEIGHTS
 from supplyscore.functions.coerce import parse_timestamp
 from supplyscore.functions.scores import clean_nan
 from supplyscore.operators import incremental as inc
 from supplyscore.operators import scoring as ops
 from supplyscore.operators.joins import indicator_lookup
+from supplyscore.operators.analytics import BAND_STATE_SCHEMA, band_changes_of_batch
 from supplyscore.session import new_output_folder
 from supplyscore.sources.store import Store, read_table
-from supplyscore.sources.tables import SegmentedStore, compact_latest, read_latest, segments_since_compaction
+from supplyscore.sources.tables import (
+    SEGMENT_COLUMN,
+    SegmentedStore,
+    compact_latest,
+    latest_per_key,
+    read_latest,
+    segments_since_compaction,
+)
 from supplyscore.streaming.sources import DEFAULT_FILES_PER_TRIGGER, run_available, table_stream
 
 
@@ -108,60 +111,13 @@ def stream_daily_scores(
     )
 
 
-_BAND_LOWER = [lower for _, lower in RISK_BANDS]
-_BAND_NAME = [name for name, _ in RISK_BANDS]
-_STATE_COLUMNS = ["any_n"] + [f"{p}_{c}" for c, _ in CATEGORY_WEIGHTS for p in ("t", "n")]
 BAND_CHANGE_SCHEMA = (
     "supplier_name STRING, assessment_id BIGINT, previous_band STRING, new_band STRING, overall_score DOUBLE"
 )
-_STATE_SCHEMA = "band STRING, " + ", ".join(
-    f"{c} {'DOUBLE' if c.startswith('t_') else 'LONG'}" for c in _STATE_COLUMNS
-)
-
-
-def _bands(scores: np.ndarray) -> np.ndarray:
-    idx = np.searchsorted(np.array(_BAND_LOWER[1:]), scores, side="right")
-    return np.array(_BAND_NAME, dtype=object)[idx]
-
-
-def _band_changes(key, frames, state):
-    """Running per-name sums in id order; emit a row where the band changes."""
-    (name,) = key
-    if state.exists:
-        saved = state.get
-        band0 = saved[0]
-        start = dict(zip(_STATE_COLUMNS, saved[1:]))
-    else:
-        band0 = None
-        start = {c: 0 for c in _STATE_COLUMNS}
-    pdf = pd.concat(list(frames), ignore_index=True).sort_values("id", kind="stable")
-    score = pdf["score"].to_numpy(dtype=float)
-    has = ~np.isnan(score)
-    running = {"any_n": start["any_n"] + np.cumsum(has)}
-    for c, _ in CATEGORY_WEIGHTS:
-        hit = has & (pdf["category"].to_numpy() == c)
-        running[f"t_{c}"] = start[f"t_{c}"] + np.cumsum(np.where(hit, score, 0.0))
-        running[f"n_{c}"] = start[f"n_{c}"] + np.cumsum(hit)
-    overall = np.zeros(len(pdf))
-    for c, w in CATEGORY_WEIGHTS:
-        n = running[f"n_{c}"]
-        mean = np.divide(running[f"t_{c}"], n, out=np.zeros(len(pdf)), where=n > 0)
-        overall = overall + w * mean
-    rounded = np.rint(overall * 100.0) / 100.0 + 0.0
-    bands = np.where(running["any_n"] > 0, _bands(rounded), None)
-    previous = np.concatenate([[band0], bands[:-1]]).astype(object)
-    emit = has & (bands != previous)
-    out = pd.DataFrame({
-        "supplier_name": name,
-        "assessment_id": pdf["id"].to_numpy()[emit],
-        "previous_band": previous[emit],
-        "new_band": bands[emit],
-        "overall_score": rounded[emit],
-    })
-    last = len(pdf) - 1
-    state.update((bands[last] if last >= 0 else band0,)
-                 + tuple(running[c][last].item() for c in _STATE_COLUMNS))
-    yield out
+def _committed(seg: SegmentedStore, table: str, schema: str, exclude: str | None = None) -> DataFrame:
+    done = {label for _, label, _ in seg.segments("band_commits")} - {exclude}
+    hidden = tuple(label for _, label, _ in seg.segments(table) if label not in done)
+    return seg.read(table, schema, with_segment=True, exclude_labels=hidden)
 
 
 def stream_risk_band_changes(
@@ -170,29 +126,38 @@ def stream_risk_band_changes(
 ) -> DataFrame:
     """Alert whenever an assessment moves a supplier name's overall band.
 
-    Per name, a stateful operator keeps the running category sums and the
-    last band in the checkpointed state store; each micro-batch's rows are
-    taken in id order. Assessments are expected to arrive in id order across
-    micro-batches, as ids grow with insertion.
+    Each micro-batch is scored on top of the committed per-name sums; its
+    alerts and the updated sums are written as segments labelled by the
+    batch id and then committed together, so a replayed batch neither
+    repeats nor loses an alert. Assessments are expected to arrive in id
+    order across micro-batches, as ids grow with insertion.
     """
     root = target_root or new_output_folder(spark, "stream_bands")
+    seg = SegmentedStore(spark, f"{root}/tables")
     suppliers = read_table(spark, store_dir, "suppliers").select(
         F.col("id").alias("supplier_id"), F.col("name").alias("supplier_name")
     )
-    categories = indicator_lookup(read_table(spark, store_dir, "gri_indicators")).select("indicator_id", "category")
+    indicators = read_table(spark, store_dir, "gri_indicators")
+
+    def score_batch(batch: DataFrame, batch_id: int) -> None:
+        label = f"batch-{batch_id:012d}"
+        categories = indicator_lookup(indicators).select("indicator_id", "category")
+        rows = batch.join(categories, "indicator_id").join(suppliers, "supplier_id").select(
+            "supplier_name", "id", "category", clean_nan("score").alias("score")
+        )
+        prior = latest_per_key(_committed(seg, "band_state", BAND_STATE_SCHEMA, exclude=label), "supplier_name")
+        prior = prior.join(rows.select("supplier_name").distinct(), "supplier_name", "left_semi")
+        alerts, state = band_changes_of_batch(rows, prior)
+        seg.write_segment("band_alerts", label, alerts)
+        seg.write_segment("band_state", label, state)
+        seg.write_segment("band_commits", label, spark.range(1).select(F.lit(label).alias("label")))
+
     stream = table_stream(spark, store_dir, "esg_assessments", max_files_per_trigger)
-    rows = stream.join(categories, "indicator_id").join(suppliers, "supplier_id").select(
-        "supplier_name", "id", "category", clean_nan("score").alias("score")
-    )
-    changes = rows.groupBy("supplier_name").applyInPandasWithState(
-        _band_changes, BAND_CHANGE_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-    out = os.path.join(root, "band_changes")
     query = (
-        changes.writeStream.format("parquet").outputMode("append")
+        stream.writeStream.foreachBatch(score_batch)
         .option("checkpointLocation", f"{root}/checkpoint")
         .trigger(availableNow=True)
-        .start(out)
+        .start()
     )
     run_available(query)
-    return spark.read.schema(BAND_CHANGE_SCHEMA).parquet(out)
+    return _committed(seg, "band_alerts", BAND_CHANGE_SCHEMA).drop(SEGMENT_COLUMN)

@@ -181,3 +181,15 @@ def test_recent_assessments_skip_orphans(spark, make_store):
     store = make_store(suppliers=[(1, "S")], assessments=rows)
     got = [r.id for r in views.recent_assessments(spark, store).collect()]
     assert sorted(got) == list(range(71, 121))
+
+
+def test_report_is_one_dated_text_file(spark, make_store, scratch):
+    import datetime as dt
+    import os
+
+    store = make_store(suppliers=[(1, "Solo")], assessments=[a(1, 1, 1, 81.25)])
+    out = os.path.join(scratch, "report")
+    lines = export.summary_report_text(spark, store, run_date=dt.date(2025, 3, 9), out_dir=out)
+    assert [f for f in os.listdir(out) if not f.startswith(".")] == ["esg_summary_report_20250309.txt"]
+    text = open(os.path.join(out, "esg_summary_report_20250309.txt"), encoding="utf-8").read().splitlines()
+    assert text == [r.line for r in lines.orderBy("line_no").collect()]

@@ -92,11 +92,19 @@ def assign_ids(spark: SparkSession, store_dir: str) -> DataFrame:
 def _insert_codes(store: SegmentedStore, label: str, candidates: DataFrame) -> DataFrame:
     """Append candidate codes the catalogue lacks; returns the catalogue after."""
     before = store.read("gri_indicators", INDICATORS, exclude_labels=(label,))
-    new = ing.absent_codes(candidates, before)
-    store.write_segment("gri_indicators", label, ing.catalogue_rows(new, ing.max_id(before)))
+    if store.committed("gri_indicators", label) is None:
+        new = ing.absent_codes(candidates, before)
+        # Usually every code is already stored; the empty step is still
+        # committed, so a restart sees it as done.
+        rows = _empty_rows(store, INDICATORS) if new.isEmpty() else ing.catalogue_rows(new, ing.max_id(before))
+        store.write_segment("gri_indicators", label, rows)
     return store.read("gri_indicators", INDICATORS)
 
 
+def _empty_rows(store: SegmentedStore, schema) -> DataFrame:
+    return store.spark.createDataFrame([], schema)
+
+
 def insert_indicators_if_absent(
     spark: SparkSession, store_dir: str, target_root: str | None = None, run_id: str | None = None
 ) -> DataFrame:

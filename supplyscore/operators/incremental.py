@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from supplyscore.config import CATEGORY_WEIGHTS
 from supplyscore.operators import scoring as ops
-from supplyscore.sources.tables import SEGMENT_COLUMN, SegmentedStore, latest_per_key
+from supplyscore.sources.tables import COMPACT_PREFIX, SEGMENT_COLUMN, SegmentedStore, latest_per_key
 
 SUM_COLUMNS = ["any_n"] + [f"{p}_{c}" for c, _ in CATEGORY_WEIGHTS for p in ("t", "n")]
 SCORE_TABLE = "overall_scores"
@@ -63,44 +63,15 @@ def _committed_labels(store: SegmentedStore) -> list[str]:
     return [label for _, label, _ in store.segments(COMMITS)]
 
 
-COMPACT_PREFIX = "compact-"
-
-
 def _visible(store: SegmentedStore, table: str, schema: str, exclude: str | None = None) -> DataFrame:
-    """Latest committed row per name. A committed compaction holds every
-    name's latest row, so segments written before it are not read."""
+    """Latest committed row per name; uncommitted segments are not read, and
+    the store skips whatever a committed compaction already holds."""
     labels = set(_committed_labels(store)) - {exclude}
-    segments = [(seq, lab) for seq, lab, _ in store.segments(table) if lab in labels]
-    compactions = [seq for seq, lab in segments if lab.startswith(COMPACT_PREFIX)]
-    start = max(compactions) if compactions else 0
-    shown = {lab for seq, lab in segments if seq >= start}
-    hidden = tuple(lab for _, lab, _ in store.segments(table) if lab not in shown)
+    hidden = tuple(lab for _, lab, _ in store.segments(table) if lab not in labels)
     df = store.read(table, schema, with_segment=True, exclude_labels=hidden)
-    if compactions:
-        df = df.where(F.col(SEGMENT_COLUMN) > 0)  # the base dataset is inside the compaction
     return latest_per_key(df, "supplier_name")
 
 
-def compact(store: SegmentedStore, label: str) -> None:
-    """Rewrite the committed sums and scores as one segment each, then commit.
-
-    Later reads start at the compaction, so the number of segments a read
-    touches stays bounded however many merges ran before.
-    """
-    label = f"{COMPACT_PREFIX}{label}"
-    sums = stored_sums(store, exclude=label)
-    scores = _visible(store, SCORE_TABLE, SCORES_SCHEMA, exclude=label)
-    store.write_segment(SUMS_TABLE, label, sums)
-    store.write_segment(SCORE_TABLE, label, scores)
-    store.write_segment(COMMITS, label, store.spark.range(1).select(F.lit(label).alias("label")))
-
-
-def segments_since_compaction(store: SegmentedStore) -> int:
-    labels = _committed_labels(store)
-    last = max((i for i, lab in enumerate(labels) if lab.startswith(COMPACT_PREFIX)), default=-1)
-    return len(labels) - last - 1
-
-
 def stored_scores(store: SegmentedStore) -> DataFrame:
     """The committed score table: per name, its latest committed score row."""
     return _visible(store, SCORE_TABLE, SCORES_SCHEMA)
@@ -147,3 +118,24 @@ def merge_batch(store: SegmentedStore, batch_sums: DataFrame, label: str) -> Dat
 
 def drop_segment_column(df: DataFrame) -> DataFrame:
     return df.drop(SEGMENT_COLUMN) if SEGMENT_COLUMN in df.columns else df
+
+
+def segments_since_compaction(store: SegmentedStore) -> int:
+    """Committed merges since the score table was last compacted."""
+    labels = _committed_labels(store)
+    last = max((i for i, lab in enumerate(labels) if lab.startswith(COMPACT_PREFIX)), default=-1)
+    return len(labels) - last - 1
+
+
+def compact(store: SegmentedStore, label: str) -> None:
+    """Rewrite the committed sums and scores as one segment each, then commit.
+
+    Later reads start at the compaction, so the number of segments a read
+    touches stays bounded however many merges ran before.
+    """
+    label = f"{COMPACT_PREFIX}{label}"
+    sums = stored_sums(store, exclude=label)
+    scores = _visible(store, SCORE_TABLE, SCORES_SCHEMA, exclude=label)
+    store.write_segment(SUMS_TABLE, label, sums)
+    store.write_segment(SCORE_TABLE, label, scores)
+    store.write_segment(COMMITS, label, store.spark.range(1).select(F.lit(label).alias("label")))

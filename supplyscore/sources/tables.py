@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 _SEGMENT = re.compile(r"^(\d{8})-(.+)$")
 SEGMENT_COLUMN = "__segment"
+COMPACT_PREFIX = "compact-"
 
 
 class SegmentedStore:
@@ -95,15 +96,25 @@ class SegmentedStore:
         df.write.mode("overwrite").parquet(path)
         return path
 
-    def read(self, name: str, schema=None, with_segment: bool = False, exclude_labels=()) -> DataFrame | None:
-        """The table: its base dataset and all committed segments, unioned by name."""
+    def read(
+        self, name: str, schema=None, with_segment: bool = False, exclude_labels=(), include_base: bool = True,
+    ) -> DataFrame | None:
+        """The table: its base dataset and its committed segments, unioned by name.
+
+        A compaction segment (label ``compact-...``) holds the rows of every
+        segment written before it, so those are skipped; the base dataset is
+        never part of a compaction and is always read.
+        """
         parts = []
-        base = self.base_path(name)
+        base = self.base_path(name) if include_base else None
         if base is not None:
             df = self.spark.read.parquet(base)
             parts.append(df.withColumn(SEGMENT_COLUMN, F.lit(0)) if with_segment else df)
-        for seq, label, path in self.segments(name):
-            if label in exclude_labels:
+        visible = [(seq, label, path) for seq, label, path in self.segments(name) if label not in exclude_labels]
+        compactions = [seq for seq, label, _ in visible if label.startswith(COMPACT_PREFIX)]
+        start = max(compactions) if compactions else 0
+        for seq, label, path in visible:
+            if seq < start:
                 continue
             df = self.spark.read.parquet(path)
             parts.append(df.withColumn(SEGMENT_COLUMN, F.lit(seq)) if with_segment else df)
@@ -117,32 +128,32 @@ class SegmentedStore:
             out = out.unionByName(p, allowMissingColumns=True)
         return out
 
+    def compact_appends(self, name: str, label: str, schema=None) -> str:
+        """Rewrite the table's segments (not its base) as one compaction segment."""
+        rows = self.read(name, schema, include_base=False)
+        return self.write_segment(name, f"{COMPACT_PREFIX}{label}", rows)
 
-COMPACT_PREFIX = "compact-"
+    def segments_since_compaction(self, name: str) -> int:
+        labels = [label for _, label, _ in self.segments(name)]
+        last = max((i for i, lab in enumerate(labels) if lab.startswith(COMPACT_PREFIX)), default=-1)
+        return len(labels) - last - 1
 
 
 def read_latest(store: SegmentedStore, name: str, keys: list[str], schema) -> DataFrame:
-    """Latest row per key of an upserted table. Segments before the last
-    compaction are skipped: the compaction already holds their latest rows."""
-    segments = store.segments(name)
-    compactions = [seq for seq, label, _ in segments if label.startswith(COMPACT_PREFIX)]
-    start = max(compactions) if compactions else 0
-    older = tuple(label for seq, label, _ in segments if seq < start)
-    df = store.read(name, schema, with_segment=True, exclude_labels=older)
-    if compactions:
-        df = df.where(F.col(SEGMENT_COLUMN) > 0)
-    return latest_per_key(df, keys)
+    """Latest row per key of an upserted table (later segments win over the
+    base, compactions and earlier segments)."""
+    return latest_per_key(store.read(name, schema, with_segment=True), keys)
 
 
 def compact_latest(store: SegmentedStore, name: str, keys: list[str], schema, label: str) -> str:
-    """Write the latest row per key as one segment that later reads start from."""
-    return store.write_segment(name, f"{COMPACT_PREFIX}{label}", read_latest(store, name, keys, schema))
+    """Write the latest row per key of the table's segments as one segment
+    that later reads start from (the base stays as it is)."""
+    rows = latest_per_key(store.read(name, schema, with_segment=True, include_base=False), keys)
+    return store.write_segment(name, f"{COMPACT_PREFIX}{label}", rows)
 
 
 def segments_since_compaction(store: SegmentedStore, name: str) -> int:
-    labels = [label for _, label, _ in store.segments(name)]
-    last = max((i for i, lab in enumerate(labels) if lab.startswith(COMPACT_PREFIX)), default=-1)
-    return len(labels) - last - 1
+    return store.segments_since_compaction(name)
 
 
 def snapshot(store: SegmentedStore):

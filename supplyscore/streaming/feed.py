@@ -10,6 +10,9 @@ from supplyscore.session import new_output_folder
 from supplyscore.sources.tables import SegmentedStore
 from supplyscore.streaming.sources import DEFAULT_FILES_PER_TRIGGER, run_available, table_stream
 
+# Batches between two compactions of the appended tables.
+COMPACT_EVERY = 32
+
 FILE_LOAD_COLUMNS = ("feed_file", "rows_read", "suppliers_created", "assessments_loaded", "rows_rejected")
 
 
@@ -28,7 +31,12 @@ def stream_feed_ingest(
     store = SegmentedStore(spark, f"{root}/tables", base_dir=store_dir)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        load_feed(spark, store, batch, f"batch-{batch_id:012d}", per_file=True)
+        label = f"batch-{batch_id:012d}"
+        load_feed(spark, store, batch, label, per_file=True)
+        # Appended tables gain a segment per batch; merge them now and then.
+        for table in ("suppliers", "esg_assessments", "feed_rejects", "file_loads"):
+            if store.segments_since_compaction(table) >= COMPACT_EVERY:
+                store.compact_appends(table, label)
 
     stream = table_stream(spark, store_dir, "assessment_feed", max_files_per_trigger)
     query = (

@@ -114,3 +114,14 @@ def test_keyed_table_compaction(spark, scratch):
     seg.write_segment("t", "c", spark.createDataFrame([("y", 3)], schema))
     assert segments_since_compaction(seg, "t") == 1
     assert sorted(tuple(r) for r in read_latest(seg, "t", ["k"], schema).collect()) == [("x", 2), ("y", 3)]
+
+
+def test_append_compaction_keeps_rows(spark, scratch):
+    seg = SegmentedStore(spark, os.path.join(scratch, "appends"))
+    schema = "id BIGINT"
+    for i in range(3):
+        seg.write_segment("t", f"s{i}", spark.range(i * 10, i * 10 + 10).selectExpr("id"))
+    seg.compact_appends("t", "one", schema)
+    seg.write_segment("t", "s3", spark.range(30, 35).selectExpr("id"))
+    assert seg.segments_since_compaction("t") == 1
+    assert sorted(r.id for r in seg.read("t", schema).collect()) == list(range(35))

@@ -1,0 +1,2 @@
+"""DataFrame-to-DataFrame building blocks: joins, scoring, ordering, validation,
+incremental state and the portfolio, analytics and view operators."""

@@ -12,6 +12,10 @@ from supplyscore.sources.store import Store, load_store
 from supplyscore.sources.tables import SegmentedStore
 
 
+# Merges into one score table between two compactions.
+COMPACT_EVERY = 32
+
+
 def default_cutoff(assessments: DataFrame) -> int:
     """An assessment id leaving the newest tenth of the id range as the batch."""
     row = assessments.agg(F.min("id").alias("lo"), F.max("id").alias("hi")).first()
@@ -40,6 +44,8 @@ def merge_overall_scores(
     new_rows = Store(store.suppliers, store.indicators, store.assessments.where(F.col("id") > F.lit(cutoff)))
     inc.merge_batch(seg, sums_of(old_rows), f"upto-{cutoff}")
     decided = inc.merge_batch(seg, sums_of(new_rows), f"after-{cutoff}")
+    if inc.segments_since_compaction(seg) >= COMPACT_EVERY:
+        inc.compact(seg, f"after-{cutoff}")
     changes = decided.select("supplier_name", "change")
     return inc.stored_scores(seg).join(changes, "supplier_name", "left").select(
         *ops.OVERALL_COLUMNS, F.coalesce("change", F.lit("unchanged")).alias("change")

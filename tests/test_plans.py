@@ -41,3 +41,17 @@ def test_score_range_filter_reaches_the_scan(spark):
     plan = plan_text(analytics.score_histogram(spark, sf_dir("sf0.001")))
     scan = [line for line in plan.splitlines() if "PushedFilters" in line and "score" in line]
     assert scan and "GreaterThanOrEqual(score,0.0)" in scan[0] and "LessThanOrEqual(score,100.0)" in scan[0]
+
+
+def test_numbering_gathers_only_partition_counts(spark):
+    from supplyscore.plans import views
+
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        views.list_suppliers(spark, sf_dir("sf0.001")).explain()
+    lines = [line.strip(" :+-") for line in buf.getvalue().splitlines()]
+    singles = [i for i, line in enumerate(lines) if line.startswith("Exchange SinglePartition")]
+    assert singles
+    for i in singles:
+        # What reaches one task is the count per sorted partition, nothing else.
+        assert lines[i + 1].startswith("HashAggregate") and "count(1)" in lines[i + 1]

@@ -100,7 +100,8 @@ def overall_from_means(
 
 
 def overall_from_partials(
-    named: DataFrame, keys: Sequence[str] = ("supplier_name",), keep_counts: bool = False
+    named: DataFrame, keys: Sequence[str] = ("supplier_name",), keep_counts: bool = False,
+    keep_unscored: bool = False,
 ) -> DataFrame:
     """Weighted overall score per key, straight from score partials.
 
@@ -108,16 +109,24 @@ def overall_from_partials(
     conditional, so no pivot and no second shuffle are needed. Keys with no
     non-NULL score at all are left out. Missing categories count 0 and the
     weights are not renormalised. ``keep_counts`` keeps the non-NULL score
-    count of each scored category as ``scored_<Category>``.
+    count of each scored category as ``scored_<Category>``. ``keep_unscored``
+    keeps every key, adding ``scored_rows`` (non-NULL scores) and
+    ``assessment_rows`` (all rows), so figures over scored keys and over all
+    rows come from one pass.
     """
-    aggs = [F.sum("scored").alias("__any")]
+    aggs = [F.sum("scored").alias("__any"), F.sum("rows").alias("__rows")]
     for category, _ in CATEGORY_WEIGHTS:
         is_cat = F.col("category") == F.lit(category)
         aggs.append(F.sum(F.when(is_cat, F.col("total"))).alias(f"__t_{category}"))
         aggs.append(F.sum(F.when(is_cat, F.col("scored"))).alias(f"__n_{category}"))
-    grouped = named.groupBy(*keys).agg(*aggs).where(F.col("__any") > 0)
-    means = {c: _mean(F.col(f"__t_{c}"), F.col(f"__n_{c}")) for c, _ in CATEGORY_WEIGHTS}
+    grouped = named.groupBy(*keys).agg(*aggs)
     extra = []
+    if keep_unscored:
+        grouped = grouped.withColumn("scored_rows", F.col("__any")).withColumn("assessment_rows", F.col("__rows"))
+        extra += ["scored_rows", "assessment_rows"]
+    else:
+        grouped = grouped.where(F.col("__any") > 0)
+    means = {c: _mean(F.col(f"__t_{c}"), F.col(f"__n_{c}")) for c, _ in CATEGORY_WEIGHTS}
     if keep_counts:
         for c, _ in CATEGORY_WEIGHTS:
             grouped = grouped.withColumn(f"scored_{c}", F.coalesce(F.col(f"__n_{c}"), F.lit(0)))

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from supplyscore.config import AT_RISK_BANDS
 from supplyscore.operators import portfolio as pf
 from supplyscore.operators import scoring as ops
 from supplyscore.sources.store import load_store
@@ -23,18 +24,28 @@ def risk_distribution(spark: SparkSession, store_dir: str) -> DataFrame:
     return pf.band_counts(overall)
 
 
+def _per_name(spark: SparkSession, store_dir: str):
+    """Per supplier name, scored or not: overall score, band and row counts."""
+    store = load_store(spark, store_dir)
+    return store, ops.overall_from_partials(ops.named_partials(store), keep_unscored=True)
+
+
 def portfolio_kpis(spark: SparkSession, store_dir: str) -> DataFrame:
-    """Registered suppliers, mean overall score, assessments, suppliers at risk."""
-    store, named, overall = _scored(spark, store_dir)
-    agg = overall.agg(
-        F.coalesce(pf.mean_of_rounded("overall_score"), F.lit(0.0)).alias("average_overall"),
-        pf.at_risk_count().cast("bigint").alias("at_risk"),
+    """Registered suppliers, mean overall score, assessments, suppliers at risk.
+
+    One aggregate over the per-name scores gives all figures but the
+    registration count, so the assessments are read once.
+    """
+    store, per_name = _per_name(spark, store_dir)
+    scored = F.col("scored_rows") > 0
+    agg = per_name.agg(
+        F.coalesce(pf.mean_of_rounded(F.when(scored, F.col("overall_score"))), F.lit(0.0)).alias("average_overall"),
+        F.coalesce(F.sum("assessment_rows"), F.lit(0)).cast("bigint").alias("assessment_count"),
+        F.count_if(scored & F.col("risk_level").isin(*AT_RISK_BANDS)).cast("bigint").alias("at_risk"),
     )
     return agg.select(
         pf.row_count(store.suppliers).cast("bigint").alias("registered_suppliers"),
-        "average_overall",
-        pf.assessment_count(named).alias("assessment_count"),
-        "at_risk",
+        "average_overall", "assessment_count", "at_risk",
     )
 
 
@@ -52,15 +63,16 @@ def report_summary(spark: SparkSession, store_dir: str) -> DataFrame:
 
 def export_statistics(spark: SparkSession, store_dir: str) -> DataFrame:
     """Export page figures: registrations, assessments, average, top performer."""
-    store, named, overall = _scored(spark, store_dir)
-    agg = overall.agg(
-        F.coalesce(pf.mean_of_rounded("overall_score"), F.lit(0.0)).alias("average_overall"),
-        pf.top_struct().alias("top"),
+    store, per_name = _per_name(spark, store_dir)
+    scored = F.col("scored_rows") > 0
+    agg = per_name.agg(
+        F.coalesce(F.sum("assessment_rows"), F.lit(0)).cast("bigint").alias("assessment_count"),
+        F.coalesce(pf.mean_of_rounded(F.when(scored, F.col("overall_score"))), F.lit(0.0)).alias("average_overall"),
+        pf.top_struct(among=scored).alias("top"),
     )
     return agg.select(
         pf.row_count(store.suppliers).cast("bigint").alias("registered_suppliers"),
-        pf.assessment_count(named).alias("assessment_count"),
-        "average_overall",
+        "assessment_count", "average_overall",
         F.col("top.supplier_name").alias("top_name"), F.col("top.overall_score").alias("top_score"),
     )
 

@@ -19,6 +19,7 @@ from supplyscore.functions.scores import clean_nan, risk_band
 from supplyscore.operators import scoring as ops
 from supplyscore.operators.joins import enriched_assessments, indicator_lookup
 from supplyscore.operators.ordering import running_totals
+from supplyscore.session import pin
 from supplyscore.sources.store import Store
 
 HISTOGRAM_BINS = 20
@@ -124,8 +125,10 @@ def heavy_hitters(store: Store, share: float = 0.01) -> DataFrame:
     name, and the total is a scalar subquery, so no row count is estimated.
     """
     named = ops.named_partials(store)
-    counts = named.groupBy("supplier_name").agg(F.sum("rows").alias("c"))
-    total = named.select(F.sum("rows")).scalar()
+    # One row per name, checkpointed so the total and the filter read it
+    # rather than the assessments again.
+    counts = pin(named.groupBy("supplier_name").agg(F.sum("rows").alias("c")))
+    total = counts.select(F.sum("c")).scalar()
     return counts.where(F.col("c") >= F.lit(share) * total).select(
         "supplier_name", F.col("c").cast("double").alias("est_count")
     )
@@ -154,7 +157,9 @@ def monthly_snapshots(store: Store) -> DataFrame:
         is_cat = F.col("category") == F.lit(c)
         aggs.append(F.sum(F.when(is_cat, F.col("total"))).alias(f"t_{c}"))
         aggs.append(F.sum(F.when(is_cat, F.col("scored"))).alias(f"n_{c}"))
-    monthly = named.groupBy("supplier_name", "month").agg(*aggs)
+    # One row per name and month with data; checkpointed because the month
+    # range, the per-name grid and the join all read it.
+    monthly = pin(named.groupBy("supplier_name", "month").agg(*aggs))
 
     last_month = monthly.select(F.max("month")).scalar()
     firsts = monthly.groupBy("supplier_name").agg(F.min("month").alias("first_month"))

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from supplyscore import session
 from supplyscore.sources.store import Store
 
 # Largest catalogue that is broadcast; a bigger one is joined by shuffle.
@@ -28,7 +29,7 @@ def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, pin: bo
     for both the count and the join.
     """
     if pin:
-        df = df.checkpoint(eager=True)
+        df = session.pin(df)
         small = df.limit(max_rows + 1).count() <= max_rows
     else:
         key = (id(df.sparkSession), df.semanticHash(), max_rows)

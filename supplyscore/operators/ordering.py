@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from supplyscore.session import shared_folder
+from supplyscore.session import pin
 
 _TAG = "__row_tag"
 _PART = "__part"
@@ -40,10 +40,8 @@ def with_position(
         # computes without gathering a hot group into one task.
         counted = running_totals(df.withColumn("__one", F.lit(1).cast("bigint")), partition_by, order_by, ["__one"])
         return counted.withColumnRenamed("__one_run", name).drop("__one")
-    spark = df.sparkSession
-    shared_folder(spark)
     keys = [F.col(c) if isinstance(c, str) else c for c in order_by]
-    tagged = df.orderBy(*keys).withColumn(_TAG, F.monotonically_increasing_id()).checkpoint(eager=True)
+    tagged = pin(df.orderBy(*keys).withColumn(_TAG, F.monotonically_increasing_id()))
 
     # monotonically_increasing_id holds the partition index in its upper bits
     # and the row's index within the partition in the lower 33 bits.
@@ -80,9 +78,8 @@ def running_totals(
     group's earlier slices, and the two are added. Windows only ever see one
     partition's slice, or one row per partition of a group.
     """
-    shared_folder(df.sparkSession)
     keys = [F.col(c) for c in partition_by] + [F.col(c) if isinstance(c, str) else c for c in order_by]
-    tagged = df.orderBy(*keys).withColumn(_TAG, F.monotonically_increasing_id()).checkpoint(eager=True)
+    tagged = pin(df.orderBy(*keys).withColumn(_TAG, F.monotonically_increasing_id()))
     tagged = tagged.withColumn(_PART, F.shiftright(F.col(_TAG), 33))
 
     slice_totals = tagged.groupBy(_PART, *partition_by).agg(*[F.sum(c).alias(f"__s_{c}") for c in value_cols])

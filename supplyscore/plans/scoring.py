@@ -14,6 +14,7 @@ from supplyscore.config import SCORED_CATEGORIES
 from supplyscore.functions.scores import band_colour, clean_nan, risk_band, round_half_even, text_1dp
 from supplyscore.operators import scoring as ops
 from supplyscore.operators.joins import enriched_assessments as enrich
+from supplyscore.session import pin
 from supplyscore.sources.store import load_store
 
 
@@ -75,7 +76,9 @@ def risk_heatmap(spark: SparkSession, store_dir: str) -> DataFrame:
     subquery. Every name is then expanded over that list, so no join of
     names with categories is needed.
     """
-    cs = category_scores(spark, store_dir).where(F.col("avg_score").isNotNull())
+    # One row per name and category, checkpointed so the category list and
+    # the per-name maps both read it rather than the assessments again.
+    cs = pin(category_scores(spark, store_dir).where(F.col("avg_score").isNotNull()))
     per_name = cs.groupBy("supplier_name").agg(
         F.map_from_entries(F.collect_list(F.struct("category", "avg_score"))).alias("means")
     )

@@ -55,3 +55,10 @@ def shared_folder(spark: SparkSession) -> str:
 def new_output_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder under the shared folder for one run of a job's outputs."""
     return f"{shared_folder(spark)}/outputs/{job}-{uuid.uuid4().hex}"
+
+
+def pin(df):
+    """Checkpoint ``df`` to the shared folder (reliable, survives executor
+    loss) and return the checkpointed frame; its lineage starts there."""
+    shared_folder(df.sparkSession)
+    return df.checkpoint(eager=True)

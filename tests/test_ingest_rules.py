@@ -271,3 +271,25 @@ def test_running_totals_split_hot_group(spark):
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     assert all(r.v_run == (r.i + 1) * r.v for r in out)
+
+
+def test_feed_table_missing_column_fails(spark, scratch):
+    import os as _os
+
+    folder = _os.path.join(scratch, "store_missing")
+    spark.createDataFrame([("f", 2, "Acme")], "feed_file STRING, line_no BIGINT, supplier_name STRING").write.parquet(
+        _os.path.join(folder, "assessment_feed.parquet")
+    )
+    with pytest.raises(ValueError, match="missing columns"):
+        ingest.read_assessment_feed(spark, folder)
+
+
+def test_audit_fails_without_a_parent_table(spark, scratch):
+    import os as _os
+
+    folder = _os.path.join(scratch, "store_no_parent")
+    spark.createDataFrame([], "id BIGINT, name STRING, location STRING, sector STRING, created_at TIMESTAMP").write.parquet(
+        _os.path.join(folder, "suppliers.parquet")
+    )
+    with pytest.raises(FileNotFoundError, match="gri_indicators"):
+        quality.store_integrity_audit(spark, folder, out_dir=_os.path.join(scratch, "audit"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from supplyscore.config import SCORED_CATEGORIES
@@ -35,9 +35,22 @@ def rows_by_ids(table: DataFrame, ids: Iterable[int] | DataFrame) -> DataFrame:
     return table.where(F.col("id").isin(values)) if values else table.limit(0)
 
 
-def list_ordered(table: DataFrame, order: list[Column | str]) -> DataFrame:
-    """Every row of ``table`` with a 1-based ``position`` in the given order."""
-    numbered = with_position(table, order)
+# A table with at most this many rows may be numbered in a single task.
+SMALL_TABLE_ROWS = 100_000
+
+
+def list_ordered(table: DataFrame, order: list[Column | str], small: bool = False) -> DataFrame:
+    """Every row of ``table`` with a 1-based ``position`` in the given order.
+
+    With ``small`` (a catalogue), the row count is checked first; a table
+    within ``SMALL_TABLE_ROWS`` is numbered by one ``row_number()`` window,
+    anything larger by the distributed numbering.
+    """
+    if small and table.limit(SMALL_TABLE_ROWS + 1).count() <= SMALL_TABLE_ROWS:
+        keys = [F.col(c) if isinstance(c, str) else c for c in order]
+        numbered = table.withColumn("position", F.row_number().over(Window.orderBy(*keys)).cast("bigint"))
+    else:
+        numbered = with_position(table, order)
     return numbered.select("position", *table.columns)
 
 
@@ -52,7 +65,7 @@ def indicators_of_category(indicators: DataFrame, category: str, strict: bool =
             f"category {category!r} is not one of {', '.join(SCORED_CATEGORIES)}"
         )
     chosen = indicators.where(F.col("category") == F.lit(category))
-    return list_ordered(chosen, ["code", "id"])
+    return list_ordered(chosen, ["code", "id"], small=True)
 
 
 def name_index(suppliers: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ def list_suppliers(spark: SparkSession, store_dir: str) -> DataFrame:
 
 def list_indicators(spark: SparkSession, store_dir: str) -> DataFrame:
     """The indicator catalogue numbered by code as text, then id."""
-    return vw.list_ordered(read_table(spark, store_dir, "gri_indicators"), ["code", "id"])
+    return vw.list_ordered(read_table(spark, store_dir, "gri_indicators"), ["code", "id"], small=True)
 
 
 def supplier_by_id(

@@ -62,6 +62,15 @@ class Words:
     ends: np.ndarray
     hashes: np.ndarray
     bounds: np.ndarray
+    totals: np.ndarray
+
+    def hashed(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Hashes of other byte ranges; equal strings have equal hashes wherever they stand."""
+        return (self.totals[ends] - self.totals[starts]) * _powers(_BASE_INVERSE, _table_size(len(self.totals)))[starts]
+
+
+def _table_size(n: int) -> int:
+    return max(SLICE_BYTES, 1 << n.bit_length())
 
 
 def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[Texts]:
@@ -83,7 +92,7 @@ def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[Texts]:
         row = stop
 
 
-def words(texts: Texts) -> Words:
+def words(texts: Texts, fold_case: bool = True) -> Words:
     """Find and hash all words of ``texts``."""
     data, offsets = texts.data, texts.offsets
     n = len(data)
@@ -97,8 +106,9 @@ def words(texts: Texts) -> Words:
     after[edges[edges > 0] - 1] = False
     starts, ends = np.flatnonzero(inside & ~before), np.flatnonzero(inside & ~after) + 1
 
-    size = max(SLICE_BYTES, 1 << n.bit_length())
-    total = np.zeros(n + 1, np.uint64)
-    np.cumsum((LOWER[data].astype(np.uint64) + np.uint64(1)) * _powers(_BASE, size)[:n], out=total[1:])
-    hashes = mix((total[ends] - total[starts]) * _powers(_BASE_INVERSE, size)[starts])
-    return Words(starts, ends, hashes, np.searchsorted(starts, offsets))
+    totals = np.zeros(n + 1, np.uint64)
+    letters = LOWER[data] if fold_case else data
+    np.cumsum((letters.astype(np.uint64) + np.uint64(1)) * _powers(_BASE, _table_size(n + 1))[:n], out=totals[1:])
+    found = Words(starts, ends, starts, np.searchsorted(starts, offsets), totals)
+    found.hashes = mix(found.hashed(starts, ends))
+    return found

@@ -26,6 +26,9 @@ NGRAMS = (2, 4)
 #: Bound of the training sample, in documents of each label.
 MOST_PER_LABEL = 2500
 
+#: Scores from here on mean good text.
+GOOD_SCORE = 0.5
+
 _REPEATED = 1  # bucket of a word that repeats the one before
 _SHIFT = np.uint64(64 - BUCKET_BITS)
 

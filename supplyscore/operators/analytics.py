@@ -204,8 +204,8 @@ def band_changes_of_batch(rows: DataFrame, prior: DataFrame) -> tuple[DataFrame,
 
     Running sums within the batch come from ``running_totals``, so a name
     holding most of a batch is still spread over many tasks; the prior sums
-    are added per name, and the sums just before a row are the running sums
-    minus the row's own share.
+    are added per name, and the band before a row comes from the very sums that
+    decided it for the row before.
     """
     has = F.col("score").isNotNull()
     shares = {"any_n": has.cast("bigint")}
@@ -214,7 +214,7 @@ def band_changes_of_batch(rows: DataFrame, prior: DataFrame) -> tuple[DataFrame,
         shares[f"t_{c}"] = F.when(hit, F.col("score")).otherwise(F.lit(0.0))
         shares[f"n_{c}"] = hit.cast("bigint")
     rows = rows.select("supplier_name", "id", "score", *[v.alias(k) for k, v in shares.items()])
-    run = running_totals(rows, ["supplier_name"], ["id"], _SHARE_COLUMNS)
+    run = running_totals(rows, ["supplier_name"], ["id"], _SHARE_COLUMNS, before_suffix="_before")
     base = prior.select("supplier_name", *[F.col(c).alias(f"p_{c}") for c in _SHARE_COLUMNS])
     run = run.join(base, "supplier_name", "left")
 
@@ -222,7 +222,7 @@ def band_changes_of_batch(rows: DataFrame, prior: DataFrame) -> tuple[DataFrame,
         return F.coalesce(F.col(f"p_{c}"), F.lit(0)) + F.col(f"{c}_run")
 
     def before(c):
-        return now(c) - F.col(c)
+        return F.coalesce(F.col(f"p_{c}"), F.lit(0)) + F.col(f"{c}_before")
 
     score_now, band_now = _score_and_band(now)
     _, band_before = _score_and_band(before)

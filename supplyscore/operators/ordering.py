@@ -68,6 +68,7 @@ def running_totals(
     order_by: Sequence[Column | str],
     value_cols: Sequence[str],
     suffix: str = "_run",
+    before_suffix: str | None = None,
 ) -> DataFrame:
     """Running sums of ``value_cols`` per ``partition_by`` group in ``order_by``.
 
@@ -76,7 +77,9 @@ def running_totals(
     partitions. Each partition sums its own slice of each group; a small
     table of per-(partition, group) totals gives each slice the sum of the
     group's earlier slices, and the two are added. Windows only ever see one
-    partition's slice, or one row per partition of a group.
+    partition's slice, or one row per partition of a group. NULL keys form a
+    group as well. ``before_suffix`` adds the sums without the row itself:
+    those that the row before has, which a subtraction could miss by a bit.
     """
     keys = [F.col(c) for c in partition_by] + [F.col(c) if isinstance(c, str) else c for c in order_by]
     tagged = pin(df.orderBy(*keys).withColumn(_TAG, F.monotonically_increasing_id()))
@@ -89,11 +92,13 @@ def running_totals(
         *[F.coalesce(F.sum(f"__s_{c}").over(earlier), F.lit(0)).alias(f"__c_{c}") for c in value_cols],
     )
     within = Window.partitionBy(_PART, *partition_by).orderBy(_TAG).rowsBetween(Window.unboundedPreceding, 0)
-    local = tagged.select(
-        "*", *[F.sum(c).over(within).alias(f"__l_{c}") for c in value_cols]
-    )
-    joined = local.join(carries, [_PART, *partition_by])
-    out = joined.select(
-        *df.columns, *[(F.col(f"__c_{c}") + F.col(f"__l_{c}")).alias(f"{c}{suffix}") for c in value_cols]
-    )
-    return out
+    local = tagged.select("*", *[F.sum(c).over(within).alias(f"__l_{c}") for c in value_cols])
+    if before_suffix is not None:
+        order = Window.partitionBy(_PART, *partition_by).orderBy(_TAG)
+        local = local.select("*", *[F.lag(f"__l_{c}").over(order).alias(f"__b_{c}") for c in value_cols])
+    carries = carries.select(F.struct(_PART, *partition_by).alias("__of"), *[f"__c_{c}" for c in value_cols])
+    joined = local.join(carries, F.struct(_PART, *partition_by).eqNullSafe(F.col("__of")))
+    sums = [(F.col(f"__c_{c}") + F.col(f"__l_{c}")).alias(f"{c}{suffix}") for c in value_cols]
+    if before_suffix is not None:
+        sums += [(F.col(f"__c_{c}") + F.coalesce(f"__b_{c}", F.lit(0))).alias(f"{c}{before_suffix}") for c in value_cols]
+    return joined.select(*df.columns, *sums)

@@ -114,6 +114,9 @@ def stream_daily_scores(
 BAND_CHANGE_SCHEMA = (
     "supplier_name STRING, assessment_id BIGINT, previous_band STRING, new_band STRING, overall_score DOUBLE"
 )
+BAND_ROWS_SCHEMA = "supplier_name STRING, id BIGINT, category STRING, score DOUBLE"
+
+
 def _committed(seg: SegmentedStore, table: str, schema: str, exclude: str | None = None) -> DataFrame:
     done = {label for _, label, _ in seg.segments("band_commits")} - {exclude}
     hidden = tuple(label for _, label, _ in seg.segments(table) if label not in done)
@@ -129,8 +132,10 @@ def stream_risk_band_changes(
     Each micro-batch is scored on top of the committed per-name sums; its
     alerts and the updated sums are written as segments labelled by the
     batch id and then committed together, so a replayed batch neither
-    repeats nor loses an alert. Assessments are expected to arrive in id
-    order across micro-batches, as ids grow with insertion.
+    repeats nor loses an alert. When a name gets an assessment with a lower id
+    than one it already has, all its assessments are scored anew and the new
+    alerts replace its earlier ones; so the order of arrival makes no
+    difference.
     """
     root = target_root or new_output_folder(spark, "stream_bands")
     seg = SegmentedStore(spark, f"{root}/tables")
@@ -145,10 +150,16 @@ def stream_risk_band_changes(
         rows = batch.join(categories, "indicator_id").join(suppliers, "supplier_id").select(
             "supplier_name", "id", "category", clean_nan("score").alias("score")
         )
+        rows = spark.read.parquet(seg.write_segment("band_rows", label, rows))
         prior = latest_per_key(_committed(seg, "band_state", BAND_STATE_SCHEMA, exclude=label), "supplier_name")
-        prior = prior.join(rows.select("supplier_name").distinct(), "supplier_name", "left_semi")
-        alerts, state = band_changes_of_batch(rows, prior)
-        seg.write_segment("band_alerts", label, alerts)
+        first = rows.groupBy("supplier_name").agg(F.min("id").alias("first_id"))
+        prior = prior.join(first, "supplier_name")
+        late = prior.where("first_id < last_id").select("supplier_name", F.lit(batch_id).cast("bigint").alias("batch"))
+        late = spark.read.parquet(seg.write_segment("band_restarts", label, late))
+        earlier = _committed(seg, "band_rows", BAND_ROWS_SCHEMA, exclude=label).drop(SEGMENT_COLUMN)
+        rows = rows.unionByName(earlier.join(late, "supplier_name", "left_semi"))
+        alerts, state = band_changes_of_batch(rows, prior.where("first_id > last_id").drop("first_id"))
+        seg.write_segment("band_alerts", label, alerts.withColumn("batch", F.lit(batch_id).cast("bigint")))
         seg.write_segment("band_state", label, state)
         seg.write_segment("band_commits", label, spark.range(1).select(F.lit(label).alias("label")))
 
@@ -160,4 +171,8 @@ def stream_risk_band_changes(
         .start()
     )
     run_available(query)
-    return _committed(seg, "band_alerts", BAND_CHANGE_SCHEMA).drop(SEGMENT_COLUMN)
+    alerts = _committed(seg, "band_alerts", BAND_CHANGE_SCHEMA + ", batch BIGINT").drop(SEGMENT_COLUMN)
+    restarts = _committed(seg, "band_restarts", "supplier_name STRING, batch BIGINT")
+    restarts = restarts.groupBy("supplier_name").agg(F.max("batch").alias("restart"))
+    current = alerts.join(restarts, "supplier_name", "left").where("restart is null or batch >= restart")
+    return current.drop("batch", "restart")

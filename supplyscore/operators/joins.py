@@ -4,8 +4,8 @@ to assessments.
 Suppliers grow with the data, so their join is left to the planner: adaptive
 execution broadcasts them only when their measured size is small, and
 otherwise runs a sort-merge join whose skewed partitions (one supplier may
-hold a large share of all assessments) it splits. The indicator catalogue is
-broadcast only after its row count has been checked.
+hold a large share of all assessments) it splits. The same holds for the small
+indicator catalogue, which is broadcast as long as it is small.
 """
 
 from __future__ import annotations
@@ -13,54 +13,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from supplyscore import session
 from supplyscore.sources.store import Store
 
-# Largest catalogue that is broadcast; a bigger one is joined by shuffle.
-MAX_BROADCAST_ROWS = 200_000
 
-
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, pin: bool = False) -> DataFrame:
-    """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df``.
-
-    Counting runs a small job over the (small) side before the join is
-    planned, so the broadcast size is known rather than assumed. With
-    ``pin`` the side is checkpointed first, so its source is read only once
-    for both the count and the join.
-    """
-    if pin:
-        df = session.pin(df)
-        small = df.limit(max_rows + 1).count() <= max_rows
-    else:
-        key = (id(df.sparkSession), df.semanticHash(), max_rows)
-        small = _SMALL.get(key)
-        if small is None:
-            small = df.limit(max_rows + 1).count() <= max_rows
-            _SMALL[key] = small
-    return F.broadcast(df) if small else df
-
-
-# Size checks already made in this process, by session and plan. A source
-# that changes gets a new plan hash only if its files change, so entries are
-# kept for unchanged plans only; see ``forget_size_checks``.
-_SMALL: dict[tuple, bool] = {}
-
-
-def forget_size_checks() -> None:
-    """Drop remembered size checks (after a catalogue is rewritten in place)."""
-    _SMALL.clear()
-
-
-def indicator_lookup(indicators: DataFrame, pin: bool = False) -> DataFrame:
-    """id, code, name and category of every indicator, broadcast when small."""
-    return bounded_broadcast(
-        indicators.select(
-            F.col("id").alias("indicator_id"),
-            F.col("code").alias("indicator_code"),
-            F.col("name").alias("indicator_name"),
-            "category",
-        ),
-        pin=pin,
+def indicator_lookup(indicators: DataFrame) -> DataFrame:
+    """id, code, name and category of every indicator. Spark broadcasts it by its measured size."""
+    return indicators.select(
+        F.col("id").alias("indicator_id"),
+        F.col("code").alias("indicator_code"),
+        F.col("name").alias("indicator_name"),
+        "category",
     )
 
 

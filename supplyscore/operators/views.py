@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from supplyscore.config import SCORED_CATEGORIES
@@ -35,23 +35,9 @@ def rows_by_ids(table: DataFrame, ids: Iterable[int] | DataFrame) -> DataFrame:
     return table.where(F.col("id").isin(values)) if values else table.limit(0)
 
 
-# A table with at most this many rows may be numbered in a single task.
-SMALL_TABLE_ROWS = 100_000
-
-
-def list_ordered(table: DataFrame, order: list[Column | str], small: bool = False) -> DataFrame:
-    """Every row of ``table`` with a 1-based ``position`` in the given order.
-
-    With ``small`` (a catalogue), the row count is checked first; a table
-    within ``SMALL_TABLE_ROWS`` is numbered by one ``row_number()`` window,
-    anything larger by the distributed numbering.
-    """
-    if small and table.limit(SMALL_TABLE_ROWS + 1).count() <= SMALL_TABLE_ROWS:
-        keys = [F.col(c) if isinstance(c, str) else c for c in order]
-        numbered = table.withColumn("position", F.row_number().over(Window.orderBy(*keys)).cast("bigint"))
-    else:
-        numbered = with_position(table, order)
-    return numbered.select("position", *table.columns)
+def list_ordered(table: DataFrame, order: list[Column | str]) -> DataFrame:
+    """Every row of ``table`` with a 1-based ``position`` in the given order."""
+    return with_position(table, order).select("position", *table.columns)
 
 
 def indicators_of_category(indicators: DataFrame, category: str, strict: bool = False) -> DataFrame:
@@ -65,7 +51,7 @@ def indicators_of_category(indicators: DataFrame, category: str, strict: bool =
             f"category {category!r} is not one of {', '.join(SCORED_CATEGORIES)}"
         )
     chosen = indicators.where(F.col("category") == F.lit(category))
-    return list_ordered(chosen, ["code", "id"], small=True)
+    return list_ordered(chosen, ["code", "id"])
 
 
 def name_index(suppliers: DataFrame) -> DataFrame:
@@ -107,24 +93,18 @@ def drilldown_detail(store: Store) -> DataFrame:
 def recent(store: Store, n: int = 50) -> DataFrame:
     """The ``n`` enriched assessments with the highest ids.
 
-    Only the id column is scanned to find the highest ids (a top-k, no full
-    sort). Those few rows are then fetched with an ``IN`` filter that the
-    Parquet scan uses to skip row groups, and joined. If unknown suppliers
-    or indicators drop some of them, the candidate list is widened and the
-    step repeated, so the result is exact without joining the whole table.
+    Assessments of unknown suppliers or indicators are dropped by semi-joins on
+    the id columns alone; the ``n`` ids that stay on top are then fetched with
+    an ``IN`` filter, which the Parquet scan uses to skip row groups.
     """
-    wanted = n
-    k = 2 * n
-    while True:
-        top = store.assessments.select("id").orderBy(F.desc("id")).limit(k)
-        # At most k ids reach the driver.
-        ids = [r.id for r in top.collect()]
-        subset = Store(store.suppliers, store.indicators, store.assessments.where(F.col("id").isin(ids)))
-        rows = enriched_assessments(subset)
-        if len(ids) < k or rows.count() >= wanted:
-            break
-        k *= 4
-    rows = rows.orderBy(F.desc("id")).limit(wanted)
+    known = (
+        store.assessments.select("id", "supplier_id", "indicator_id")
+        .join(store.indicators.select(F.col("id").alias("indicator_id")), "indicator_id", "left_semi")
+        .join(store.suppliers.select(F.col("id").alias("supplier_id")), "supplier_id", "left_semi")
+    )
+    ids = [r.id for r in known.select("id").orderBy(F.desc("id")).limit(n).collect()]
+    subset = Store(store.suppliers, store.indicators, store.assessments.where(F.col("id").isin(ids)))
+    rows = enriched_assessments(subset).orderBy(F.desc("id"))
     return rows.select(
         "id", "supplier_name", "indicator_code", "indicator_name", "category", "score", "assessor",
         "assessed_date",

@@ -39,7 +39,7 @@ def portfolio_kpis(spark: SparkSession, store_dir: str) -> DataFrame:
     store, per_name = _per_name(spark, store_dir)
     scored = F.col("scored_rows") > 0
     agg = per_name.agg(
-        F.coalesce(pf.mean_of_rounded(F.when(scored, F.col("overall_score"))), F.lit(0.0)).alias("average_overall"),
+        F.coalesce(F.avg(F.when(scored, F.col("overall_score"))), F.lit(0.0)).alias("average_overall"),
         F.coalesce(F.sum("assessment_rows"), F.lit(0)).cast("bigint").alias("assessment_count"),
         F.count_if(scored & F.col("risk_level").isin(*AT_RISK_BANDS)).cast("bigint").alias("at_risk"),
     )
@@ -67,7 +67,7 @@ def export_statistics(spark: SparkSession, store_dir: str) -> DataFrame:
     scored = F.col("scored_rows") > 0
     agg = per_name.agg(
         F.coalesce(F.sum("assessment_rows"), F.lit(0)).cast("bigint").alias("assessment_count"),
-        F.coalesce(pf.mean_of_rounded(F.when(scored, F.col("overall_score"))), F.lit(0.0)).alias("average_overall"),
+        F.coalesce(F.avg(F.when(scored, F.col("overall_score"))), F.lit(0.0)).alias("average_overall"),
         pf.top_struct(among=scored).alias("top"),
     )
     return agg.select(

@@ -32,7 +32,7 @@ def dashboard_refresh(spark: SparkSession, store_dir: str, out_dir: str | None =
     """
     out_dir = out_dir or new_output_folder(spark, "dashboard")
     store = load_store(spark, store_dir)
-    partials = ops.score_partials(store, pin_catalogue=True)
+    partials = ops.score_partials(store)
     suppliers = store.suppliers.select(F.col("id").alias("supplier_id"), F.col("name").alias("supplier_name"))
     # Every registration appears, with NULL partials when it has no assessment.
     per_supplier = _write(suppliers.join(partials, "supplier_id", "left"), os.path.join(out_dir, "supplier_partials"))
@@ -40,12 +40,12 @@ def dashboard_refresh(spark: SparkSession, store_dir: str, out_dir: str | None =
     overall = _write(ops.overall_from_partials(named), os.path.join(out_dir, "overall_scores"))
     _write(pf.band_counts(overall), os.path.join(out_dir, "risk_distribution"))
     figures = overall.agg(
-        F.coalesce(pf.mean_of_rounded("overall_score"), F.lit(0.0)).alias("average_overall"),
+        F.coalesce(F.avg("overall_score"), F.lit(0.0)).alias("average_overall"),
         *[c.cast("bigint") for c in pf.band_count_columns()],
         pf.at_risk_count().cast("bigint").alias("at_risk"),
-        pf.mean_of_rounded("environmental_score").alias("avg_environmental"),
-        pf.mean_of_rounded("social_score").alias("avg_social"),
-        pf.mean_of_rounded("governance_score").alias("avg_governance"),
+        F.avg("environmental_score").alias("avg_environmental"),
+        F.avg("social_score").alias("avg_social"),
+        F.avg("governance_score").alias("avg_governance"),
     )
     totals = per_supplier.agg(
         F.count_distinct("supplier_id").alias("registered_suppliers"),

@@ -252,7 +252,8 @@ def evidence_intake(
     )
     before = store.read("evidence_files", EVIDENCE, exclude_labels=(label,))
     accepted = decided.where(F.col("reason").isNull())
-    new = ing.next_ids(accepted, ["id"], ing.max_id(before), name="new_id")
+    last = ing.max_id(uploads.select("id").unionByName(before.select("id")))
+    new = ing.next_ids(accepted, ["id"], last, name="new_id")
     store.write_segment(
         "evidence_files", label,
         new.select(F.col("new_id").alias("id"), "assessment_id", "filename", "file_data",

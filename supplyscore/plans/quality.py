@@ -12,16 +12,15 @@ from pyspark.sql import functions as F
 from supplyscore.config import MAX_EVIDENCE_BYTES
 from supplyscore.operators import validation as val
 from supplyscore.session import new_output_folder
-from supplyscore.sources.store import read_table, table_path
+from supplyscore.sources.store import read_table
 
 
 def _write_split(checked: DataFrame, out_dir: str) -> DataFrame:
     """Write accepted and rejected rows as two datasets; return both, read back."""
     checked.write.mode("errorifexists").partitionBy("valid").parquet(os.path.join(out_dir, "checked"))
     spark = checked.sparkSession
-    back = spark.read.parquet(os.path.join(out_dir, "checked"))
-    # Partition values come back as text.
-    return back.withColumn("valid", F.col("valid").cast("boolean")).select(*checked.columns)
+    # An empty result has no files to take the schema from.
+    return spark.read.schema(checked.schema).parquet(os.path.join(out_dir, "checked")).select(*checked.columns)
 
 
 def validate_suppliers(
@@ -54,9 +53,6 @@ def validate_evidence(
 
 
 def _store_tables(spark: SparkSession, store_dir: str):
-    for parent in ("suppliers", "gri_indicators", "esg_assessments"):
-        if not os.path.exists(table_path(store_dir, parent)) and "://" not in store_dir:
-            raise FileNotFoundError(f"parent table {parent} is missing from {store_dir}")
     return [read_table(spark, store_dir, t) for t in
             ("suppliers", "gri_indicators", "esg_assessments", "evidence_files")]
 

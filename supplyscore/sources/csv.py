@@ -8,6 +8,7 @@ quoted empty field is read as a marker and turned back into "".
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -27,7 +28,8 @@ CSV_WRITE_OPTIONS = {
     "lineSep": "\n",
 }
 
-EMPTY_MARK = "\u0001"
+# Stands for an empty text while a file is read; new in each process, so no data holds it.
+EMPTY_MARK = f"empty-{uuid.uuid4().hex}"
 
 CSV_READ_OPTIONS = {
     "header": "true",

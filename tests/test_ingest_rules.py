@@ -6,6 +6,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from supplyscore.functions import parse_score, parse_timestamp, score_parses, strip_unicode
@@ -291,5 +292,5 @@ def test_audit_fails_without_a_parent_table(spark, scratch):
     spark.createDataFrame([], "id BIGINT, name STRING, location STRING, sector STRING, created_at TIMESTAMP").write.parquet(
         _os.path.join(folder, "suppliers.parquet")
     )
-    with pytest.raises(FileNotFoundError, match="gri_indicators"):
+    with pytest.raises(AnalysisException, match="gri_indicators"):
         quality.store_integrity_audit(spark, folder, out_dir=_os.path.join(scratch, "audit"))

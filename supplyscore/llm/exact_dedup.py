@@ -7,8 +7,8 @@ Rows are dealt out by the length and content hash of the normalised text, so
 equal texts meet. There each full byte string goes into a compressed radix
 trie whose terminal nodes hold the best row so far. A trie ends with its
 length and hash, so the rows of a partition never stand in one trie. Before
-the shuffle, each batch runs through a trie of its own that passes on one row
-per text: a text with millions of copies reaches the shuffle once per batch.
+the shuffle, each batch of a few megabytes runs through a trie of its own that
+passes on one row per text, so few of a text's copies reach the shuffle.
 When that trie outgrows its bytes, it is emptied subtree by subtree; the
 owners merge after the shuffle, as they would from another batch.
 """
@@ -23,10 +23,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from supplyscore.llm.groups import group_bounds, whole_groups
-from supplyscore.llm.text import WHITE_SPACE
+from supplyscore.llm.text import WHITE_SPACE, small_batches
 
 #: Label bytes that a batch's trie may hold before it is emptied.
-TRIE_BYTES = 32 << 20
+TRIE_BYTES = 2 << 20
 
 
 class Trie:
@@ -108,7 +108,7 @@ def _owners(batch: pa.RecordBatch, texts: list[bytes], groups: list[tuple[int, i
 
 
 def _within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches, "__text"):
         values = batch.column("__text").to_pylist()
         texts = [normalised(x) for x in values]
         digests = [hashlib.sha256(x).digest() for x in texts]
@@ -120,13 +120,13 @@ def _within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _across_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in whole_groups(batches, ["__length", "__hash"]):
+    for batch in whole_groups(small_batches(batches, "__text"), ["__length", "__hash"]):
         texts = [normalised(x) for x in batch.column("__text").to_pylist()]
         yield _owners(batch, texts, group_bounds(batch, ["__length", "__hash"]), float("inf"))
 
 
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches, 1):
         found = [hashlib.sha256(normalised(x)).digest() for x in batch.column(1).to_pylist()]
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], ["doc_id", "hash"])
 

@@ -8,6 +8,10 @@ import numpy as np
 import pyarrow as pa
 
 
+#: Rows that are looked at together, besides those of a group.
+PART_ROWS = 1000
+
+
 def group_bounds(batch: pa.RecordBatch, keys: Sequence[str]) -> list[tuple[int, int]]:
     """Begin and end of each run of rows with equal, non-null ``keys``."""
     if not batch.num_rows:
@@ -29,9 +33,7 @@ def whole_groups(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iter
     """Regroup batches sorted by ``keys`` so that no group is cut: the last
     group of a batch waits for the next one, which may go on with it."""
     held: list[pa.RecordBatch] = []
-    for batch in batches:
-        if not batch.num_rows:
-            continue
+    for batch in (whole.slice(i, PART_ROWS) for whole in batches for i in range(0, whole.num_rows, PART_ROWS)):
         begin = group_bounds(batch, keys)[-1][0]
         ahead = held and any(held[0].column(k)[0] != batch.column(k)[0] for k in keys)
         if ahead or begin:

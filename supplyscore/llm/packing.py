@@ -26,7 +26,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from supplyscore.llm.tokens import encoder, read_definition
+from supplyscore.llm.text import small_batches
+from supplyscore.llm.tokens import Encoder, read_definition
 from supplyscore.session import pin
 
 SEQUENCE_TOKENS = 2048
@@ -112,8 +113,8 @@ def pack_documents(
     definition = docs.sparkSession.sparkContext.broadcast(read_definition(tokenizer_path))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(definition.value).encode
-        for batch in batches:
+        encode = Encoder(definition.value).encode
+        for batch in small_batches(batches, 1):
             rows, pieces = [], []
             for row, value in enumerate(batch.column(1).to_pylist()):
                 ids = encode(value)

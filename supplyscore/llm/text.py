@@ -69,6 +69,13 @@ class Words:
         return (self.totals[ends] - self.totals[starts]) * _powers(_BASE_INVERSE, _table_size(len(self.totals)))[starts]
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], column: str | int, limit: int = 4 * SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches into parts with about ``limit`` bytes of text each, for work on Python strings."""
+    for batch in batches:
+        for texts in slices(batch.column(column), limit):
+            yield batch.slice(texts.first_row, len(texts))
+
+
 def _table_size(n: int) -> int:
     return max(SLICE_BYTES, 1 << n.bit_length())
 

@@ -18,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from supplyscore.llm.tokens import encoder, read_definition
+from supplyscore.llm.text import small_batches
+from supplyscore.llm.tokens import Encoder, read_definition
 
 WRITE_OPTIONS = {
     "parquet.block.size": 32 << 20,
@@ -41,15 +42,13 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, id_col: s
     definition = docs.sparkSession.sparkContext.broadcast(read_definition(tokenizer_path))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode_one = encoder(definition.value).encode
-        for batch in batches:
-            for begin in range(0, batch.num_rows, 500):
-                part = batch.slice(begin, 500)
-                found = [encode_one(x) for x in part.column(1).to_pylist()]
-                lengths = np.array([len(x) // 4 for x in found], np.int64)
-                ends = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
-                ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(found), "<i4")))
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(lengths), ids], ["doc_id", "n_tokens", "ids"])
+        encode_one = Encoder(definition.value).encode
+        for batch in small_batches(batches, 1):
+            found = [encode_one(x) for x in batch.column(1).to_pylist()]
+            lengths = np.array([len(x) // 4 for x in found], np.int64)
+            ends = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
+            ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(found), "<i4")))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(lengths), ids], ["doc_id", "n_tokens", "ids"])
 
     narrow = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     # Sorting comes first, as drawing the ranges reads its input twice.

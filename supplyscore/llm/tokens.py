@@ -24,7 +24,7 @@ _PIECES = re.compile(
 )
 
 #: Words that one task remembers twice over: those met lately and those before.
-MOST_WORDS = 400_000
+MOST_WORDS = 250_000
 
 #: Id that marks the end of a document.
 END_ID = 0
@@ -83,7 +83,7 @@ class Encoder:
     """Encode texts with a tokenizer given as the JSON text of its file."""
 
     def __init__(self, definition: str) -> None:
-        self._words = _Words(Tokenizer.from_str(definition))
+        self._words = _Words(_tokenizer(definition))
 
     def encode(self, text: str | None) -> bytes:
         """Token ids of ``text`` and the end id, 4 little-endian bytes each; null is empty."""
@@ -91,9 +91,8 @@ class Encoder:
 
 
 @lru_cache(maxsize=1)
-def encoder(definition: str) -> Encoder:
-    """The encoder of this process, which keeps its words between tasks."""
-    return Encoder(definition)
+def _tokenizer(definition: str) -> Tokenizer:
+    return Tokenizer.from_str(definition)
 
 
 def read_definition(path: str) -> str:

@@ -21,6 +21,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from supplyscore.llm.groups import group_bounds, whole_groups
 from supplyscore.llm.text import WHITE_SPACE, small_batches
@@ -134,8 +135,8 @@ def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _kept_rows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """The row that stays of each group, with ``__hash`` and ``__size`` of the group."""
     given = docs.withColumns({"__id": F.col(id_col), "__text": F.col(text_col)})
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in given.schema.fields)
-    fields += ", __length bigint, __hash binary, __chars bigint, __size bigint"
+    added = {"__length": T.LongType(), "__hash": T.BinaryType(), "__chars": T.LongType(), "__size": T.LongType()}
+    fields = T.StructType([*given.schema.fields, *(T.StructField(name, kind) for name, kind in added.items())])
     return (
         given.mapInArrow(_within_batches, fields)
         .repartition("__length", "__hash").sortWithinPartitions("__length", "__hash")

@@ -22,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from supplyscore.llm import text
 from supplyscore.llm.training import training_texts
@@ -123,7 +124,7 @@ def posteriors(evidence: np.ndarray, bounds: np.ndarray, transitions: np.ndarray
     step = np.exp(transitions - transitions.max()).astype(evidence.dtype)
 
     def scaled(x: np.ndarray) -> np.ndarray:
-        return x / x.reshape(len(x), -1).sum(axis=1).reshape(-1, *[1] * (x.ndim - 1))
+        return x / x.sum(axis=tuple(range(1, x.ndim)), keepdims=True)
 
     # Effect of each block on what enters it: the product of its steps.
     effect = np.broadcast_to(np.eye(labels, dtype=step.dtype), (len(emission), labels, labels)).copy()
@@ -216,7 +217,8 @@ def train(docs: DataFrame) -> LanguageModel:
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``docs`` with columns ``lang_pred`` and ``lang_score`` for its column ``text``."""
+    """``docs`` with columns ``lang_pred`` and ``lang_score`` for its column ``text``; they replace those of that name."""
+    docs = docs.drop("lang_pred", "lang_score")
     shared = docs.sparkSession.sparkContext.broadcast(model)  # sized by buckets and languages
     place = docs.columns.index("text")
 
@@ -225,5 +227,5 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
             names, scores = shared.value.predict(batch.column(place))
             yield batch.append_column("lang_pred", pa.array(names, pa.string())).append_column("lang_score", pa.array(scores, pa.float64()))
 
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields)
-    return docs.mapInArrow(predict, fields + ", lang_pred string, lang_score double")
+    added = [T.StructField("lang_pred", T.StringType()), T.StructField("lang_score", T.DoubleType())]
+    return docs.mapInArrow(predict, T.StructType([*docs.schema.fields, *added]))

@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from supplyscore.llm import text
 from supplyscore.llm.training import training_texts
@@ -103,7 +104,8 @@ def train(docs: DataFrame, labels: DataFrame) -> QualityModel:
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """``docs`` with a column ``quality``, from 0 to 1, for its column ``text``."""
+    """``docs`` with a column ``quality``, from 0 to 1, for its column ``text``; it replaces one of that name."""
+    docs = docs.drop("quality")
     shared = docs.sparkSession.sparkContext.broadcast(model)  # a megabyte, whatever the training data
     place = docs.columns.index("text")
 
@@ -111,5 +113,4 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
         for batch in batches:
             yield batch.append_column("quality", pa.array(shared.value.scores(batch.column(place))))
 
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields)
-    return docs.mapInArrow(score, fields + ", quality double")
+    return docs.mapInArrow(score, T.StructType([*docs.schema.fields, T.StructField("quality", T.DoubleType())]))

@@ -23,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from supplyscore.llm import text
 from supplyscore.llm.training import held_out, training_texts
@@ -155,14 +156,14 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     return fit([t for t, _ in toxic], [t for t, _ in others], min(max(prior, 1e-3), 0.5))
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``docs`` with a column ``toxicity``, from 0 to 1, for its column ``text``."""
+def score_toxicity(docs: DataFrame, model: ToxicityModel, into: str = "toxicity") -> DataFrame:
+    """``docs`` with a column ``into``, from 0 to 1, for its column ``text``; it replaces one of that name."""
+    docs = docs.drop(into)
     shared = docs.sparkSession.sparkContext.broadcast(model)  # at most MOST_SIGNS signs
     place = docs.columns.index("text")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.append_column("toxicity", pa.array(shared.value.scores(batch.column(place))))
+            yield batch.append_column(into, pa.array(shared.value.scores(batch.column(place))))
 
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields)
-    return docs.mapInArrow(score, fields + ", toxicity double")
+    return docs.mapInArrow(score, T.StructType([*docs.schema.fields, T.StructField(into, T.DoubleType())]))

@@ -18,7 +18,7 @@ from supplyscore.session import new_output_folder
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the classifier does not find toxic."""
     model = toxicity.train(docs.select("doc_id", "text"), read(spark, sf_dir, "labels"))
-    return toxicity.score_toxicity(docs, model).where(f"toxicity < {toxicity.TOXIC_SCORE}").select(*docs.columns)
+    return toxicity.score_toxicity(docs, model, "__toxicity").where(f"__toxicity < {toxicity.TOXIC_SCORE}").select(*docs.columns)
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -11,6 +11,10 @@ from collections import Counter
 import pytest
 from pyspark.sql import SparkSession
 
+# Python workers find the library where the tests found it.
+_ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [_ROOT, os.environ.get("PYTHONPATH")]))
+
 STORE_TABLES = ("suppliers", "gri_indicators", "esg_assessments", "evidence_files", "assessment_feed")
 
 

@@ -240,24 +240,28 @@ def evidence_intake(
     label = f"intake-{run_id or uuid.uuid4().hex}"
     uploads = read_table(spark, store_dir, "evidence_files")
     known = read_table(spark, store_dir, "esg_assessments").select(F.col("id").alias("assessment_id"))
-    linked = uploads.join(known.withColumn("__known", F.lit(True)), "assessment_id", "left")
+    # Only the unknown links meet the uploads: a small table as a rule, so that
+    # the file bytes stay where they are read.
+    links = uploads.select("assessment_id").where("assessment_id is not null").distinct()
+    unknown = spark.read.parquet(
+        store.write_segment("unknown_links", label, links.join(known, "assessment_id", "left_anti"))
+    )
+    linked = uploads.join(unknown.withColumn("__unknown", F.lit(True)), "assessment_id", "left")
     ext, size, checks = evidence_checks(max_bytes)
-    checks = checks + [
-        (F.col("assessment_id").isNotNull() & F.col("__known").isNull(), "unknown assessment")
-    ]
-    reason = first_reason(checks)
+    reason = first_reason(checks + [(F.col("__unknown").isNotNull(), "unknown assessment")])
     decided = linked.select(
         "id", "assessment_id", "filename", "file_data", ext.alias("extension"), size.alias("byte_length"),
         reason.alias("reason"),
     )
     before = store.read("evidence_files", EVIDENCE, exclude_labels=(label,))
-    accepted = decided.where(F.col("reason").isNull())
     last = ing.max_id(uploads.select("id").unionByName(before.select("id")))
-    new = ing.next_ids(accepted, ["id"], last, name="new_id")
+    # Ids with gaps need no sort, which would move the bytes.
     store.write_segment(
         "evidence_files", label,
-        new.select(F.col("new_id").alias("id"), "assessment_id", "filename", "file_data",
-                   F.lit(_now(now)).cast("timestamp").alias("uploaded_at")),
+        decided.where(F.col("reason").isNull()).select(
+            (last + 1 + F.monotonically_increasing_id()).alias("id"), "assessment_id", "filename", "file_data",
+            F.lit(_now(now)).cast("timestamp").alias("uploaded_at"),
+        ),
     )
     store.write_segment(
         "evidence_rejects", label,
@@ -319,13 +323,15 @@ def load_feed(
         triples = triples.drop("feed_file").withColumnRenamed("first_file", "feed_file").withColumn(
             "first_file", F.col("feed_file")
         )
-    before = store.read("suppliers", SUPPLIERS, exclude_labels=(label,))
-    ordered = ing.next_ids(triples, ["first_file", "first_line", *ing.TRIPLE], ing.max_id(before), name="id")
-    supplier_path = store.write_segment(
-        "suppliers", label,
-        ordered.select("id", F.col("supplier_name").alias("name"), "location", "sector",
-                       F.lit(stamp).cast("timestamp").alias("created_at"), "first_file", "first_line"),
-    )
+    supplier_path = store.committed("suppliers", label)
+    if supplier_path is None:
+        before = store.read("suppliers", SUPPLIERS, exclude_labels=(label,))
+        ordered = ing.next_ids(triples, ["first_file", "first_line", *ing.TRIPLE], ing.max_id(before), name="id")
+        supplier_path = store.write_segment(
+            "suppliers", label,
+            ordered.select("id", F.col("supplier_name").alias("name"), "location", "sector",
+                           F.lit(stamp).cast("timestamp").alias("created_at"), "first_file", "first_line"),
+        )
     step_done("suppliers")
 
     # A name resolves to the supplier of its triple that first appeared last.
@@ -344,13 +350,15 @@ def load_feed(
     # Kept for the assessment, reject and count steps; lost blocks are
     # recomputed from the plan.
     decided = keyed.withColumn("reason", reason).persist(StorageLevel.MEMORY_AND_DISK)
-    before = store.read("esg_assessments", ASSESSMENTS, exclude_labels=(label,))
-    loaded = ing.next_ids(decided.where(F.col("reason").isNull()), ing.feed_order(), ing.max_id(before), "id")
-    assessments_path = store.write_segment(
-        "esg_assessments", label,
-        loaded.select("id", "supplier_id", "indicator_id", parse_score("score").alias("score"),
-                      "evidence_notes", "assessed_date", "assessor", "feed_file"),
-    )
+    assessments_path = store.committed("esg_assessments", label)
+    if assessments_path is None:
+        before = store.read("esg_assessments", ASSESSMENTS, exclude_labels=(label,))
+        loaded = ing.next_ids(decided.where(F.col("reason").isNull()), ing.feed_order(), ing.max_id(before), "id")
+        assessments_path = store.write_segment(
+            "esg_assessments", label,
+            loaded.select("id", "supplier_id", "indicator_id", parse_score("score").alias("score"),
+                          "evidence_notes", "assessed_date", "assessor", "feed_file"),
+        )
     step_done("assessments")
 
     rejects_path = store.write_segment(

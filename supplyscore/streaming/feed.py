@@ -6,50 +6,77 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supplyscore.plans.ingest import load_feed
-from supplyscore.session import new_output_folder
-from supplyscore.sources.tables import SegmentedStore
+from supplyscore.session import new_output_folder, pin
+from supplyscore.sources.feed import bind_feed
+from supplyscore.sources.tables import COMPACT_PREFIX, SegmentedStore, compact_latest, read_latest
 from supplyscore.streaming.sources import DEFAULT_FILES_PER_TRIGGER, run_available, table_stream
 
-# Batches between two compactions of the appended tables.
+# Loads between two compactions of the appended tables.
 COMPACT_EVERY = 32
 
-FILE_LOAD_COLUMNS = ("feed_file", "rows_read", "suppliers_created", "assessments_loaded", "rows_rejected")
+FILE_LOADS = (
+    "feed_file STRING, rows_read BIGINT, suppliers_created BIGINT, assessments_loaded BIGINT, rows_rejected BIGINT"
+)
+# Tables that a load appends to, with their column that names the delivered file.
+LOADED_TABLES = {"suppliers": "first_file", "esg_assessments": "feed_file", "feed_rejects": "feed_file"}
+
+
+def load_arrived(spark: SparkSession, store: SegmentedStore) -> None:
+    """Load the files whose rows arrived since the last load, each by itself.
+
+    A load is named after the last arrived segment it covers, so one that was
+    cut off is taken up again with the same rows. A file loaded earlier that has
+    got further rows is loaded anew from all its rows, under new ids, in place
+    of its earlier load: what is stored never depends on how rows arrived.
+    """
+    arrived = store.segments("feed_rows")
+    loaded = max((int(label.rsplit("-", 1)[1]) for _, label, _ in store.segments("file_loads")), default=0)
+    new = [path for seq, _, path in arrived if seq > loaded]
+    if not new:
+        return
+    name = f"{arrived[-1][0]:08d}"
+    rows = spark.read.parquet(*new)
+    earlier = read_latest(store, "file_loads", ["feed_file"], FILE_LOADS).select("feed_file")
+    continued = pin(rows.select("feed_file").distinct().join(earlier, "feed_file", "left_semi"))
+    if not continued.isEmpty():
+        before = spark.read.parquet(*[path for seq, _, path in arrived if seq <= loaded])
+        rows = rows.unionByName(before.join(continued, "feed_file", "left_semi"))
+        for table, file_column in LOADED_TABLES.items():
+            replaced = continued.select(F.col("feed_file").alias(file_column))
+            kept = store.read(table, include_base=False, exclude_labels=(f"load-{name}",))
+            store.write_segment(table, f"{COMPACT_PREFIX}kept-{name}", kept.join(replaced, file_column, "left_anti"))
+    load_feed(spark, store, rows, name, per_file=True)
+    if store.segments_since_compaction("file_loads") >= COMPACT_EVERY:
+        for table in LOADED_TABLES:
+            store.compact_appends(table, name)
+        compact_latest(store, "file_loads", ["feed_file"], FILE_LOADS, name)
 
 
 def stream_feed_ingest(
     spark: SparkSession, store_dir: str, target_root: str | None = None,
     max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
 ) -> DataFrame:
-    """Load feed files continuously, each file one load under the bulk-load rules.
+    """Load feed files as they arrive, each file one load under the bulk-load rules.
 
-    Each micro-batch is loaded under the label of its batch id, so a batch
-    replayed after a restart finds its committed steps and repeats nothing;
-    the stream checkpoint records which input has been taken. A delivered
-    file arrives whole within one micro-batch. Returns per-file counts.
+    The stream stores arriving rows, each micro-batch under its own id, so a
+    batch replayed after a restart repeats nothing. Once it has taken all that
+    is there, the files are loaded; a load that an earlier run left unfinished
+    is finished first. Returns the counts of each file.
     """
     root = target_root or new_output_folder(spark, "stream_feed")
     store = SegmentedStore(spark, f"{root}/tables", base_dir=store_dir)
+    load_arrived(spark, store)
 
-    def load(batch: DataFrame, batch_id: int) -> None:
-        label = f"batch-{batch_id:012d}"
-        load_feed(spark, store, batch, label, per_file=True)
-        # Appended tables gain a segment per batch; merge them now and then.
-        for table in ("suppliers", "esg_assessments", "feed_rejects", "file_loads"):
-            if store.segments_since_compaction(table) >= COMPACT_EVERY:
-                store.compact_appends(table, label)
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        store.write_segment("feed_rows", f"batch-{batch_id:012d}", bind_feed(batch))
 
-    stream = table_stream(spark, store_dir, "assessment_feed", max_files_per_trigger)
     query = (
-        stream.writeStream.foreachBatch(load)
+        table_stream(spark, store_dir, "assessment_feed", max_files_per_trigger)
+        .writeStream.foreachBatch(keep)
         .option("checkpointLocation", f"{root}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     run_available(query)
-    schema = "feed_file STRING, rows_read BIGINT, suppliers_created BIGINT, assessments_loaded BIGINT, rows_rejected BIGINT"
-    loads = store.read("file_loads", schema)
-    # A file split over two micro-batches (only possible when one delivered
-    # file is stored as several table files) is reported once, summed.
-    return loads.groupBy("feed_file").agg(
-        *[F.sum(c).cast("bigint").alias(c) for c in FILE_LOAD_COLUMNS[1:]]
-    )
+    load_arrived(spark, store)
+    return read_latest(store, "file_loads", ["feed_file"], FILE_LOADS)

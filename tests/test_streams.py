@@ -125,3 +125,33 @@ def test_append_compaction_keeps_rows(spark, scratch):
     seg.write_segment("t", "s3", spark.range(30, 35).selectExpr("id"))
     assert seg.segments_since_compaction("t") == 1
     assert sorted(r.id for r in seg.read("t", schema).collect()) == list(range(35))
+
+
+def test_a_feed_file_arriving_in_parts_is_one_load(spark, make_store, scratch):
+    from conftest import SCHEMAS
+    from supplyscore.streaming.feed import stream_feed_ingest
+
+    def row(file, line, name, location):
+        return (file, line, name, location, "Food", "GRI 302", "Energy", "Environmental", "50", None, "2024-01-01", "Ana")
+
+    # The later part names the same supplier again and gives name A a new one.
+    rows = [row("f1", 2, "A", "Oslo"), row("f2", 2, "A", "Oslo"), row("f1", 3, "A", "Oslo"), row("f1", 4, "A", "Rome"), row("f1", 5, None, "Rome")]
+
+    def links(root):
+        seg = SegmentedStore(spark, f"{root}/tables")
+        suppliers = seg.read("suppliers").selectExpr("id as supplier_id", "name", "location")
+        return rows_of_spark(seg.read("esg_assessments").join(suppliers, "supplier_id").select("feed_file", "name", "location"))
+
+    whole = os.path.join(scratch, "whole")
+    expected = rows_of_spark(stream_feed_ingest(spark, make_store(feed=rows), target_root=whole))
+    assert expected == {("f1", 4, 2, 3, 1): 1, ("f2", 1, 1, 1, 0): 1}
+    for runs in (1, 2):
+        store, root = make_store(feed=rows[:2]), os.path.join(scratch, f"parts-{runs}")
+        if runs == 2:
+            stream_feed_ingest(spark, store, target_root=root)
+        for part in (rows[2:3], rows[3:]):
+            spark.createDataFrame(part, SCHEMAS["assessment_feed"]).coalesce(1).write.mode("append").parquet(f"{store}/assessment_feed.parquet")
+        got = stream_feed_ingest(spark, store, target_root=root, max_files_per_trigger=1)
+        assert rows_of_spark(got) == expected
+        assert links(root) == links(whole)
+        assert rows_of_spark(stream_feed_ingest(spark, store, target_root=root)) == expected

@@ -22,6 +22,10 @@ JOB_MODULES = (
     "supplyscore.plans.views",
     "supplyscore.plans.quality",
     "supplyscore.plans.ingest",
+    "supplyscore.plans.evidence",
+    "supplyscore.plans.cleanup",
+    "supplyscore.plans.reports",
+    "supplyscore.plans.history",
     "supplyscore.plans.export",
     "supplyscore.plans.refresh",
     "supplyscore.plans.merge",

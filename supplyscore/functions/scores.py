@@ -53,6 +53,20 @@ def text_1dp(value: Column | str) -> Column:
     return F.regexp_replace(F.format_number(_col(value).cast("double"), 1), ",", "")
 
 
+def plain_number(value: Column | str) -> Column:
+    """The shortest decimal text of a double, with at least one decimal and no
+    exponent: 72.0, 72.25, 100000000.0."""
+    text = _col(value).cast("double").cast("string")
+    digits = F.rtrim(F.regexp_replace(F.substring_index(text, "E", 1), r"[-.]", ""), F.lit("0"))
+    exponent = F.substring_index(text, "E", -1).cast("int")
+    sign = F.when(text.startswith("-"), F.lit("-")).otherwise(F.lit(""))
+    whole = F.rpad(F.substring(digits, F.lit(1), exponent + 1), exponent + 1, F.lit("0"))
+    fraction = F.substring(digits, exponent + 2, F.length(digits))
+    large = F.concat(sign, whole, F.lit("."), F.when(fraction == "", F.lit("0")).otherwise(fraction))
+    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
+    return F.when(~text.contains("E"), text).when(exponent > 0, large).otherwise(small)
+
+
 def band_colour(band: Column | str) -> Column:
     """Display colour of a risk band; NULL for an unknown band."""
     pairs = []

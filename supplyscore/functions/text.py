@@ -23,6 +23,12 @@ def strip_unicode(text: Column | str) -> Column:
     return F.regexp_replace(_col(text), _EDGE_SPACE, "")
 
 
+def name_key(name: Column | str) -> Column:
+    """A name without regard to case and white space: edges stripped, each inner
+    run of white space one space, lower case."""
+    return F.lower(F.regexp_replace(strip_unicode(name), r"(?U)\s+", " "))
+
+
 def label_text(value: Column | str) -> Column:
     """A value as label text: NULL prints as ``None``, anything else unchanged."""
     return F.coalesce(_col(value).cast("string"), F.lit("None"))

@@ -15,7 +15,8 @@ from pyspark.sql import SparkSession
 _ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [_ROOT, os.environ.get("PYTHONPATH")]))
 
-STORE_TABLES = ("suppliers", "gri_indicators", "esg_assessments", "evidence_files", "assessment_feed")
+STORE_TABLES = ("suppliers", "gri_indicators", "esg_assessments", "evidence_files", "assessment_feed",
+                "delivered_files", "evidence_manifest")
 
 
 def data_root() -> str:

@@ -56,6 +56,7 @@ def main(argv: list[str] | None = None) -> None:
     run = sub.add_parser("run", help="run one job")
     run.add_argument("job")
     run.add_argument("store_dir")
+    run.add_argument("--files", nargs="+", help="delivered files, for load_csv_files")
     run.add_argument("--out", help="write the result here instead of showing it")
     run.add_argument("--format", choices=("parquet", "csv"), default="parquet")
     run.add_argument("--show", type=int, default=20, help="rows to show without --out")
@@ -70,10 +71,13 @@ def main(argv: list[str] | None = None) -> None:
         return
     if args.job not in available:
         parser.error(f"unknown job {args.job!r}; see 'list'")
+    takes_files = "paths" in inspect.signature(available[args.job]).parameters
+    if takes_files != bool(args.files):
+        parser.error(f"{args.job} {'needs' if takes_files else 'takes no'} --files")
     builder = configure(SparkSession.builder.appName(f"supplyscore-{args.job}"))
     builder = builder.config("spark.ui.enabled", "true" if args.ui else "false")
     spark = builder.getOrCreate()
-    result = available[args.job](spark, args.store_dir)
+    result = available[args.job](spark, args.store_dir, *([args.files] if takes_files else []))
     if args.out:
         if args.format == "csv":
             from supplyscore.plans.export import write_csv

@@ -11,19 +11,21 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from supplyscore.config import DISCLOSURE_CODES, MAX_EVIDENCE_BYTES, SEED_TITLES, TOPIC_CODES
+from supplyscore.config import DISCLOSURE_CODES, FEED_COLUMNS, MAX_EVIDENCE_BYTES, SEED_TITLES, TOPIC_CODES
 from supplyscore.functions.coerce import is_iso_date, parse_score
+from supplyscore.functions.scores import clean_nan
 from supplyscore.functions.text import strip_unicode
 from supplyscore.operators import ingest as ing
 from supplyscore.operators.validation import bad_score, evidence_checks, first_reason
 from supplyscore.schemas import EVIDENCE, INDICATORS, SUPPLIERS, ASSESSMENTS
-from supplyscore.session import new_output_folder
-from supplyscore.sources.feed import FEED_OUTPUT, bind_feed
+from supplyscore.session import new_output_folder, pin
+from supplyscore.sources.feed import FEED_OUTPUT, bind_feed, read_feed_csv
 from supplyscore.sources.store import read_feed_table, read_table
 from supplyscore.sources.tables import SegmentedStore
 
@@ -428,3 +430,25 @@ def resume_bulk_load(
     store = _store(spark, store_dir, target_root, "store")
     counts = load_feed(spark, store, read_feed_table(spark, store_dir), load_id, stop_after=stop_after)
     return counts.select(*LOAD_COUNTS)
+
+
+def load_csv_files(
+    spark: SparkSession, store_dir: str, paths: Sequence[str], target_root: str | None = None, load_id: str | None = None,
+) -> DataFrame:
+    """Load delivered CSV files in one run under the rules of ``bulk_load``.
+
+    All files' columns are checked before anything is stored. Empty fields are
+    read as NULL. Returns the counts of the load and its score statistics.
+    """
+    feed = read_feed_csv(spark, paths)
+    feed = feed.withColumns({c: F.nullif(F.col(c), F.lit("")) for c in FEED_COLUMNS})
+    store = _store(spark, store_dir, target_root, "store")
+    load_id = load_id or uuid.uuid4().hex
+    counts = load_feed(spark, store, pin(feed), load_id)
+    loaded = spark.read.parquet(store.committed("esg_assessments", f"load-{load_id}"))
+    score = clean_nan("score")
+    return counts.select(
+        F.lit(len(paths)).cast("bigint").alias("files_read"),
+        "rows_read", "suppliers_created", "assessments_loaded", "rows_rejected",
+        *[loaded.select(f(score)).scalar().alias(f"{f.__name__}_score") for f in (F.mean, F.min, F.max)],
+    )

@@ -7,7 +7,6 @@ refused before any job runs.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,12 +15,11 @@ from pyspark.sql import functions as F
 from supplyscore.config import FEED_COLUMNS
 from supplyscore.operators.ordering import with_position
 from supplyscore.schemas import require_columns
-from supplyscore.sources.csv import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS, restore_empty
+from supplyscore.sources.csv import CSV_READ_OPTIONS, restore_empty, write_csv_text
 
 FEED_OUTPUT = ("feed_file", "line_no") + FEED_COLUMNS
 
 
-
 def bind_feed(df: DataFrame) -> DataFrame:
     """Feed rows with the ten feed columns as text, selected by name.
 
@@ -41,22 +39,15 @@ def _plain_path(path: F.Column) -> F.Column:
     return F.regexp_replace(path, r"^file:(//)?", "")
 
 
-def _plain(path: str) -> str:
-    return re.sub(r"^file:(//)?", "", path)
-
-
-def _headers(spark: SparkSession, paths: Sequence[str]) -> dict[str, str]:
-    """First line of every file, read in one job: the split starting at byte 0
-    of a file holds its first line, as that split's lowest row id."""
-    lines = spark.read.text(list(paths)).select(
-        _plain_path(F.col("_metadata.file_path")).alias("file"),
-        F.col("_metadata.file_block_start").alias("start"),
-        "value",
-        F.monotonically_increasing_id().alias("row"),
-    ).where(F.col("start") == 0)
-    first = lines.groupBy("file").agg(F.min_by("value", "row").alias("header"))
-    # One short row per delivered file.
-    return {r.file: r.header for r in first.collect()}
+def _header(spark: SparkSession, path: str) -> str:
+    """The first line of a file, without reading the rest."""
+    jvm = spark._jvm
+    file = jvm.org.apache.hadoop.fs.Path(path)
+    stream = file.getFileSystem(spark._jsc.hadoopConfiguration()).open(file)
+    try:
+        return jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8")).readLine() or ""
+    finally:
+        stream.close()
 
 
 def read_feed_csv(spark: SparkSession, paths: Sequence[str], multi_line: bool = True) -> DataFrame:
@@ -71,10 +62,9 @@ def read_feed_csv(spark: SparkSession, paths: Sequence[str], multi_line: bool =
     """
     if not paths:
         raise ValueError("no feed files given")
-    headers = _headers(spark, paths)
     groups: dict[str, list[str]] = {}
     for path in paths:
-        groups.setdefault(headers.get(_plain(path), ""), []).append(path)
+        groups.setdefault(_header(spark, path), []).append(path)
     frames = []
     for group_paths in groups.values():
         raw = spark.read.options(**CSV_READ_OPTIONS).option("multiLine", str(multi_line).lower()).csv(group_paths)
@@ -98,4 +88,4 @@ def read_feed_csv(spark: SparkSession, paths: Sequence[str], multi_line: bool =
 
 def write_feed_csv(feed: DataFrame, path: str) -> None:
     """Write feed rows (without position columns) as CSV with a header."""
-    feed.select(*FEED_COLUMNS).write.options(**CSV_WRITE_OPTIONS).mode("errorifexists").csv(path)
+    write_csv_text(feed.select(*FEED_COLUMNS), path)

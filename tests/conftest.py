@@ -111,6 +111,8 @@ SCHEMAS = {
         "gri_indicator_code STRING, gri_indicator_name STRING, gri_category STRING, score STRING, "
         "evidence_notes STRING, assessed_date STRING, assessor STRING"
     ),
+    "delivered_files": "path STRING, content BINARY",
+    "evidence_manifest": "id BIGINT, file_path STRING, assessment_id BIGINT",
 }
 
 # A small catalogue: one indicator per category.

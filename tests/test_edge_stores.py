@@ -8,6 +8,7 @@ import datetime as dt
 import pytest
 
 from supplyscore.cli import jobs
+from supplyscore.config import FEED_COLUMNS
 from supplyscore.plans import analytics, portfolio
 from supplyscore.streaming.scores import stream_risk_band_changes
 
@@ -29,8 +30,12 @@ def empty_store(spark, tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", sorted(jobs()))
-def test_every_job_runs_on_an_empty_store_named_by_a_url(spark, empty_store, name):
-    jobs()[name](spark, empty_store).write.format("noop").mode("overwrite").save()
+def test_every_job_runs_on_an_empty_store_named_by_a_url(spark, empty_store, name, tmp_path):
+    files = []
+    if name == "load_csv_files":
+        (tmp_path / "none.csv").write_text(",".join(FEED_COLUMNS) + "\n")
+        files = [[f"file:{tmp_path}/none.csv"]]
+    jobs()[name](spark, empty_store, *files).write.format("noop").mode("overwrite").save()
 
 
 def test_portfolio_figures_survive_any_stored_score(spark, make_store):

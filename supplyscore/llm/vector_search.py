@@ -3,10 +3,12 @@
 Lists are the cells of centroids that come from halving the largest cluster of
 a bounded sample again and again, which keeps them alike in size. A vector near
 a boundary is put in several lists: in those whose centroid is nearly as near
-as its nearest one. A search looks centroids up in a neighbour graph, held in
-memory by each task, and reads the lists whose distance is within a ratio of
-the nearest. Members of these lists are compared on the original vectors, in
-double precision.
+as its nearest one. A search reads the lists with the nearest centroids. How
+many it takes depends on the vectors and on the number of lists, so it is
+measured: some queries are compared with every vector, and all queries read as
+many lists as hold nearly all of the neighbours found so. A query whose lists
+have too few members reads further ones. Members are compared on the original
+vectors, in double precision.
 
 A list of many members, such as one around a vector with many copies, is split
 into chunks that search in parallel.
@@ -16,7 +18,6 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
-from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -32,12 +33,11 @@ MOST_SAMPLED = 20_000
 LIST_MEMBERS, MOST_LISTS = 400, 4000
 #: Lists of a vector: at most so many, and within this ratio of the nearest distance.
 MOST_COPIES, COPY_RATIO = 4, 1.08
-#: Lists that a query reads: at most so many, and within this ratio.
-MOST_PROBED, PROBE_RATIO = 64, 1.3
+#: Share of the true neighbours that the lists of a query should hold, and how
+#: many neighbours, of how many queries at least, it is measured on.
+FOUND, TRIED_NEIGHBOURS, TRIED_QUERIES = 0.98, 2000, 20
 CHUNK_MEMBERS = 4000
 
-_DEGREE, _BEAM = 24, 64
-
 
 def unit(vectors: np.ndarray) -> np.ndarray:
     vectors = vectors.astype(np.float64)
@@ -73,46 +73,17 @@ def balanced_centroids(sample: np.ndarray, k: int, seed: int = 8) -> np.ndarray:
     return means / np.where(lengths > 0, lengths, 1)
 
 
-@dataclass
-class Centroids:
-    """Unit centroids and, for each, its nearest others: a graph to search."""
-
-    vectors: np.ndarray
-    graph: np.ndarray = field(init=False)
-    entries: np.ndarray = field(init=False)
-
-    def __post_init__(self) -> None:
-        n = len(self.vectors)
-        degree = min(_DEGREE, n - 1)
-        near = [np.argsort(-(self.vectors[i : i + 500] @ self.vectors.T), axis=1)[:, : degree + 1] for i in range(0, n, 500)]
-        self.graph = np.concatenate(near)  # a centroid is its own first neighbour
-        self.entries = np.linspace(0, n - 1, min(n, _BEAM)).astype(int)
-
-    def nearest(self, queries: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
-        """Centroids found for each unit query, nearest first, and their distances.
-
-        A beam of the nearest centroids so far moves along the graph until no
-        query finds a nearer one.
-        """
-        rows = np.arange(len(queries))[:, None]
-        beam = np.broadcast_to(self.entries, (len(queries), len(self.entries)))
-        width = min(max(_BEAM, most), len(self.vectors))
-        closeness = queries @ self.vectors.T if len(self.vectors) <= 1024 else None
-        best = np.full(len(queries), -np.inf)
-        while True:
-            wider = np.sort(self.graph[beam[:, : _BEAM // 4]].reshape(len(queries), -1), axis=1)
-            wider = np.sort(np.concatenate([wider, beam], axis=1), axis=1)
-            if closeness is None:
-                near = np.einsum("qd,qcd->qc", queries, self.vectors[wider])
-            else:
-                near = closeness[rows, wider]
-            near[:, 1:][wider[:, 1:] == wider[:, :-1]] = -np.inf  # count each once
-            order = np.argsort(-near, axis=1)[:, :width]
-            beam, near = wider[rows, order], near[rows, order]
-            total = np.where(np.isfinite(near), near, 0).sum(axis=1)
-            if (total <= best + 1e-12).all():
-                return beam[:, :most], np.sqrt(np.maximum(2 - 2 * near[:, :most], 0))
-            best = np.maximum(total, best)
+def own_lists(centroids: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The lists nearest to each unit vector, and which of them it is put in."""
+    near = vectors @ centroids.T
+    most = min(MOST_COPIES, len(centroids))
+    found = np.argpartition(-near, most - 1, axis=1)[:, :most]
+    distances = np.sqrt(np.maximum(2 - 2 * np.take_along_axis(near, found, axis=1), 0))
+    return found, distances <= distances.min(axis=1, keepdims=True) * COPY_RATIO + 1e-9
+
+
+def _parts(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(i, rows) for batch in batches for i in range(0, batch.num_rows, rows))
 
 
 def _usable(vector: Column) -> Column:
@@ -121,7 +92,7 @@ def _usable(vector: Column) -> Column:
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
-    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1).astype(np.float64, copy=False)
 
 
 def nearest_neighbours(
@@ -136,7 +107,8 @@ def nearest_neighbours(
     vectors, or with one alone, the result is empty.
     """
     id_type = vectors.schema[id_col].dataType.simpleString()
-    given = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).cast("array<double>").alias("vector"), queries.alias("asks"))
+    kind = "array<float>" if vectors.schema[vector_col].dataType.simpleString() == "array<float>" else "array<double>"
+    given = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).cast(kind).alias("vector"), queries.alias("asks"))
     given = given.where(F.col("id").isNotNull() & _usable(F.col("vector")))
     n = given.count()
     result = f"query_id {id_type}, vec_id {id_type}, score double"
@@ -145,33 +117,41 @@ def nearest_neighbours(
     fits = F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(1_000_000 * min(1.0, MOST_SAMPLED / n)) + 1
     sample = unit(_matrix(given.where(fits).select("vector").toArrow().column(0).combine_chunks()))
     lists = min(MOST_LISTS, max(1, n // LIST_MEMBERS), max(1, len(sample) // 4))
-    shared = vectors.sparkSession.sparkContext.broadcast(Centroids(balanced_centroids(sample, lists)))
-
-    def assign(most: int, ratio: float, asks: bool):
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for part in (batch.slice(i, 1000) for i in range(0, batch.num_rows, 1000)):
-                    found, distances = shared.value.nearest(unit(_matrix(part.column("vector"))), most)
-                    rows, places = np.nonzero(distances <= distances[:, :1] * ratio + 1e-9)
-                    taken = part.select(["id", "vector"]).take(pa.array(rows))
-                    yield taken.append_column("list", pa.array(found[rows, places].astype(np.int64))).append_column(
-                        "asks", pa.array(np.full(len(rows), asks))
-                    )
-        return run
-
-    schema = f"id {id_type}, vector array<double>, list bigint, asks boolean"
-    members = pin(given.mapInArrow(assign(MOST_COPIES, COPY_RATIO, False), schema))
-    asked = pin(given.where("asks").mapInArrow(assign(MOST_PROBED, PROBE_RATIO, True), schema))
+    centroids = balanced_centroids(sample, lists)
+    shared = vectors.sparkSession.sparkContext.broadcast(centroids)
+
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _parts(batches):
+            found, taken = own_lists(shared.value, unit(_matrix(part.column("vector"))))
+            yield _with_lists(part, found, taken)
+
+    schema = f"id {id_type}, vector {given.schema['vector'].dataType.simpleString()}, lists array<bigint>"
+    each = ["id", "vector", F.explode("lists").alias("list")]
+    members = pin(given.mapInArrow(assign, schema)).select(*each, F.lit(False).alias("asks"))
+
+    least = lists_to_read(given, centroids, k)
+    sizes = np.zeros(len(centroids), np.int64)
+    for row in members.groupBy("list").agg(F.countDistinct("id").alias("n")).collect():  # at most a row for each list
+        sizes[row["list"]] = row["n"]
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _parts(batches):
+            order = np.argsort(-(unit(_matrix(part.column("vector"))) @ shared.value.T), axis=1)
+            before = np.cumsum(sizes[order], axis=1) - sizes[order]
+            # So many members are k others and the query itself, each in all its lists.
+            yield _with_lists(part, order, (np.arange(len(sizes)) < least) | (before < MOST_COPIES * (k + 1)))
+
+    asked = pin(given.where("asks").mapInArrow(ask, schema)).select(*each, F.lit(True).alias("asks"))
 
     # Members and queries of a list meet chunk by chunk. At most a row for each list.
     def chunks(df: DataFrame, name: str) -> DataFrame:
         return df.groupBy("list").agg(F.ceil(F.count("id") / CHUNK_MEMBERS).alias(name))
 
-    sizes = F.broadcast(chunks(members, "member_chunks").join(chunks(asked, "query_chunks"), "list"))
+    dealing = F.broadcast(chunks(members, "member_chunks").join(chunks(asked, "query_chunks"), "list"))
 
     def dealt(df: DataFrame, own: str, other: str) -> DataFrame:
         every = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(f"{other}_chunks") - 1))
-        split = df.join(sizes, "list").withColumn(f"{own}_chunk", F.pmod(F.xxhash64("id"), f"{own}_chunks"))
+        split = df.join(dealing, "list").withColumn(f"{own}_chunk", F.pmod(F.xxhash64("id"), f"{own}_chunks"))
         return split.withColumn(f"{other}_chunk", every).select("list", "member_chunk", "query_chunk", "asks", "id", "vector")
 
     keys = ["list", "member_chunk", "query_chunk"]
@@ -187,6 +167,52 @@ def nearest_neighbours(
     return pairs.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
+def _with_lists(part: pa.RecordBatch, found: np.ndarray, taken: np.ndarray) -> pa.RecordBatch:
+    ends = np.concatenate([[0], np.cumsum(taken.sum(axis=1))]).astype(np.int32)
+    lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(found[taken].astype(np.int64)))
+    return part.select(["id", "vector"]).append_column("lists", lists)
+
+
+def lists_to_read(given: DataFrame, centroids: np.ndarray, k: int) -> int:
+    """How many of its nearest lists a query has to read to meet ``FOUND`` of its ``k`` neighbours.
+
+    Measured on some queries of ``given`` ``(id, vector, asks)``, which are
+    compared with all of its vectors.
+    """
+    tried = given.where("asks").orderBy(F.xxhash64("id"), "id").limit(max(TRIED_QUERIES, TRIED_NEIGHBOURS // k))
+    tried = tried.select("id", "vector").toArrow().combine_chunks()
+    if not tried.num_rows:
+        return 1
+    names = tried.column("id").to_numpy()
+    queries = unit(_matrix(tried.column("vector").combine_chunks()))
+    # The place of each list in the order in which a query reads them.
+    places = np.argsort(np.argsort(-(queries @ centroids.T), axis=1), axis=1)
+    shared = given.sparkSession.sparkContext.broadcast((centroids, names, queries, places))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        centroids, names, queries, places = shared.value
+        for part in _parts(batches, 10_000):
+            vectors = unit(_matrix(part.column("vector")))
+            near = queries @ vectors.T
+            near[names[:, None] == part.column("id").to_numpy(zero_copy_only=False)] = -2
+            most = min(k, len(vectors))
+            best = np.argpartition(-near, most - 1, axis=1)[:, :most].ravel()
+            rows = np.repeat(np.arange(len(queries)), most)
+            met, which = np.unique(best, return_inverse=True)
+            found, taken = own_lists(centroids, vectors[met])
+            place = np.where(taken[which], places[rows[:, None], found[which]], len(centroids)).min(axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(rows), pa.array(near[rows, best]), pa.array(place)], ["query", "score", "place"])
+
+    order = Window.partitionBy("query").orderBy(F.desc("score"), "place")
+    pairs = given.mapInArrow(compare, "query bigint, score double, place bigint").where("score > -1.5")
+    best = pairs.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    reached = best.groupBy("place").count().orderBy("place").toPandas()  # at most a row for each list
+    if reached.empty:
+        return 1
+    share = reached["count"].cumsum() / reached["count"].sum()
+    return int(reached["place"][share >= FOUND].iloc[0]) + 1
+
+
 def _best_of_list(own: pa.RecordBatch, k: int) -> pa.RecordBatch:
     """The ``k`` best members for each query of a list."""
     asks, ids, vectors = own.column("asks").to_numpy(zero_copy_only=False), own.column("id"), _matrix(own.column("vector"))

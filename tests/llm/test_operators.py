@@ -171,6 +171,26 @@ def test_neighbours_reach_brute_force(spark):
     assert [got[100, rank] for rank in range(1, 6)] == [101, 102, 103, 104, 105]
 
 
+def test_queries_read_more_lists_where_there_are_more(spark, monkeypatch):
+    # Small lists stand for a large table: 2000 of them, of vectors without clusters.
+    monkeypatch.setattr(vector_search, "LIST_MEMBERS", 10)
+    vectors = np.random.default_rng(4).normal(size=(20_000, 24))
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    table = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id bigint, embedding array<double>")
+    got = {(x.query_id, x.vec_id) for x in vector_search.nearest_neighbours(table, F.col("vec_id") % 100 == 0).collect()}
+    best = np.argsort(-(unit[::100] @ unit.T), axis=1)[:, 1:6]
+    assert len(got) == 1000 and sum((100 * q, i) in got for q, row in enumerate(best.tolist()) for i in row) >= 950
+
+
+def test_queries_find_as_many_neighbours_as_asked(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "LIST_MEMBERS", 10)
+    # Pairs far from each other: the nearest lists hold few vectors.
+    vectors = np.repeat(np.eye(100), 2, axis=0)
+    table = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id bigint, embedding array<double>")
+    got = vector_search.nearest_neighbours(table, F.col("vec_id") < 3, k=150).groupBy("query_id").count().collect()
+    assert sorted(map(tuple, got)) == [(0, 150), (1, 150), (2, 150)]
+
+
 def labelled(good, bad, n=150, seed=2):
     r = random.Random(seed)
     return [(" ".join(r.choices(good, k=30) + (r.choices(bad, k=2) if i % 3 == 0 else [])), int(i % 3 == 0)) for i in range(n)]

@@ -9,6 +9,7 @@ a lost executor or a restart costs one stage at most.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from supplyscore.llm import exact_dedup, mixing, near_dedup, packing, toxicity
 from supplyscore.llm.queries import WORD_TOKENIZER, read, tokenizer_file
@@ -37,8 +38,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of each document's pieces in training sequences."""
-    return packing.pack_documents(docs, tokenizer_file(WORD_TOKENIZER))
+    """The place of each document's pieces in training sequences, in the order of the stored mixture."""
+    stored = docs.select("*", F.col("_metadata.file_name").alias("__file"), F.col("_metadata.row_index").alias("__row"))
+    return packing.pack_documents(stored, tokenizer_file(WORD_TOKENIZER), order_by=["__file", "__row"])
 
 
 STAGES = [

@@ -12,13 +12,17 @@ longest piece first, the best-fit filling is the first incumbent, a branch is
 cut when it can't leave less waste than the incumbent, and a piece is never
 placed where a longer one in stock would fit in its stead (such a filling is
 dominated). The filling is then repeated as often as the stock allows.
+
+Documents may come in an order that training should keep, such as a mixture of
+sources. Pieces of a length are then taken in that order, and each sequence
+stands where its first and longest piece does.
 """
 
 from __future__ import annotations
 
 import zlib
 from bisect import bisect_right
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import accumulate
 
 import numpy as np
@@ -28,6 +32,7 @@ from pyspark.sql import functions as F
 
 from supplyscore.llm.text import small_batches
 from supplyscore.llm.tokens import Encoder, read_definition
+from supplyscore.operators.ordering import with_position
 from supplyscore.session import pin
 
 SEQUENCE_TOKENS = 2048
@@ -98,7 +103,8 @@ def _places(plan: list[tuple[list[int], int]]) -> np.ndarray:
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer_path: str, size: int = SEQUENCE_TOKENS, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, tokenizer_path: str, size: int = SEQUENCE_TOKENS, id_col: str = "doc_id", text_col: str = "text",
+    order_by: Sequence[str] = (),
 ) -> DataFrame:
     """Return ``(doc_id, piece, start, length, ids_crc32, sequence_id, offset)`` for each piece.
 
@@ -107,7 +113,8 @@ def pack_documents(
     before the piece, and ``ids_crc32`` is the CRC-32 of the piece's ids as
     little-endian unsigned 32-bit integers. Within a sequence, pieces lie
     without gaps from offset 0. Every row is packed, also one that repeats an
-    id or has none. Other columns are ignored.
+    id or has none. Other columns are ignored. With ``order_by``, columns of
+    ``docs`` that order its rows, sequences are numbered in that order.
     """
     id_type = docs.schema[id_col].dataType.simpleString()
     definition = docs.sparkSession.sparkContext.broadcast(read_definition(tokenizer_path))
@@ -124,13 +131,23 @@ def pack_documents(
                     pieces.append((piece, begin // 4, len(own) // 4, zlib.crc32(own)))
             columns = np.array(pieces, np.int64).reshape(-1, 4).T
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(columns[0].astype(np.int32)), *map(pa.array, columns[1:])],
-                ["doc_id", "piece", "start", "length", "ids_crc32"],
+                [
+                    batch.column(0).take(pa.array(rows, pa.int64())), pa.array(columns[0].astype(np.int32)), *map(pa.array, columns[1:]),
+                    *(batch.column(name).take(pa.array(rows, pa.int64())) for name in places_in_order),
+                ],
+                ["doc_id", "piece", "start", "length", "ids_crc32", *places_in_order],
             )
 
     schema = f"doc_id {id_type}, piece int, start bigint, length bigint, ids_crc32 bigint"
-    narrow = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    pieces = pin(narrow.mapInArrow(cut, schema).withColumn("row", F.monotonically_increasing_id()))
+    places_in_order = [f"order_{i}" for i in range(len(order_by))]
+    narrow = docs.select(
+        F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), *(F.col(c).alias(n) for c, n in zip(order_by, places_in_order))
+    )
+    ordering = "".join(f", {n} {narrow.schema[n].dataType.simpleString()}" for n in places_in_order)
+    pieces = narrow.mapInArrow(cut, schema + ordering)
+    if order_by:  # Texts are encoded before the sort, which reads its input twice.
+        pieces = pin(pieces).orderBy(*places_in_order, "piece").drop(*places_in_order)
+    pieces = pin(pieces.withColumn("row", F.monotonically_increasing_id()))
 
     # Number the pieces of each length: within a partition, after those of earlier ones.
     pieces = pieces.withColumn("part", F.shiftright("row", 33))
@@ -154,5 +171,10 @@ def pack_documents(
                 .append_column("offset", pa.array(offsets[at] + turn % each[at] * length))
             )
 
-    numbered = numbered.select("doc_id", "piece", "start", "length", "ids_crc32", (F.col("before") + F.col("own")).alias("number"))
-    return numbered.mapInArrow(place, schema + ", sequence_id bigint, offset bigint")
+    numbered = numbered.select("doc_id", "piece", "start", "length", "ids_crc32", "row", (F.col("before") + F.col("own")).alias("number"))
+    placed = numbered.mapInArrow(place, schema + ", row bigint, sequence_id bigint, offset bigint")
+    if order_by:
+        placed = pin(placed)
+        firsts = with_position(placed.where("offset = 0").select("sequence_id", "row"), ["row"])
+        placed = placed.join(firsts.select("sequence_id", "position"), "sequence_id").withColumn("sequence_id", F.col("position") - 1)
+    return placed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")

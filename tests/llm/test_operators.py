@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from supplyscore.llm import chat, exact_dedup, language, mixing, near_dedup, packing, quality, token_files, toxicity, vector_search
 from supplyscore.llm.tokens import Encoder, read_definition
 
@@ -119,6 +120,16 @@ def test_token_files_and_packing(spark, scratch, odd_texts):
     assert max(filled.values()) <= 2048 and len(filled) <= -(-start // 2048) + 1
 
 
+def test_packed_sequences_keep_the_stored_order(spark, scratch):
+    r = random.Random(5)
+    docs = documents(spark, [(i, "a b " * r.choice([100, 300, 450, 700])) for i in range(400)])
+    docs.repartitionByRange(4, "doc_id").sortWithinPartitions("doc_id").write.parquet(f"{scratch}/mixed")
+    packed = corpus_pipeline.pack_sequences(spark, spark.read.parquet(f"{scratch}/mixed"), scratch).collect()
+    firsts = [p.doc_id for p in sorted(packed, key=lambda p: p.sequence_id) if p.offset == 0]
+    assert firsts == sorted(firsts) and {p.sequence_id for p in packed} == set(range(len(firsts)))
+    assert len(packed) == 400 and len(firsts) > 50
+
+
 def test_packing_plans_are_optimal_on_small_cases():
     assert sum(n for _, n in packing.plan_sequences({6: 2, 5: 2, 4: 2, 3: 2, 2: 2}, 10)) == 4
     assert packing.plan_sequences({}, 10) == []

@@ -49,22 +49,28 @@ def complete(first: int, stock: dict[int, int], lengths: list[int], room: int) -
     """
     best: list[int] = []
     least, branches = room, 0
-    up_to = list(accumulate(length * stock[length] for length in lengths))
+    # Tokens of all pieces shorter than each length, and of all pieces.
+    below = list(accumulate((length * stock[length] for length in lengths), initial=0))
 
-    def extend(chosen: list[int], left: int, limit: int) -> None:
+    def extend(chosen: list[int], left: int, end: int) -> None:
+        """Add pieces of the first ``end`` lengths: a call for each length, as a filling may hold many equal pieces."""
         nonlocal best, least, branches
         if left < least:
             best, least = chosen, left
-        at = bisect_right(lengths, min(left, limit)) - 1
+        at = bisect_right(lengths, left, 0, end) - 1
         # What is left can't get below this waste with all pieces up to this length.
-        while at >= 0 and left - up_to[at] < least and least and branches < MOST_BRANCHES:
+        while at >= 0 and left - below[at + 1] < least:
             length = lengths[at]
-            at -= 1
-            if stock[length] > chosen.count(length) + (length == first):
+            for n in range(min(stock[length] - (length == first), left // length), 0, -1):
+                if not least or branches >= MOST_BRANCHES:
+                    return
+                if left - n * length - below[at] >= least:
+                    break
                 branches += 1
-                extend([*chosen, length], left - length, length)
+                extend([*chosen, *[length] * n], left - n * length, at)
+            at -= 1
 
-    extend([], room, first)
+    extend([], room, len(lengths))
     return best
 
 

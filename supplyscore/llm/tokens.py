@@ -3,8 +3,9 @@
 A byte-level BPE tokenizer never joins a character with white space after it,
 nor a letter with a later character that is none. Texts are cut there, and a
 task remembers the ids of the words it has met; natural text repeats most of
-them. The ids are those that the tokenizer gives for the text as a whole,
-where the strings of its control tokens count as ordinary text.
+them. The ids are those that the tokenizer gives for the text as a whole. A text
+with the string of an added token, such as a control token, is left to the
+tokenizer, which gives that string its own id.
 """
 
 from __future__ import annotations
@@ -17,9 +18,10 @@ from tokenizers import Tokenizer
 
 #: A Latin word with the white space before it, any other run up to the next
 #: white space, or white space at the end. Tokenizers do not count U+001C to
-#: U+001F as white space. A word with a combining mark stays whole.
+#: U+001F as white space. Letters are cut off only before an ASCII character or
+#: the end, as many other characters are letters or marks of the same word.
 _PIECES = re.compile(
-    r"[^\S\x1c-\x1f]*(?:[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]++(?![^\x00-\u02ff])|[\S\x1c-\x1f]+)"
+    r"[^\S\x1c-\x1f]*(?:[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]++(?![^\x00-\x7f])|[\S\x1c-\x1f]+)"
     r"|[^\S\x1c-\x1f]+"
 )
 
@@ -83,11 +85,17 @@ class Encoder:
     """Encode texts with a tokenizer given as the JSON text of its file."""
 
     def __init__(self, definition: str) -> None:
-        self._words = _Words(_tokenizer(definition))
+        self._tokenizer = _tokenizer(definition)
+        self._words = _Words(self._tokenizer)
+        self._added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
 
     def encode(self, text: str | None) -> bytes:
         """Token ids of ``text`` and the end id, 4 little-endian bytes each; null is empty."""
-        return b"".join(map(self._words.__getitem__, _PIECES.findall(text or ""))) + END_ID.to_bytes(4, "little")
+        text = text or ""
+        if any(token in text for token in self._added):
+            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+            return pack(f"<{len(ids) + 1}I", *ids, END_ID)
+        return b"".join(map(self._words.__getitem__, _PIECES.findall(text))) + END_ID.to_bytes(4, "little")
 
 
 @lru_cache(maxsize=1)

@@ -135,6 +135,11 @@ def test_packing_plans_are_optimal_on_small_cases():
     assert packing.plan_sequences({}, 10) == []
 
 
+def test_many_empty_texts_fill_whole_sequences():
+    assert [(len(filling), n) for filling, n in packing.plan_sequences({1: 5000}, 2048)] == [(2048, 2), (904, 1)]
+    assert packing.plan_sequences({1: 5000, 40: 1}, 2048)[0] == ([40] + [1] * 2008, 1)
+
+
 def test_sources_stay_within_a_block_of_their_target(spark):
     shares = {"a": 500, "b": 333, "c": 166, "d": 1}
     slots = mixing.timetable(spark.createDataFrame(list(shares.items()), "source string, share int")).orderBy("slot").collect()

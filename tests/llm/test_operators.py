@@ -92,9 +92,8 @@ def test_trie_keeps_prefixes_and_branches_apart():
 def test_cached_words_give_the_tokenizer_s_ids(name, odd_texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], name)
     plain, encoder = Tokenizer.from_file(path), Encoder(read_definition(path))
-    plain.encode_special_tokens = True
     # Made up: white space, combining marks and control strings in odd places.
-    odd = ["a\x1c b!\x1c?", "  Hi,  I'm x\t\n\n y ", "<|endoftext|> x", "É ab² café ét Éa× İx ΑΣ Σ.", "日本 ...a. .b", " .,"]
+    odd = ["a\x1c b!\x1c?", "  Hi,  I'm x\t\n\n y ", "<|endoftext|> x", "a<|endoftext|>", "É ab² café ét Éa× İx ΑΣ Σ.", "日本 ...a. .b", " .,"]
     odd += ["nº 5", " nº", "1ª vez", "5 µm aµb", "Hawaiʻi", " Hawaiʻi", "ˈwɔːtə fəˈnɛtɪk", "a\u00a0b «été» l’été"]
     for text in [*odd, *(t for _, t in odd_texts[:60])]:
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == [*plain.encode(text or "", add_special_tokens=False).ids, 0]

@@ -1,97 +1,70 @@
 """Interleave sources so that every stretch of the result has the target weights.
 
-Each source is cut into blocks of equal text length, and blocks are scheduled
-as a proportionate-fair (Pfair) system: with a weight w, block k of a source
-may not come before slot floor(k / w) and must come before slot
-ceil((k + 1) / w). Taking the released block with the earliest deadline meets
-all of them, so after any number of slots each source is less than one block
-away from its target. As weights are fractions of a period, one period's
-timetable serves them all; a source that runs out leaves its slots empty, and
-the others go on in their own proportions.
-
-All of it is DataFrame and SQL expressions. Every row is kept.
+Each source is cut into blocks of equal text length, and each block gets a slot
+of its own. Sources are joined two by two, the lightest first, into a tree.
+Where two branches with the weights a and b meet, the heavier one takes
+round(n * b / (a + b)) of any first n slots and the other one the rest; so the
+slot of a block follows from its number alone, step by step up the tree. Each
+step is half a slot off at most, and less and less of that reaches a source
+below it: after any number of slots, each source is less than two blocks away
+from its target, however many sources there are. A source that runs out leaves
+its slots empty, and the others go on in their own proportions.
+
+Rows are handled in DataFrame and SQL expressions alone. Every row is kept.
 """
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from supplyscore.operators.ordering import running_totals
 
 #: Characters of a block.
 BLOCK_CHARS = 65_536
-#: Slots of a timetable. Each source has one of them at least.
-PERIOD = 1_000
-
-
-def _shares(totals: DataFrame, weights: Mapping[str, float] | None, period: int) -> DataFrame:
-    """Slots of a period for each source: one, and the rest by weight, rounded to add up."""
-    if weights is None:
-        weight = F.sqrt(F.col("chars") + 1)
-    else:
-        named = F.create_map(*[F.lit(x) for pair in weights.items() for x in pair]) if weights else F.lit(None)
-        weight = F.coalesce(named[F.col("source")], F.lit(0.0)) if weights else F.lit(0.0)
-    ordered = Window.orderBy("source")
-    everything = Window.partitionBy()
-    upto = F.sum("weight").over(ordered.rowsBetween(Window.unboundedPreceding, 0)) / F.sum("weight").over(everything)
-    free = F.lit(period) - F.count("source").over(everything)
-    return (
-        totals.withColumn("weight", weight.cast("double"))
-        .withColumn("upto", F.round(F.coalesce(upto, F.lit(0.0)) * free).cast("int"))
-        .select("source", (F.lit(1) + F.col("upto") - F.coalesce(F.lag("upto").over(ordered), F.lit(0))).alias("share"))
-    )
-
-
-def timetable(shares: DataFrame, period: int = PERIOD) -> DataFrame:
-    """Return ``(source, share, turn, slot)``: the slot of each source's ``turn``-th
-    block in a period, for ``shares`` of ``(source, share)`` that add up to it.
-
-    The sources are gathered in one row; more sources than slots are refused.
-    """
-    sources = shares.agg(F.sort_array(F.collect_list(F.struct("source", "share"))).alias("sources"))
-    sources = sources.where(F.size("sources") > 0).where(
-        F.when(F.size("sources") <= period, True).otherwise(F.raise_error("more sources than slots in a period").cast("boolean"))
-    )
-
-    def step(state: Column, slot: Column) -> Column:
-        """Give ``slot`` to the released block with the earliest deadline."""
-        blocks = F.transform(
-            "sources",
-            lambda s, i: F.struct(
-                F.ceil((state.done[i] + 1) * period / s.share).alias("deadline"), i.alias("source"), state.done[i].alias("turn"),
-                (F.floor(state.done[i] * period / s.share) <= slot).alias("released"),
-            ),
-        )
-        chosen = F.array_min(F.filter(blocks, lambda b: b.released & (b.deadline <= period)))
-        return F.struct(
-            F.transform(state.done, lambda n, i: n + F.when(i == chosen.source, 1).otherwise(0)).alias("done"),
-            F.concat(state.given, F.array(F.struct(chosen.source.alias("at"), chosen.turn.alias("turn")))).alias("given"),
-        )
-
-    start = F.struct(
-        F.transform("sources", lambda s: F.lit(0)).alias("done"),
-        F.array().cast("array<struct<at:int,turn:int>>").alias("given"),
-    )
-    given = F.aggregate(F.sequence(F.lit(0), F.lit(period - 1)), start, step, lambda state: state.given)
-    return (
-        sources.select("sources", F.posexplode(given).alias("slot", "given"))
-        .select(F.col("sources")[F.col("given.at")].alias("own"), F.col("given.turn").alias("turn"), "slot")
-        .select("own.source", "own.share", "turn", "slot")
-    )
+#: Weights are whole numbers that add up to about this.
+WEIGHT_UNITS = 1 << 24
+#: Share of a source without a weight, as a part of all weights.
+LEAST_SHARE = 0.001
+
+_STEPS = pa.list_(pa.struct([("both", pa.int64()), ("own", pa.int64()), ("heavier", pa.int64())]))
+
+
+def steps_to_slots(weights: Mapping[str, float]) -> dict[str, list[tuple[int, int, int]]]:
+    """For each source, the steps from its blocks to slots: the weight of both
+    branches that meet, that of its own, and 1 if its own is the heavier one."""
+    total = sum(weights.values())
+    least = LEAST_SHARE * total or 1.0
+    shares = {source: weight or least for source, weight in weights.items()}
+    unit = sum(shares.values()) / WEIGHT_UNITS
+    branches = [(max(1, round(share / unit)), i, [source]) for i, (source, share) in enumerate(sorted(shares.items()))]
+    heapq.heapify(branches)
+    steps: dict[str, list[tuple[int, int, int]]] = {source: [] for source in weights}
+    number = len(branches)
+    while len(branches) > 1:
+        light, heavy = heapq.heappop(branches), heapq.heappop(branches)
+        both = light[0] + heavy[0]
+        for heavier, (own, _, sources) in enumerate((light, heavy)):
+            for source in sources:
+                steps[source].append((both, own, heavier))
+        heapq.heappush(branches, (both, number, light[2] + heavy[2]))
+        number += 1
+    return steps
 
 
 def mixing_schedule(
-    docs: DataFrame, weights: Mapping[str, float] | None = None, block_chars: int = BLOCK_CHARS, period: int = PERIOD,
+    docs: DataFrame, weights: Mapping[str, float] | None = None, block_chars: int = BLOCK_CHARS,
     id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
 ) -> DataFrame:
     """Return ``(doc_id, source, block, slot, within)``, a row for each row of ``docs``.
 
     Reading by ``slot``, then ``within``, gives the mixture. Within a source,
     documents come in an order drawn from their ids. ``weights`` are relative;
-    a source that it does not name has the least share, and without it sources
+    a source that it does not name has a thousandth of their sum, and without it sources
     weigh as the square root of their length. Null sources count as the empty
     name, null texts as empty. A document longer than a block takes the time of
     as many blocks. Rows that repeat an id are scheduled one by one.
@@ -101,17 +74,17 @@ def mixing_schedule(
         F.coalesce(F.length(text_col), F.lit(0)).cast("bigint").alias("chars"),
     )
     totals = narrow.groupBy("source").agg(F.sum("chars").alias("chars"))
-    slots = timetable(_shares(totals, weights, period), period)
+    # A row for each source.
+    given = {r["source"]: float((r["chars"] + 1) ** 0.5 if weights is None else weights.get(r["source"], 0)) for r in totals.collect()}
+    steps = steps_to_slots(given)
+    table = pa.table({"source": pa.array(steps, pa.string()), "steps": pa.array(
+        [[dict(zip(("both", "own", "heavier"), step)) for step in own] for own in steps.values()], _STEPS)})
+    paths = docs.sparkSession.createDataFrame(table)
     placed = running_totals(narrow, ["source"], [F.xxhash64("doc_id"), "doc_id"], ["chars"])
     before = F.col("chars_run") - F.col("chars")
     placed = placed.withColumn("block", F.floor(before / block_chars)).withColumn("within", before)
-    # At most a row for each slot of a period.
-    shares = F.broadcast(slots.where("turn = 0").select("source", "share"))
-    placed = placed.join(shares, "source").withColumn("turn", (F.col("block") % F.col("share")).cast("int"))
-    return placed.join(F.broadcast(slots.select("source", "turn", "slot")), ["source", "turn"]).select(
-        "doc_id", "source", "block",
-        (F.floor(F.col("block") / F.col("share")) * period + F.col("slot")).alias("slot"), "within",
-    )
+    slot = F.expr("aggregate(steps, block, (n, s) -> ((2 * n + 1) * s.both - s.heavier) div (2 * s.own))")
+    return placed.join(F.broadcast(paths), "source").select("doc_id", "source", "block", slot.alias("slot"), "within")
 
 
 def mixed(docs: DataFrame, weights: Mapping[str, float] | None = None, **names) -> DataFrame:

@@ -140,14 +140,18 @@ def test_many_empty_texts_fill_whole_sequences():
     assert packing.plan_sequences({1: 5000, 40: 1}, 2048)[0] == ([40] + [1] * 2008, 1)
 
 
-def test_sources_stay_within_a_block_of_their_target(spark):
-    shares = {"a": 500, "b": 333, "c": 166, "d": 1}
-    slots = mixing.timetable(spark.createDataFrame(list(shares.items()), "source string, share int")).orderBy("slot").collect()
-    assert [r.slot for r in slots] == list(range(1000))
-    given = dict.fromkeys(shares, 0)
-    for r in slots:
-        given[r.source] += 1
-        assert all(abs(given[s] - (r.slot + 1) * n / 1000) < 1 for s, n in shares.items())
+@pytest.mark.parametrize("shares", [
+    {"a": 500, "b": 333, "c": 166, "d": 1}, {"a": 200} | {f"s{i}": 800 / 19 for i in range(19)}, {"a": 500} | {f"s{i}": 0.4 for i in range(1250)},
+])
+def test_sources_stay_within_a_block_of_their_target(spark, shares):
+    # One-letter texts and blocks, enough of each source for 3000 slots.
+    sources = [s for s, n in shares.items() for _ in range(int(3 * n) + 3)]
+    docs = documents(spark, [(i, "x") for i in range(len(sources))], sources)
+    slots = mixing.mixing_schedule(docs, shares, block_chars=1).where("slot < 3000").orderBy("slot").collect()
+    assert [r.slot for r in slots] == list(range(3000))
+    order = np.array([r.source for r in slots])
+    for source, n in shares.items():
+        assert np.abs(np.cumsum(order == source) - np.arange(1, 3001) * n / 1000).max() < 1
 
 
 def test_mixing_keeps_every_row(spark, odd_texts):

@@ -12,7 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from supplyscore.llm import exact_dedup, language, mixing, near_dedup, packing, quality, token_files, toxicity, vector_search
+from supplyscore.llm import collocations, exact_dedup, language, mixing, near_dedup, packing, quality
+from supplyscore.llm import token_counts, token_files, toxicity, vector_search
 from supplyscore.llm.training import held_out
 from supplyscore.session import new_output_folder
 from supplyscore.sources.store import table_path
@@ -85,3 +86,14 @@ def score_toxicity(spark: SparkSession, store_dir: str) -> DataFrame:
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), F.col("toxicity").alias("score"),
         (F.col("toxicity") >= toxicity.TOXIC_SCORE).cast("int").alias("predicted"),
     )
+
+
+def count_tokens(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The bytes and tokens of each document, and whether it is longer than a sequence."""
+    counts = token_counts.count_tokens(read(spark, store_dir, "documents"), tokenizer_file(WORD_TOKENIZER))
+    return counts.withColumn("over_limit", F.col("n_tokens") > packing.SEQUENCE_TOKENS)
+
+
+def mine_collocations(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The best phrases of each language."""
+    return collocations.collocations(read(spark, store_dir, "documents"))

@@ -40,7 +40,8 @@ def _shown_bytes() -> dict[int, str]:
     return {b: chr(0x100 + i) for i, b in enumerate(others)}
 
 
-_SHOWN = _shown_bytes()
+#: Translates Latin-1 text to the characters that stand for its bytes.
+SHOWN_BYTES = _shown_bytes()
 
 
 class _Words(dict):
@@ -72,7 +73,7 @@ class _Words(dict):
             elif self.lower and word != word.lower():
                 found = self[" " + word.lower()]
             else:
-                found = self._ids(self.lead + (word if word.isascii() else word.encode().decode("latin-1").translate(_SHOWN)))
+                found = self._ids(self.lead + (word if word.isascii() else word.encode().decode("latin-1").translate(SHOWN_BYTES)))
         self[piece] = found
         return found
 

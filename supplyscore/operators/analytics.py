@@ -66,25 +66,34 @@ def score_histogram(store: Store) -> DataFrame:
     )
 
 
-def score_trend(store: Store) -> DataFrame:
-    """Plain mean score per supplier name and parsed assessment time, oldest first.
+def dated_partials(store: Store) -> DataFrame:
+    """Per supplier id, category and parsed assessment time: score total and non-NULL score count.
 
-    Dates are read per row as yyyy-MM-dd or yyyy-MM-dd HH:mm:ss; unreadable
-    dates and NULL scores are dropped. Two times on one day are two points.
+    Dates are read as yyyy-MM-dd or yyyy-MM-dd HH:mm:ss; rows with an unreadable
+    date are summed under NULL.
     """
     facts = catalogued_facts(store).select(
-        "supplier_id", parse_timestamp("assessed_date").alias("assessed_at"), "score"
-    ).where(F.col("assessed_at").isNotNull() & F.col("score").isNotNull())
-    per_id = facts.groupBy("supplier_id", "assessed_at").agg(
-        F.sum("score").alias("t"), F.count(F.lit(1)).alias("n")
+        "supplier_id", "category", parse_timestamp("assessed_date").alias("assessed_at"), "score"
     )
-    named = per_id.join(supplier_names(store), "supplier_id")
-    trend = named.groupBy("assessed_at", "supplier_name").agg(
-        (F.sum("t") / F.sum("n")).alias("mean_score")
+    return facts.groupBy("supplier_id", "category", "assessed_at").agg(
+        F.sum("score").alias("total"), F.count("score").alias("scored")
     )
+
+
+def score_trend_from_partials(partials: DataFrame, names: DataFrame) -> DataFrame:
+    dated = partials.where("assessed_at is not null and scored > 0").join(names, "supplier_id")
+    trend = dated.groupBy("assessed_at", "supplier_name").agg((F.sum("total") / F.sum("scored")).alias("mean_score"))
     return trend.orderBy("assessed_at", "supplier_name")
 
 
+def score_trend(store: Store) -> DataFrame:
+    """Plain mean score per supplier name and parsed assessment time, oldest first.
+
+    Unreadable dates and NULL scores are dropped. Two times on one day are two points.
+    """
+    return score_trend_from_partials(dated_partials(store), supplier_names(store))
+
+
 def score_quantiles(store: Store, accuracy: int = 10_000) -> DataFrame:
     """Approximate 10th, 50th and 90th percentile of scores per category.
 
@@ -138,11 +147,10 @@ def monthly_snapshots(store: Store) -> DataFrame:
     """Overall score and band of every supplier name as of each month end.
 
     Rows with a readable date are summed per supplier id, category and month
-    (a partial aggregate), then per name and month. Each name then gets one
-    row per month from its first month to the last month of the data, and
-    running sums over those rows give the scores as of each month end. The
-    window is partitioned by name and holds one row per month, so its size
-    does not depend on how many assessments a name has.
+    (a partial aggregate), then per name and month. Running sums over a name's
+    months with data give scores that hold until its next such month, and only
+    the scored rows are repeated for the months between. The window holds one
+    row per month with data, however many assessments a name has.
     """
     facts = catalogued_facts(store).select(
         "supplier_id", "category", "score",
@@ -157,28 +165,25 @@ def monthly_snapshots(store: Store) -> DataFrame:
         is_cat = F.col("category") == F.lit(c)
         aggs.append(F.sum(F.when(is_cat, F.col("total"))).alias(f"t_{c}"))
         aggs.append(F.sum(F.when(is_cat, F.col("scored"))).alias(f"n_{c}"))
-    # One row per name and month with data; checkpointed because the month
-    # range, the per-name grid and the join all read it.
+    # One row per name and month with data; checkpointed because the last
+    # month and the running sums both read it.
     monthly = pin(named.groupBy("supplier_name", "month").agg(*aggs))
 
     last_month = monthly.select(F.max("month")).scalar()
-    firsts = monthly.groupBy("supplier_name").agg(F.min("month").alias("first_month"))
-    grid = firsts.select(
-        "supplier_name",
-        F.explode(F.sequence("first_month", last_month, F.expr("INTERVAL 1 MONTH"))).alias("month"),
-    )
-    filled = grid.join(monthly, ["supplier_name", "month"], "left")
-    upto = Window.partitionBy("supplier_name").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
-    running = filled.select(
-        "supplier_name", "month",
+    by_month = Window.partitionBy("supplier_name").orderBy("month")
+    upto = by_month.rowsBetween(Window.unboundedPreceding, 0)
+    next_change = F.add_months(F.lead("month").over(by_month), -1)
+    running = monthly.select(
+        "supplier_name", "month", F.coalesce(next_change, last_month).alias("until"),
         *[F.sum(F.coalesce(F.col(c), F.lit(0))).over(upto).alias(c)
           for c in ["any_n"] + [f"{p}_{cat}" for cat, _ in CATEGORY_WEIGHTS for p in ("t", "n")]],
     ).where(F.col("any_n") > 0)
     means = {
         c: F.when(F.col(f"n_{c}") > 0, F.col(f"t_{c}") / F.col(f"n_{c}")) for c, _ in CATEGORY_WEIGHTS
     }
-    scored = ops.overall_from_means(running, ("month", "supplier_name"), means)
-    return scored.select("month", "supplier_name", "overall_score", "risk_level")
+    scored = ops.overall_from_means(running, ("month", "supplier_name"), means, ["until"])
+    months = F.explode(F.sequence("month", "until", F.expr("INTERVAL 1 MONTH"))).alias("month")
+    return scored.select(months, "supplier_name", "overall_score", "risk_level")
 
 
 _SHARE_COLUMNS = ["any_n"] + [f"{p}_{c}" for c, _ in CATEGORY_WEIGHTS for p in ("t", "n")]

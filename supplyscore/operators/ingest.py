@@ -66,7 +66,8 @@ def name_to_latest_id(suppliers: DataFrame) -> DataFrame:
 
 
 def code_to_id(indicators: DataFrame) -> DataFrame:
-    return indicators.select(F.col("code").alias("gri_indicator_code"), F.col("id").alias("indicator_id"))
+    """gri_indicator_code -> lowest id with exactly that code: the first row stored for a code counts."""
+    return indicators.groupBy(F.col("code").alias("gri_indicator_code")).agg(F.min("id").alias("indicator_id"))
 
 
 def with_keys(feed: DataFrame, suppliers: DataFrame, indicators: DataFrame) -> DataFrame:

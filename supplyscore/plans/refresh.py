@@ -63,13 +63,18 @@ def scoring_page_refresh(spark: SparkSession, store_dir: str, out_dir: str | Non
     """Scoring page data in one job: leaderboard with E, S and G scores.
 
     Writes ``category_scores``, ``score_trend`` and ``risk_heatmap`` under
-    ``out_dir``; the overall scores and the heatmap come from the written
-    category scores.
+    ``out_dir``. The assessments are summed once, per supplier, category and
+    time; the category scores and the trend come from those sums, and the
+    overall scores and the heatmap from the written category scores.
     """
     out_dir = out_dir or new_output_folder(spark, "scoring_page")
     store = load_store(spark, store_dir)
-    category = _write(ops.category_scores(store), os.path.join(out_dir, "category_scores"))
-    _write(an.score_trend(store), os.path.join(out_dir, "score_trend"))
+    partials = _write(an.dated_partials(store), os.path.join(out_dir, "dated_partials"))
+    named = ops.named_partials(store, partials.groupBy("supplier_id", "category").agg(
+        F.sum("total").alias("total"), F.sum("scored").alias("scored")
+    ))
+    category = _write(ops.category_scores_from_partials(named), os.path.join(out_dir, "category_scores"))
+    _write(an.score_trend_from_partials(partials, an.supplier_names(store)), os.path.join(out_dir, "score_trend"))
     scored = category.where(F.col("avg_score").isNotNull())
     per_name = scored.groupBy("supplier_name").agg(
         F.map_from_entries(F.collect_list(F.struct("category", "avg_score"))).alias("means")

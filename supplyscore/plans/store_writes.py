@@ -1,5 +1,5 @@
 """Writing the store: create tables, append suppliers and assessments with
-fresh ids, seed either catalogue, and ingest delivered evidence files.
+fresh ids, and seed either catalogue.
 
 All writes are committed segments of a ``SegmentedStore``. Appends check
 their parent keys before anything is written, and write parents first.
@@ -10,14 +10,12 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from supplyscore.config import DISCLOSURE_CODES, MAX_EVIDENCE_BYTES, SEED_TITLES, TOPIC_CODES
+from supplyscore.config import DISCLOSURE_CODES, SEED_TITLES, TOPIC_CODES
 from supplyscore.operators import ingest as ing
-from supplyscore.operators.validation import evidence_checks, first_reason
-from supplyscore.schemas import ASSESSMENTS, EVIDENCE, INDICATORS, SUPPLIERS, TABLE_SCHEMAS
-from supplyscore.sources.evidence import match_manifest, read_delivered_files
+from supplyscore.schemas import ASSESSMENTS, INDICATORS, SUPPLIERS, TABLE_SCHEMAS
 from supplyscore.sources.tables import SegmentedStore
 
 
@@ -109,43 +107,3 @@ def seed_topic_catalogue(store: SegmentedStore, run_id: str = "seed") -> DataFra
     """Insert the 13 topic codes the catalogue lacks; returns code -> id of
     every stored indicator."""
     return _seed(store, TOPIC_CODES, f"topics-{run_id}").select("code", "id")
-
-
-def ingest_evidence(
-    spark: SparkSession,
-    store: SegmentedStore,
-    upload_folder: str,
-    manifest: DataFrame,
-    max_bytes: int = MAX_EVIDENCE_BYTES,
-    label: str | None = None,
-    now: dt.datetime | None = None,
-) -> DataFrame:
-    """Store delivered evidence files listed in ``manifest`` (path, assessment_id).
-
-    Bytes are stored unchanged. A manifest entry is rejected when its file
-    was not read (missing, empty or hidden), breaks the upload policy, or
-    names an assessment that does not exist. Returns one row per manifest
-    entry: path, filename, byte_length, accepted, reason.
-    """
-    label = label or f"evidence-{uuid.uuid4().hex}"
-    entries = match_manifest(manifest, read_delivered_files(spark, upload_folder))
-    known = store.read("esg_assessments", ASSESSMENTS).select(F.col("id").alias("assessment_id"))
-    linked = entries.join(known.withColumn("__known", F.lit(True)), "assessment_id", "left")
-    ext, size, checks = evidence_checks(max_bytes)
-    reason = first_reason(
-        [(~F.col("was_read"), "unreadable file")]
-        + checks
-        + [(F.col("assessment_id").isNotNull() & F.col("__known").isNull(), "unknown assessment")]
-    )
-    decided = linked.select("path", "assessment_id", "filename", "file_data", size.alias("byte_length"),
-                            reason.alias("reason"))
-    before = store.read("evidence_files", EVIDENCE, exclude_labels=(label,))
-    accepted = ing.next_ids(decided.where(F.col("reason").isNull()), ["path"], ing.max_id(before), name="id")
-    store.write_segment(
-        "evidence_files", label,
-        accepted.select("id", "assessment_id", "filename", "file_data",
-                        F.lit(_stamp(now)).cast("timestamp").alias("uploaded_at")),
-    )
-    return decided.select(
-        "path", "filename", "byte_length", F.col("reason").isNull().alias("accepted"), "reason"
-    )

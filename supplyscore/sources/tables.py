@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,7 +79,7 @@ class SegmentedStore:
                 return path
         return None
 
-    def write_segment(self, name: str, label: str, df: DataFrame) -> str:
+    def write_segment(self, name: str, label: str, df: DataFrame, partition_by: Sequence[str] = ()) -> str:
         """Write ``df`` as the segment ``label``; a no-op when it already committed.
 
         An earlier, uncommitted attempt under the same label is replaced,
@@ -93,7 +94,7 @@ class SegmentedStore:
         else:
             seqs = [s[0] for s in self.segments(name, committed_only=False)]
             path = f"{self.table_dir(name)}/{(max(seqs) + 1 if seqs else 1):08d}-{label}"
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
         return path
 
     def read(

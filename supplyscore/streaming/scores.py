@@ -21,6 +21,7 @@ from supplyscore.operators.analytics import BAND_STATE_SCHEMA, band_changes_of_b
 from supplyscore.session import new_output_folder
 from supplyscore.sources.store import Store, read_table
 from supplyscore.sources.tables import (
+    COMPACT_PREFIX,
     SEGMENT_COLUMN,
     SegmentedStore,
     compact_latest,
@@ -114,7 +115,10 @@ def stream_daily_scores(
 BAND_CHANGE_SCHEMA = (
     "supplier_name STRING, assessment_id BIGINT, previous_band STRING, new_band STRING, overall_score DOUBLE"
 )
-BAND_ROWS_SCHEMA = "supplier_name STRING, id BIGINT, category STRING, score DOUBLE"
+BAND_ROWS_SCHEMA = "supplier_name STRING, id BIGINT, category STRING, score DOUBLE, bucket INT"
+
+# Folders that supplier names are dealt to, so that a batch only opens those of its names.
+BUCKETS = 64
 
 
 def _committed(seg: SegmentedStore, table: str, schema: str, exclude: str | None = None) -> DataFrame:
@@ -123,6 +127,22 @@ def _committed(seg: SegmentedStore, table: str, schema: str, exclude: str | None
     return seg.read(table, schema, with_segment=True, exclude_labels=hidden)
 
 
+def _write_bucketed(seg: SegmentedStore, table: str, label: str, rows: DataFrame) -> DataFrame:
+    bucket = F.pmod(F.xxhash64("supplier_name"), F.lit(BUCKETS)).cast("int")
+    # Few files a bucket, while a bucket with a very frequent name is still split.
+    balanced = rows.withColumn("bucket", bucket).hint("rebalance", "bucket")
+    return seg.spark.read.parquet(seg.write_segment(table, label, balanced, partition_by=["bucket"]))
+
+
+def _in_buckets(table: DataFrame, names: DataFrame) -> DataFrame:
+    """The rows of ``table`` in the buckets of ``names``; other folders are not read."""
+    return table.where(F.col("bucket").isin([r[0] for r in names.select("bucket").distinct().collect()]))
+
+
+def _band_state(seg: SegmentedStore, exclude: str | None = None) -> DataFrame:
+    return _committed(seg, "band_state", f"{BAND_STATE_SCHEMA}, bucket INT", exclude)
+
+
 def stream_risk_band_changes(
     spark: SparkSession, store_dir: str, target_root: str | None = None,
     max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
@@ -135,7 +155,8 @@ def stream_risk_band_changes(
     repeats nor loses an alert. When a name gets an assessment with a lower id
     than one it already has, all its assessments are scored anew and the new
     alerts replace its earlier ones; so the order of arrival makes no
-    difference.
+    difference. Sums and assessments lie in buckets of names: a batch opens the
+    sums of its names' buckets, and earlier assessments only for such late names.
     """
     root = target_root or new_output_folder(spark, "stream_bands")
     seg = SegmentedStore(spark, f"{root}/tables")
@@ -144,24 +165,33 @@ def stream_risk_band_changes(
     )
     indicators = read_table(spark, store_dir, "gri_indicators")
 
+    def commit(label: str) -> None:
+        seg.write_segment("band_commits", label, spark.range(1).select(F.lit(label).alias("label")))
+
     def score_batch(batch: DataFrame, batch_id: int) -> None:
         label = f"batch-{batch_id:012d}"
+        if seg.committed("band_commits", label) is not None:
+            return
         categories = indicator_lookup(indicators).select("indicator_id", "category")
         rows = batch.join(categories, "indicator_id").join(suppliers, "supplier_id").select(
             "supplier_name", "id", "category", clean_nan("score").alias("score")
         )
-        rows = spark.read.parquet(seg.write_segment("band_rows", label, rows))
-        prior = latest_per_key(_committed(seg, "band_state", BAND_STATE_SCHEMA, exclude=label), "supplier_name")
+        rows = _write_bucketed(seg, "band_rows", label, rows)
+        prior = latest_per_key(_in_buckets(_band_state(seg, exclude=label), rows), ["supplier_name", "bucket"])
         first = rows.groupBy("supplier_name").agg(F.min("id").alias("first_id"))
         prior = prior.join(first, "supplier_name")
-        late = prior.where("first_id < last_id").select("supplier_name", F.lit(batch_id).cast("bigint").alias("batch"))
+        late = prior.where("first_id < last_id").select("supplier_name", "bucket", F.lit(batch_id).cast("bigint").alias("batch"))
         late = spark.read.parquet(seg.write_segment("band_restarts", label, late))
-        earlier = _committed(seg, "band_rows", BAND_ROWS_SCHEMA, exclude=label).drop(SEGMENT_COLUMN)
-        rows = rows.unionByName(earlier.join(late, "supplier_name", "left_semi"))
+        if not late.isEmpty():
+            earlier = _in_buckets(_committed(seg, "band_rows", BAND_ROWS_SCHEMA, exclude=label), late).drop(SEGMENT_COLUMN)
+            rows = rows.unionByName(earlier.join(late, "supplier_name", "left_semi"))
         alerts, state = band_changes_of_batch(rows, prior.where("first_id > last_id").drop("first_id"))
         seg.write_segment("band_alerts", label, alerts.withColumn("batch", F.lit(batch_id).cast("bigint")))
-        seg.write_segment("band_state", label, state)
-        seg.write_segment("band_commits", label, spark.range(1).select(F.lit(label).alias("label")))
+        _write_bucketed(seg, "band_state", label, state)
+        commit(label)
+        if seg.segments_since_compaction("band_state") >= COMPACT_EVERY:
+            _write_bucketed(seg, "band_state", f"{COMPACT_PREFIX}{label}", latest_per_key(_band_state(seg), ["supplier_name", "bucket"]))
+            commit(f"{COMPACT_PREFIX}{label}")
 
     stream = table_stream(spark, store_dir, "esg_assessments", max_files_per_trigger)
     query = (
@@ -172,7 +202,7 @@ def stream_risk_band_changes(
     )
     run_available(query)
     alerts = _committed(seg, "band_alerts", BAND_CHANGE_SCHEMA + ", batch BIGINT").drop(SEGMENT_COLUMN)
-    restarts = _committed(seg, "band_restarts", "supplier_name STRING, batch BIGINT")
+    restarts = _committed(seg, "band_restarts", "supplier_name STRING, bucket INT, batch BIGINT")
     restarts = restarts.groupBy("supplier_name").agg(F.max("batch").alias("restart"))
     current = alerts.join(restarts, "supplier_name", "left").where("restart is null or batch >= restart")
     return current.drop("batch", "restart")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 
 import pytest
@@ -14,6 +15,7 @@ from supplyscore.operators.ordering import with_position
 from supplyscore.plans import export, ingest, quality, views
 from supplyscore.sources.feed import read_feed_csv, write_feed_csv
 from supplyscore.sources.tables import SegmentedStore
+from supplyscore.streaming.feed import stream_feed_ingest
 
 
 def feed_row(file, line, name, code="GRI 302-1", score="78", location="Town", sector="Steel", date="2024-01-15",
@@ -294,3 +296,26 @@ def test_audit_fails_without_a_parent_table(spark, scratch):
     )
     with pytest.raises(AnalysisException, match="gri_indicators"):
         quality.store_integrity_audit(spark, folder, out_dir=_os.path.join(scratch, "audit"))
+
+
+def test_a_code_stored_twice_means_its_first_indicator(spark, make_store, scratch):
+    twice = [(7, "GRI 302-1", "Energy", "Environmental", None), (5, "GRI 302-1", "Energy", "Environmental", None)]
+    rows = [feed_row("f", 2, "Acme"), feed_row("f", 3, "Acme", score="bad"), feed_row("f", 4, "New")]
+    store = make_store(suppliers=[(1, "Acme")], indicators=twice, feed=rows)
+    found = {(r.line_no, r.indicator_id) for r in ingest.resolve_assessment_keys(spark, store).collect()}
+    assert found == {(2, 5), (3, 5)}
+    assert [r.line_no for r in ingest.unresolved_assessments(spark, store).collect()] == [4]
+    entered = ingest.assessment_entry(spark, store, target_root=os.path.join(scratch, "entry")).collect()
+    assert sorted((r.line_no, r.accepted) for r in entered) == [(2, True), (3, False), (4, False)]
+
+    root = os.path.join(scratch, "load")
+    loaded = ingest.bulk_load(spark, store, target_root=root).first()
+    assert (loaded.rows_read, loaded.assessments_loaded, loaded.rows_rejected) == (3, 2, 1)
+    resumed = ingest.resume_bulk_load(spark, store, target_root=os.path.join(scratch, "resumed")).first()
+    assert (resumed.assessments_loaded, resumed.rows_rejected) == (2, 1)
+    assert SegmentedStore(spark, root).read("esg_assessments").where("indicator_id = 5").count() == 2
+    streamed = stream_feed_ingest(spark, store, target_root=os.path.join(scratch, "stream")).first()
+    assert (streamed.assessments_loaded, streamed.rows_rejected) == (2, 1)
+    write_feed_csv(spark.read.parquet(f"{store}/assessment_feed.parquet"), os.path.join(scratch, "feed"))
+    files = glob.glob(os.path.join(scratch, "feed", "*.csv"))
+    assert ingest.load_csv_files(spark, store, files, target_root=os.path.join(scratch, "csv")).first().assessments_loaded == 2

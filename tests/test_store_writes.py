@@ -1,5 +1,4 @@
-"""Creating tables, appends with parent checks, catalogue seeding, evidence
-ingestion from delivered files, and report projections."""
+"""Creating tables, appends with parent checks, catalogue seeding, and report projections."""
 
 from __future__ import annotations
 
@@ -41,30 +40,6 @@ def test_appends_keep_repeats_and_check_parents(spark, scratch):
     assert store.read("esg_assessments").count() == 2
 
 
-def test_ingest_delivered_evidence(spark, scratch, make_store):
-    store_dir = make_store(suppliers=[(1, "S")], assessments=[(7, 1, 1, 50.0, None, "2024-01-01", "Ana")])
-    store = SegmentedStore(spark, os.path.join(scratch, "ev"), base_dir=store_dir)
-    uploads = os.path.join(scratch, "uploads")
-    os.makedirs(uploads)
-    payloads = {"report.pdf": b"%PDF\x00\x01", "photo.JPG": b"\xff\xd8", "empty.png": b"", "sheet.xlsx": b"x",
-                "big.pdf": b"a" * 11}
-    for name, data in payloads.items():
-        with open(os.path.join(uploads, name), "wb") as f:
-            f.write(data)
-    manifest = spark.createDataFrame(
-        [(os.path.join(uploads, n), 7) for n in payloads] + [(os.path.join(uploads, "gone.pdf"), 7),
-                                                             (os.path.join(uploads, "report.pdf"), 99)],
-        "path STRING, assessment_id BIGINT",
-    )
-    got = {(r.filename, r.reason) for r in sw.ingest_evidence(spark, store, uploads, manifest, max_bytes=10).collect()}
-    assert got == {
-        ("report.pdf", None), ("photo.JPG", None), ("empty.png", "unreadable file"), ("sheet.xlsx", "bad extension"),
-        ("big.pdf", "too large"), ("gone.pdf", "unreadable file"), ("report.pdf", "unknown assessment"),
-    }
-    stored = {r.filename: bytes(r.file_data) for r in store.read("evidence_files").collect() if r.id is not None}
-    assert stored["report.pdf"] == b"%PDF\x00\x01" and stored["photo.JPG"] == b"\xff\xd8"
-
-
 def test_report_projection(spark):
     df = spark.createDataFrame([("A", 81.25, "Good")], "supplier_name STRING, overall_score DOUBLE, risk_level STRING")
     out = report_projection(df, keep=["supplier_name", "overall_score", "missing"], headings={"supplier_name": "Supplier"})

@@ -10,7 +10,7 @@ from supplyscore.plans import expected_sql, scoring
 from supplyscore.sources.tables import SegmentedStore
 from supplyscore.streaming import evidence, scores
 
-from conftest import assert_same_rows, duck, rows_of_spark
+from conftest import SCHEMAS, assert_same_rows, duck, rows_of_spark
 
 
 def _ordered_files(store: str, table: str) -> None:
@@ -155,3 +155,28 @@ def test_a_feed_file_arriving_in_parts_is_one_load(spark, make_store, scratch):
         assert rows_of_spark(got) == expected
         assert links(root) == links(whole)
         assert rows_of_spark(stream_feed_ingest(spark, store, target_root=root)) == expected
+
+
+def test_band_changes_open_only_the_buckets_of_late_names(spark, make_store, scratch, monkeypatch):
+    monkeypatch.setattr(scores, "COMPACT_EVERY", 2)
+    # The last file brings early assessments of one name.
+    rows = [(i, 1 + i % 3, 1 + i % 4, float(i * 37 % 101), None, "2024-01-01", "Ana") for i in range(40, 160)]
+    late = [(i, 1, 1, 5.0, None, "2024-01-01", "Ana") for i in range(1, 10)]
+    store = make_store(suppliers=[(1, "A"), (2, "B"), (3, "C")], assessments=rows, files_per_table=5)
+    root = os.path.join(scratch, "late")
+    scores.stream_risk_band_changes(spark, store, target_root=root, max_files_per_trigger=1)
+    opened = []
+    in_buckets = scores._in_buckets
+
+    def watched(table, names):
+        found = in_buckets(table, names)
+        opened.append({r.supplier_name for r in found.select("supplier_name").distinct().collect()})
+        return found
+
+    monkeypatch.setattr(scores, "_in_buckets", watched)
+    spark.createDataFrame(late, SCHEMAS["esg_assessments"]).coalesce(1).write.mode("append").parquet(f"{store}/esg_assessments.parquet")
+    got = scores.stream_risk_band_changes(spark, store, target_root=root)
+    assert_same_rows(got, duck(store), expected_sql.query_sql("stream_risk_band_changes"))
+    assert opened == [{"A"}, {"A"}]
+    seg = SegmentedStore(spark, f"{root}/tables")
+    assert any(label.startswith("compact-") for _, label, _ in seg.segments("band_state"))

@@ -29,7 +29,6 @@ from supplyscore.llm.training import training_texts
 
 BUCKET_BITS = 17
 AFFIXES = (1, 2, 3, 4)
-TRIGRAM_PLACES = range(1, 6)
 BLOCK_WORDS = 32
 #: Texts handled at once: small enough for the work arrays to stay in cache.
 SLICE_BYTES = 1 << 17
@@ -42,8 +41,23 @@ _SHIFT = np.uint64(64 - BUCKET_BITS)
 _LETTER = re.compile(r"[^\W\d_]")
 
 
-def _features(found: text.Words) -> np.ndarray:
-    """For each word a row of buckets; bucket 0 stands for a feature that it is too short for."""
+@dataclass
+class Features:
+    """Buckets of words: a row of ``columns`` for each, where bucket 0 stands for
+    a feature that it is too short for, and its trigrams, ``bounds[i]`` to ``bounds[i + 1]``."""
+
+    columns: np.ndarray
+    trigrams: np.ndarray
+    bounds: np.ndarray
+
+    def take(self, rows: np.ndarray) -> Features:
+        lengths = np.diff(self.bounds)[rows]
+        bounds = np.concatenate([[0], np.cumsum(lengths)])
+        at = np.arange(bounds[-1]) + np.repeat(self.bounds[rows] - bounds[:-1], lengths)
+        return Features(self.columns[rows], self.trigrams[at], bounds)
+
+
+def _features(found: text.Words) -> Features:
     starts, ends = found.starts, found.ends
     columns = [found.hashes >> _SHIFT]
 
@@ -55,9 +69,12 @@ def _features(found: text.Words) -> np.ndarray:
     for n in AFFIXES:
         add(starts, starts + n, n)
         add(ends - n, ends, 10 + n)
-    for place in TRIGRAM_PLACES:
-        add(starts + place, starts + place + 3, 20)
-    return np.stack(columns, axis=1).astype(np.int32)
+    # The affixes hold the first trigram.
+    lengths = np.maximum(ends - starts - 3, 0)
+    bounds = np.concatenate([[0], np.cumsum(lengths)])
+    begin = np.arange(bounds[-1]) + np.repeat(starts + 1 - bounds[:-1], lengths)
+    trigrams = text.mix(found.hashed(begin, begin + 3) + np.uint64(20)) >> _SHIFT
+    return Features(np.stack(columns, axis=1).astype(np.int32), trigrams.astype(np.int32), bounds)
 
 
 @dataclass
@@ -81,11 +98,14 @@ class LanguageModel:
         at = np.minimum(np.searchsorted(self.lexicon, hashes), len(self.lexicon) - 1)
         return np.where(self.lexicon[at] == hashes, self.lexicon_language[at], none)
 
-    def evidence(self, features: np.ndarray, listed: np.ndarray) -> np.ndarray:
+    def evidence(self, features: Features, listed: np.ndarray) -> np.ndarray:
         """What each word says for each language, as logarithms."""
         total = self.lexicon_weights[listed]
-        for column in features.T:
+        for column in features.columns.T:
             total = total + self.weights[column]
+        long = np.flatnonzero(np.diff(features.bounds))
+        if len(long):
+            total[long] += np.add.reduceat(self.weights[features.trigrams], features.bounds[long])
         return total
 
     def predict(self, column: pa.Array) -> tuple[list[str], np.ndarray]:
@@ -153,6 +173,32 @@ def posteriors(evidence: np.ndarray, bounds: np.ndarray, transitions: np.ndarray
     return forward.reshape(-1, labels)[rows]
 
 
+def transition_gradient(evidence: np.ndarray, truth: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """What raises the likelihood of ``truth`` for chains of equal length: its
+    pairs of neighbouring labels less those expected, by forward-backward.
+
+    ``evidence`` has an entry for each chain, word and label. Each chain follows a
+    word that says nothing, as in ``posteriors``.
+    """
+    labels = len(transitions)
+    emission, step = np.exp(evidence - evidence.max(axis=2, keepdims=True)), np.exp(transitions - transitions.max())
+    ahead = [np.ones((len(evidence), labels))]
+    for t in range(evidence.shape[1]):
+        now = (ahead[-1] @ step) * emission[:, t]
+        ahead.append(now / now.sum(axis=1, keepdims=True))
+    before = step[:, truth[:, 0]]
+    gradient = (before / before.sum(axis=0)) @ np.eye(labels)[truth[:, 0]]
+    np.add.at(gradient, (truth[:, :-1].ravel(), truth[:, 1:].ravel()), 1)
+    behind = np.ones((len(evidence), labels))
+    for t in reversed(range(evidence.shape[1])):
+        behind = emission[:, t] * behind
+        pairs = ahead[t][:, :, None] * step * behind[:, None, :]
+        gradient -= (pairs / pairs.sum(axis=(1, 2), keepdims=True)).sum(axis=0)
+        behind = behind @ step.T
+        behind /= behind.sum(axis=1, keepdims=True)
+    return gradient
+
+
 def fit(examples: list[tuple[str, str]], steps: int = 120, chains: int = 128, rate: float = 0.3, seed: int = 4) -> LanguageModel:
     """Learn from pairs of text and language.
 
@@ -168,13 +214,15 @@ def fit(examples: list[tuple[str, str]], steps: int = 120, chains: int = 128, ra
             features.append(_features(found))
             hashes.append(found.hashes)
             owner.append(np.full(len(found.hashes), languages.index(language)))
-    width = 1 + 2 * len(AFFIXES) + len(TRIGRAM_PLACES)
     model = LanguageModel(
         languages, np.zeros((1 << BUCKET_BITS, n)), np.zeros(0, np.uint64), np.zeros(0, int), np.zeros((n + 1, n)), np.eye(n)
     )
     if not hashes or not sum(map(len, hashes)):
         return model
-    features, hashes, owner = np.concatenate(features).reshape(-1, width), np.concatenate(hashes), np.concatenate(owner)
+    trigrams = np.concatenate([f.trigrams for f in features])
+    lengths = np.concatenate([np.diff(f.bounds) for f in features])
+    features = Features(np.concatenate([f.columns for f in features]), trigrams, np.concatenate([[0], np.cumsum(lengths)]))
+    hashes, owner = np.concatenate(hashes), np.concatenate(owner)
 
     words, which, counts = np.unique(hashes, return_inverse=True, return_counts=True)
     by_language = np.bincount(which * n + owner, minlength=len(words) * n).reshape(-1, n)
@@ -194,19 +242,19 @@ def fit(examples: list[tuple[str, str]], steps: int = 120, chains: int = 128, ra
         rows = np.minimum(begin[:, None] + np.arange(run), len(owner) - 1).ravel()
         truth = owner[rows]
         bounds = np.arange(0, len(rows) + 1, length)
-        found = posteriors(model.evidence(features[rows], in_lexicon[rows]), bounds, model.transitions)
+        chosen = features.take(rows)
+        evidence = model.evidence(chosen, in_lexicon[rows])
+        found = posteriors(evidence, bounds, model.transitions)
         error = (np.eye(n)[truth] - found) * rate / (1 + number / steps)
-        for column in features[rows].T:
+        by_trigram = np.repeat(error, np.diff(chosen.bounds), axis=0)
+        for buckets, errors in [*((column, error) for column in chosen.columns.T), (chosen.trigrams, by_trigram)]:
             for i in range(n):
-                model.weights[:, i] += np.bincount(column, error[:, i], 1 << BUCKET_BITS) * 0.1
+                model.weights[:, i] += np.bincount(buckets, errors[:, i], 1 << BUCKET_BITS) * 0.1
         model.weights[0] = 0
         np.add.at(model.lexicon_weights, in_lexicon[rows], error * 0.01)
         model.lexicon_weights[n] = 0
-        # Transitions: seen pairs against those expected from neighbouring posteriors.
-        inner = np.arange(len(rows)) % length > 0
-        seen = np.eye(n)[truth[:-1][inner[1:]]].T @ np.eye(n)[truth[1:][inner[1:]]]
-        expected = found[:-1][inner[1:]].T @ found[1:][inner[1:]]
-        model.transitions += rate * (seen - expected) / chains
+        pairs = transition_gradient(evidence.reshape(chains, length, n), truth.reshape(chains, length), model.transitions)
+        model.transitions += rate * pairs / chains
     model.weights, model.lexicon_weights = model.weights.astype(np.float32), model.lexicon_weights.astype(np.float32)
     return model
 

@@ -38,7 +38,9 @@ def _features(texts: text.Texts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Buckets of features in order of the texts, and where each text's begin, for each kind of feature."""
     found = text.words(texts, fold_case=False)
     words = found.hashes >> _SHIFT
-    words[1:][found.hashes[1:] == found.hashes[:-1]] = _REPEATED
+    again = np.append(False, found.hashes[1:] == found.hashes[:-1])[: len(words)]
+    again[found.bounds[found.bounds < len(words)]] = False  # the word before is another text's
+    words[again] = _REPEATED
     yield words, found.bounds
     lengths = found.ends - found.starts
     for n in NGRAMS:

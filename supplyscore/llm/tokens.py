@@ -26,7 +26,7 @@ _PIECES = re.compile(
 )
 
 #: Words that one task remembers twice over: those met lately and those before.
-MOST_WORDS = 250_000
+MOST_WORDS = 500_000
 
 #: Id that marks the end of a document.
 END_ID = 0

@@ -1,21 +1,22 @@
 """Phrases whose words stand together more often than chance explains.
 
-Texts are read three times. First words are counted, then pairs of neighbouring
-words, in a fixed number of hash buckets. Last, each place where a frequent
-bucket begins sends the words from there on to the task of its bucket. So all
-suffixes with the same two leading words meet, and a task counts their phrases
-by multikey quicksort: suffixes are split into those with a smaller, an equal
-and a greater word than a pivot's, those with equal words go on with the next
-word, and their number is the count of the phrase. A part with too few suffixes
-holds no frequent phrase and is given up.
-
-A pair of words that leads very many suffixes is spread over tasks. Each counts
-its share of such phrases without giving any up, and the shares are added.
+Frequent phrases hold only frequent words and frequent pairs of words. Both are
+counted first, in a fixed number of hash buckets. Then each place where a
+frequent pair begins sends the words from there on to a task chosen by that pair.
+So all suffixes with the same two leading words meet, and the task counts their
+phrases by multikey quicksort: suffixes are split into those with a smaller, an
+equal and a greater word than a pivot's, those with equal words go on with the
+next word, and their number is the count of the phrase. A part with too few
+suffixes holds no frequent phrase and is given up.
+
+Suffixes of a pair that leads very many are dealt by three leading words, and
+those of three such words evenly. A phrase that is shorter than what its suffixes
+are dealt by is never given up, as several tasks have a share of its count.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from hashlib import blake2b
 
 import numpy as np
@@ -31,11 +32,11 @@ LEAST_COUNT, LONGEST, TOP = 100, 5, 2000
 #: Bits of a bucket number: a bit for each, 8 MB in all, tells tasks which are frequent.
 BUCKET_BITS = 26
 
-#: Suffixes of a bucket from which it is spread over tasks, and the number of its parts.
-SPREAD_FROM, PARTS = 20_000, 1024
+#: Suffixes of a bucket from which it is spread over tasks.
+SPREAD_FROM = 20_000
 
 #: Bytes of text, and suffixes, that a task handles at once.
-SLICE, BLOCK = 8 << 20, 500_000
+SLICE, BLOCK = 2 << 20, 250_000
 
 _CLEAN = LOWER.copy()
 _CLEAN[list(b".,;:!?\n\x0b\x0c\r")] = ord("\n")
@@ -61,7 +62,7 @@ def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.nd
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Words with their counts, and with an empty phrase the number of all words of each language."""
+    """Words with their counts and buckets, and with an empty phrase the number of all words of each language."""
     for langs, row, texts, found, _ in _places(batches):
         _, first, count = np.unique(found.hashes, return_index=True, return_counts=True)
         data = texts.data.tobytes()
@@ -69,15 +70,18 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.bincount(langs.indices.to_numpy()[row], minlength=len(langs.dictionary))
         which = pa.concat_arrays([langs.indices.take(pa.array(row[first])), pa.array(np.arange(len(total)), pa.int32())])
         phrases = pa.array(said + [b""] * len(total), pa.binary()).cast(pa.string())
-        yield pa.RecordBatch.from_arrays(
-            [langs.dictionary.take(which), phrases, pa.array(np.concatenate([count, total]))], ["lang", "phrase", "f"]
-        )
+        bucket = np.append(_bucket(found.hashes[first]), np.zeros(len(total), np.int64))
+        columns = [langs.dictionary.take(which), phrases, pa.array(np.concatenate([count, total])), pa.array(bucket)]
+        yield pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "f", "bucket"])
 
 
-def _count_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for *_, pairs in _places(batches):
-        bucket, count = np.unique(pairs[pairs > 0] >> np.uint64(64 - BUCKET_BITS), return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(bucket.astype(np.int64)), pa.array(count)], ["bucket", "f"])
+def _bucket(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
+
+
+def _count_buckets(hashes: np.ndarray) -> pa.RecordBatch:
+    bucket, count = np.unique(_bucket(hashes), return_counts=True)
+    return pa.RecordBatch.from_arrays([pa.array(bucket), pa.array(count)], ["bucket", "f"])
 
 
 def _bits(buckets: DataFrame) -> np.ndarray:
@@ -91,17 +95,34 @@ def _bits(buckets: DataFrame) -> np.ndarray:
     return bits
 
 
-def _has(bits: np.ndarray, buckets: np.ndarray) -> np.ndarray:
+def _has(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    buckets = _bucket(hashes)
     return (bits[buckets >> 3] >> (buckets & 7).astype(np.uint8) & 1).astype(bool)
 
 
-def count_phrases(keys: np.ndarray, weights: np.ndarray, parts: np.ndarray, least: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _frequent_pairs(found: Words, pairs: np.ndarray, words_bits: np.ndarray, pairs_bits: np.ndarray | None = None) -> np.ndarray:
+    """Whether each word and the next one of its piece are frequent, and their pair if asked for."""
+    frequent = _has(words_bits, found.hashes)
+    frequent[:-1] &= frequent[1:]
+    frequent &= pairs > 0
+    return frequent if pairs_bits is None else frequent & _has(pairs_bits, pairs)
+
+
+def _triples(found: Words, pairs: np.ndarray) -> np.ndarray:
+    """Hashes of each word and the next two of its piece; 0 without them."""
+    triples = np.zeros(len(pairs), np.uint64)
+    whole = (pairs[:-2] > 0) & (pairs[1:-1] > 0)
+    triples[:-2] = np.where(whole, mix(pairs[:-2] * np.uint64(3) + found.hashes[2:]) | np.uint64(1), 0)
+    return triples
+
+
+def count_phrases(keys: np.ndarray, weights: np.ndarray, parts: np.ndarray, dealt_by: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Count the beginnings of suffixes by multikey quicksort.
 
     ``keys`` has a row for each suffix, with a number for each word and 0 after
-    its end. ``parts`` are ascending numbers of groups that share no phrase, and
-    ``least`` the count that phrases of each suffix's group must have. Returns,
-    for each phrase, a suffix that begins with it, its words and its count.
+    its end. ``parts`` are ascending numbers of groups that share no phrase of
+    ``dealt_by`` words or more; such phrases are only returned if frequent.
+    Returns, for each phrase, a suffix that begins with it, its words and its count.
     """
     at, depth = np.arange(len(keys)), np.zeros(len(keys), np.int64)
     found = []
@@ -119,7 +140,8 @@ def count_phrases(keys: np.ndarray, weights: np.ndarray, parts: np.ndarray, leas
 
         begins = np.flatnonzero(np.append(True, parts[1:] != parts[:-1]))
         size = np.add.reduceat(weights[at], begins)
-        going_on = (size >= least[at[begins]]) & ~(equal & ended)[begins]
+        complete = depth[begins] + 1 >= dealt_by[at[begins]]
+        going_on = (size >= np.where(complete, LEAST_COUNT, 1)) & ~(equal & ended)[begins]
         depth += equal
         counted = begins[going_on & equal[begins]]
         found.append((at[counted], depth[counted], size[going_on & equal[begins]]))
@@ -129,15 +151,15 @@ def count_phrases(keys: np.ndarray, weights: np.ndarray, parts: np.ndarray, leas
 
 
 def _sort_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count the phrases of suffixes that come sorted by bucket, spread buckets last."""
+    """Count the phrases of suffixes that come sorted by route."""
     held: list[pa.RecordBatch] = []
     for batch in batches:
         held.append(batch)
         if sum(b.num_rows for b in held) >= BLOCK:
             block = pa.concat_batches(held)
-            bucket = block.column("bucket").to_numpy()
-            # The last bucket may go on, unless it is spread: its shares are added later anyway.
-            cut = len(bucket) if block.column("spread")[-1].as_py() else len(bucket) - np.argmax(bucket[::-1] != bucket[-1])
+            route = block.column("route").to_numpy()
+            # The last route may go on. One that fills a block has suffixes that are dealt evenly.
+            cut = len(route) - np.argmax(route[::-1] != route[-1])
             yield _phrases(block.slice(0, cut))
             held = [block.slice(cut)]
     if held:
@@ -145,7 +167,6 @@ def _sort_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _phrases(block: pa.RecordBatch) -> pa.RecordBatch:
-    langs = block.column("lang").dictionary_encode()
     rows, keys = 0, np.zeros((block.num_rows, LONGEST), np.uint64)
     ends = np.zeros((block.num_rows, LONGEST), np.int64)
     for texts in slices(block.column("suffix")):
@@ -155,13 +176,11 @@ def _phrases(block: pa.RecordBatch) -> pa.RecordBatch:
         keys[rows + row, place] = found.hashes | np.uint64(1)
         ends[rows + row, place] = found.ends - texts.offsets[row]
         rows += len(texts)
-    # Suffixes of several languages may share a bucket.
-    parts = block.column("bucket").to_numpy() * len(langs.dictionary) + langs.indices.to_numpy()
-    order = np.argsort(parts, kind="stable")
-    least = np.where(block.column("spread").to_numpy(zero_copy_only=False), 1, LEAST_COUNT)
-    at, depth, count = count_phrases(keys[order], block.column("f").to_numpy()[order], parts[order], least[order])
+    route = block.column("route").to_numpy()
+    parts = np.cumsum(np.append(False, route[1:] != route[:-1]))
+    at, depth, count = count_phrases(keys, block.column("f").to_numpy(), parts, block.column("dealt_by").to_numpy())
     long = depth > 1
-    at, depth, count = order[at[long]], depth[long], count[long]
+    at, depth, count = at[long], depth[long], count[long]
     said = block.column("suffix").take(pa.array(at)).cast(pa.binary()).to_pylist()
     phrases = pa.array([text[:end] for text, end in zip(said, ends[at, depth - 1].tolist())], pa.binary()).cast(pa.string())
     return pa.RecordBatch.from_arrays([block.column("lang").take(pa.array(at)), phrases, pa.array(count)], ["lang", "phrase", "f"])
@@ -173,17 +192,37 @@ def frequent_phrases(docs: DataFrame) -> DataFrame:
     all words of each language."""
     context = docs.sparkSession.sparkContext
     schema = "lang string, phrase string, f bigint"
-    single = docs.mapInArrow(_count_words, schema).groupBy("lang", "phrase").agg(F.sum("f").alias("f"))
-    buckets = docs.mapInArrow(_count_buckets, "bucket bigint, f bigint").groupBy("bucket").agg(F.sum("f").alias("f"))
-    buckets = pin(buckets.where(F.col("f") >= LEAST_COUNT))
-    frequent = context.broadcast(_bits(buckets))
-    spread = context.broadcast(_bits(buckets.where(F.col("f") >= SPREAD_FROM)))
+    single = docs.mapInArrow(_count_words, f"{schema}, bucket bigint").groupBy("lang", "phrase").agg(
+        F.sum("f").alias("f"), F.min("bucket").alias("bucket")
+    )
+    single = pin(single.where((F.col("f") >= LEAST_COUNT) | (F.col("phrase") == "")))
+    frequent_words = context.broadcast(_bits(single.where("phrase <> ''")))
+
+    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for *_, found, pairs in _places(batches):
+            yield _count_buckets(pairs[_frequent_pairs(found, pairs, frequent_words.value)])
+
+    def count_triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for *_, found, pairs in _places(batches):
+            frequent = _frequent_pairs(found, pairs, frequent_words.value, frequent_pairs.value)
+            yield _count_buckets(_triples(found, pairs)[:-1][frequent[:-1] & frequent[1:]])
+
+    def summed(count: Callable, least: int) -> DataFrame:
+        counted = docs.mapInArrow(count, "bucket bigint, f bigint")
+        return counted.groupBy("bucket").agg(F.sum("f").alias("f")).where(F.col("f") >= least)
+
+    buckets = pin(summed(count_pairs, LEAST_COUNT))
+    frequent_pairs = context.broadcast(_bits(buckets))
+    spread_pairs = context.broadcast(_bits(buckets.where(F.col("f") >= SPREAD_FROM)))
+    spread_triples = context.broadcast(_bits(summed(count_triples, SPREAD_FROM)))
 
     def send_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for langs, row, texts, found, pairs in _places(batches):
-            bucket = (pairs >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
-            joined = np.append((pairs > 0) & _has(frequent.value, bucket), np.zeros(LONGEST, bool))
+            joined = np.append(_frequent_pairs(found, pairs, frequent_words.value, frequent_pairs.value), np.zeros(LONGEST, bool))
             at = np.flatnonzero(joined)
+            triples = _triples(found, pairs)
+            spread = _has(spread_pairs.value, pairs)
+            dealt_by = np.where(spread, np.where(_has(spread_triples.value, triples) & (triples > 0), LONGEST + 1, 3), 2)
             # A phrase with an infrequent pair of words is infrequent.
             length, whole, going_on = np.ones(len(at), np.int64), found.hashes[at], np.ones(len(at), bool)
             for ahead in range(LONGEST - 1):
@@ -196,14 +235,14 @@ def frequent_phrases(docs: DataFrame) -> DataFrame:
             ranges = zip(found.starts[at].tolist(), found.ends[at + length - 1].tolist())
             said = pa.array([b" ".join(data[a:b].split()) for a, b in ranges], pa.binary()).cast(pa.string())
             lang = langs.dictionary.take(langs.indices.take(pa.array(row[at])))
-            columns = [lang, pa.array(bucket[at]), pa.array(_has(spread.value, bucket[at])), said, pa.array(count)]
-            yield pa.RecordBatch.from_arrays(columns, ["lang", "bucket", "spread", "suffix", "f"])
-
-    suffixes = docs.mapInArrow(send_suffixes, "lang string, bucket bigint, spread boolean, suffix string, f bigint")
-    part = F.when(F.col("spread"), F.xxhash64("suffix") % PARTS).otherwise(0)
-    sorted_suffixes = suffixes.repartition("bucket", part).sortWithinPartitions("spread", "bucket")
-    several = sorted_suffixes.mapInArrow(_sort_suffixes, schema).groupBy("lang", "phrase").agg(F.sum("f").alias("f"))
-    return single.where((F.col("f") >= LEAST_COUNT) | (F.col("phrase") == "")).union(several.where(F.col("f") >= LEAST_COUNT))
+            yield pa.RecordBatch.from_arrays([lang, said, pa.array(count), pa.array(dealt_by[at])], ["lang", "suffix", "f", "dealt_by"])
+
+    suffixes = docs.mapInArrow(send_suffixes, "lang string, suffix string, f bigint, dealt_by bigint")
+    route = F.xxhash64("lang", F.expr("substring_index(suffix, ' ', int(dealt_by))"))
+    evenly = F.when(F.col("dealt_by") > LONGEST, F.spark_partition_id()).otherwise(0)
+    routed = suffixes.repartition(route, evenly).withColumn("route", route).sortWithinPartitions("route")
+    several = routed.mapInArrow(_sort_suffixes, schema).groupBy("lang", "phrase").agg(F.sum("f").alias("f"))
+    return single.drop("bucket").union(several.where(F.col("f") >= LEAST_COUNT))
 
 
 def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:

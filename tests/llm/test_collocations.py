@@ -60,6 +60,6 @@ def test_quicksort_counts_beginnings():
         for k in range(1, 6):
             if key[k - 1]:
                 want[part, tuple(key[:k])] += weight
-    at, depth, count = collocations.count_phrases(keys, weights, parts, np.full(3000, 40))
+    at, depth, count = collocations.count_phrases(keys, weights, parts, np.full(3000, 3))
     got = {(int(parts[a]), tuple(keys[a, :d].tolist())): int(c) for a, d, c in zip(at, depth, count)}
-    assert len(got) == len(at) and got == {phrase: f for phrase, f in want.items() if f >= 40}
+    assert len(got) == len(at) and got == {(part, p): f for (part, p), f in want.items() if len(p) < 3 or f >= 100}

@@ -131,7 +131,9 @@ def _write_bucketed(seg: SegmentedStore, table: str, label: str, rows: DataFrame
     bucket = F.pmod(F.xxhash64("supplier_name"), F.lit(BUCKETS)).cast("int")
     # Few files a bucket, while a bucket with a very frequent name is still split.
     balanced = rows.withColumn("bucket", bucket).hint("rebalance", "bucket")
-    return seg.spark.read.parquet(seg.write_segment(table, label, balanced, partition_by=["bucket"]))
+    # Without rows there are no folders, and the schema would be lost.
+    folders = [] if rows.isEmpty() else ["bucket"]
+    return seg.spark.read.parquet(seg.write_segment(table, label, balanced, partition_by=folders))
 
 
 def _in_buckets(table: DataFrame, names: DataFrame) -> DataFrame:

@@ -2,8 +2,8 @@
 
 A byte-level BPE tokenizer never joins a character with white space after it,
 nor a letter with a later character that is none. Texts are cut there, and a
-task remembers the ids of the words it has met; natural text repeats most of
-them. The ids are those that the tokenizer gives for the text as a whole. A text
+Python worker remembers the ids of the words it has met, from one task to the
+next; natural text repeats most of them. The ids are those that the tokenizer gives for the text as a whole. A text
 with the string of an added token, such as a control token, is left to the
 tokenizer, which gives that string its own id.
 """
@@ -25,7 +25,7 @@ _PIECES = re.compile(
     r"|[^\S\x1c-\x1f]+"
 )
 
-#: Words that one task remembers twice over: those met lately and those before.
+#: Words that a worker remembers twice over: those met lately and those before.
 MOST_WORDS = 500_000
 
 #: Id that marks the end of a document.
@@ -87,7 +87,7 @@ class Encoder:
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = _tokenizer(definition)
-        self._words = _Words(self._tokenizer)
+        self._words = _words(definition)
         self._added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
 
     def encode(self, text: str | None) -> bytes:
@@ -104,6 +104,11 @@ def _tokenizer(definition: str) -> Tokenizer:
     return Tokenizer.from_str(definition)
 
 
+@lru_cache(maxsize=1)
+def _words(definition: str) -> _Words:
+    return _Words(_tokenizer(definition))
+
+
 def read_definition(path: str) -> str:
     """The JSON text of a tokenizer file, for tasks on machines without the file."""
     with open(path, encoding="utf-8") as f:

@@ -24,6 +24,9 @@ JOB_MODULES = (
     "supplyscore.plans.ingest",
     "supplyscore.plans.evidence",
     "supplyscore.plans.cleanup",
+    "supplyscore.plans.repair",
+    "supplyscore.plans.dossiers",
+    "supplyscore.plans.migrate",
     "supplyscore.plans.reports",
     "supplyscore.plans.history",
     "supplyscore.plans.export",

@@ -29,6 +29,11 @@ def name_key(name: Column | str) -> Column:
     return F.lower(F.regexp_replace(strip_unicode(name), r"(?U)\s+", " "))
 
 
+def code_key(code: Column | str) -> Column:
+    """An indicator code without any white space, in lower case."""
+    return F.lower(F.regexp_replace(_col(code), r"(?U)\s+", ""))
+
+
 def label_text(value: Column | str) -> Column:
     """A value as label text: NULL prints as ``None``, anything else unchanged."""
     return F.coalesce(_col(value).cast("string"), F.lit("None"))

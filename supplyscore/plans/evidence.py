@@ -15,7 +15,7 @@ from supplyscore.operators import ingest as ing
 from supplyscore.operators.joins import indicator_lookup
 from supplyscore.operators.validation import first_reason
 from supplyscore.schemas import EVIDENCE
-from supplyscore.session import new_output_folder
+from supplyscore.session import new_output_folder, pin
 from supplyscore.sources.store import load_store, read_evidence, read_table
 from supplyscore.sources.tables import SegmentedStore
 
@@ -99,3 +99,28 @@ def evidence_coverage(spark: SparkSession, store_dir: str) -> DataFrame:
         F.when(F.col("scored") > 0, F.col("total") / F.col("scored")).alias("avg_score"),
         F.when(F.col("backed_scored") > 0, F.col("backed_total") / F.col("backed_scored")).alias("backed_avg_score"),
     )
+
+
+def reused_evidence(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Documents handed in for more than one supplier name, stored or newly delivered.
+
+    Files with equal bytes are one document, whatever they are called. Bytes are
+    digested where they are read; empty files and links to unknown assessments
+    don't count. Returns a row for each document and supplier name.
+    """
+    digest = F.sha2("bytes", 256).alias("sha256")
+    stored = read_evidence(spark, store_dir).select("assessment_id", "filename", F.col("file_data").alias("bytes"))
+    stored = stored.where("assessment_id is not null and length(bytes) > 0").select("assessment_id", "filename", digest)
+    delivered = read_table(spark, store_dir, "delivered_files").select(F.col("path").alias("file_path"), F.col("content").alias("bytes"))
+    delivered = read_table(spark, store_dir, "evidence_manifest").select("file_path", "assessment_id").distinct().join(
+        delivered.where("length(bytes) > 0").select("file_path", digest), "file_path"
+    )
+    uses = stored.unionByName(delivered.select("assessment_id", F.substring_index("file_path", "/", -1).alias("filename"), "sha256"))
+    assessments = read_table(spark, store_dir, "esg_assessments").select(F.col("id").alias("assessment_id"), "supplier_id")
+    names = read_table(spark, store_dir, "suppliers").select(F.col("id").alias("supplier_id"), F.col("name").alias("supplier_name"))
+    # Kept, so that the files are read and digested once.
+    named = pin(uses.join(assessments, "assessment_id").join(names, "supplier_id").select("sha256", "supplier_name", "assessment_id", "filename").distinct())
+    shared = named.groupBy("sha256").agg(F.min("supplier_name").alias("first"), F.max("supplier_name").alias("last")).where("first <> last")
+    return named.join(shared, "sha256", "left_semi").groupBy("sha256", "supplier_name").agg(
+        F.countDistinct("assessment_id").alias("assessments"), F.sort_array(F.collect_set("filename")).alias("filenames")
+    )

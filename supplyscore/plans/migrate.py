@@ -8,15 +8,13 @@ its name once they are complete: readers see a whole store or none.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supplyscore.operators.validation import first_reason
 from supplyscore.schemas import TABLE_SCHEMAS
 from supplyscore.session import new_output_folder, pin
-from supplyscore.sources.store import read_table, table_path
+from supplyscore.sources.store import new_store, read_table, table_path
 
 REFUSED = "refused_rows"
 
@@ -33,20 +31,8 @@ def _missing(*columns: str) -> tuple[Column, str]:
     return F.expr(" or ".join(f"{c} is null" for c in columns)), "missing value"
 
 
-def migrate_store(spark: SparkSession, store_dir: str, new_store_dir: str | None = None) -> DataFrame:
-    """Move the four tables of ``store_dir`` into a new store and count the rows of each.
-
-    Ids and values stay as they are. Refused are rows without a required value,
-    indicators whose code a row with a lower id has, and rows that refer to a
-    row that is not stored; ``refused_rows`` in the new store lists them with
-    table, id and reason. ``new_store_dir`` must not exist yet.
-    """
-    target = new_store_dir or new_output_folder(spark, "store")
-    path = spark._jvm.org.apache.hadoop.fs.Path
-    files = path(target).getFileSystem(spark._jsc.hadoopConfiguration())
-    if files.exists(path(target)):
-        raise FileExistsError(f"{target} exists already")
-    incoming = f"{target}-{uuid.uuid4().hex}"
+def _move_tables(spark: SparkSession, store_dir: str, incoming: str) -> dict[str, DataFrame]:
+    """Write the rows that may be moved, and those refused, to ``incoming``; return the old tables."""
 
     def move(name: str, checked: DataFrame, reasons: list[tuple[Column, str]]) -> DataFrame:
         decided = checked.withColumn("reason", first_reason(reasons))
@@ -76,9 +62,20 @@ def migrate_store(spark: SparkSession, store_dir: str, new_store_dir: str | None
     rows = old["evidence_files"]
     linked = rows.join(_unknown(rows, "assessment_id", assessments), "assessment_id", "left")
     move("evidence_files", linked, [_missing("filename"), (F.col("unknown_assessment_id").isNotNull(), "unknown assessment")])
+    return old
 
-    if not files.rename(path(incoming), path(target)):
-        raise OSError(f"{incoming} could not be renamed to {target}")
+
+def migrate_store(spark: SparkSession, store_dir: str, new_store_dir: str | None = None) -> DataFrame:
+    """Move the four tables of ``store_dir`` into a new store and count the rows of each.
+
+    Ids and values stay as they are. Refused are rows without a required value,
+    indicators whose code a row with a lower id has, and rows that refer to a
+    row that is not stored; ``refused_rows`` in the new store lists them with
+    table, id and reason. ``new_store_dir`` must not exist yet.
+    """
+    target = new_store_dir or new_output_folder(spark, "store")
+    with new_store(spark, target) as incoming:
+        old = _move_tables(spark, store_dir, incoming)
     refused = spark.read.parquet(table_path(target, REFUSED)).groupBy("table_name").agg(F.count(F.lit(1)).alias("rows_refused"))
     counts = None
     for name in TABLE_SCHEMAS:

@@ -8,6 +8,9 @@ pruning keeps evidence bytes out of any plan that does not select them.
 from __future__ import annotations
 
 import os
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,3 +67,20 @@ def read_evidence(spark: SparkSession, store_dir: str) -> DataFrame:
 def read_feed_table(spark: SparkSession, store_dir: str) -> DataFrame:
     """The delivered assessment feed kept as a table of text columns."""
     return read_table(spark, store_dir, "assessment_feed")
+
+
+@contextmanager
+def new_store(spark: SparkSession, target: str) -> Iterator[str]:
+    """A folder to write a store's tables to, which becomes ``target`` at the end.
+
+    The folder lies beside ``target`` and gets that name once the block has ended
+    without an error: readers see a whole store or none. ``target`` must not exist.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    files = path(target).getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.exists(path(target)):
+        raise FileExistsError(f"{target} exists already")
+    incoming = f"{target}-{uuid.uuid4().hex}"
+    yield incoming
+    if not files.rename(path(incoming), path(target)):
+        raise OSError(f"{incoming} could not be renamed to {target}")

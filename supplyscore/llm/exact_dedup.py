@@ -9,8 +9,10 @@ trie whose terminal nodes hold the best row so far. A trie ends with its
 length and hash, so the rows of a partition never stand in one trie. Before
 the shuffle, each batch of a few megabytes runs through a trie of its own that
 passes on one row per text, so few of a text's copies reach the shuffle.
-When that trie outgrows its bytes, it is emptied subtree by subtree; the
-owners merge after the shuffle, as they would from another batch.
+When that trie outgrows its bytes, it is emptied; the owners merge after the
+shuffle, as they would from another batch. There the owner of a text waits for
+the text's next copies, so a text found everywhere takes no more memory than
+one found once.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from supplyscore.llm.groups import group_bounds, whole_groups
+from supplyscore.llm.groups import group_bounds, joined
 from supplyscore.llm.text import WHITE_SPACE, small_batches
 
 #: Label bytes that a batch's trie may hold before it is emptied.
@@ -92,7 +94,7 @@ def _better(a: tuple, b: tuple) -> tuple:
 
 def _owners(batch: pa.RecordBatch, texts: list[bytes], groups: list[tuple[int, int]], most: float) -> pa.RecordBatch:
     """One row for each distinct text of each group of rows."""
-    chars, ids, sizes = (batch.column(c).to_pylist() for c in ("__chars", "__id", "__size"))
+    chars, ids, sizes = (batch.column(c).to_pylist() for c in ("chars", "id", "size"))
     rows, counts = [], []
     for begin, end in groups:
         trie = Trie()
@@ -104,26 +106,36 @@ def _owners(batch: pa.RecordBatch, texts: list[bytes], groups: list[tuple[int, i
                     counts.append(size)
                 trie = Trie()
     found = batch.take(pa.array(rows, pa.int64()))
-    place = batch.schema.get_field_index("__size")
-    return found.set_column(place, "__size", pa.array(counts, pa.int64()))
+    place = batch.schema.get_field_index("size")
+    return found.set_column(place, "size", pa.array(counts, pa.int64()))
 
 
 def _within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in small_batches(batches, "__text"):
-        values = batch.column("__text").to_pylist()
+    for batch in small_batches(batches, "text"):
+        values = batch.column("text").to_pylist()
         texts = [normalised(x) for x in values]
         digests = [hashlib.sha256(x).digest() for x in texts]
-        batch = batch.append_column("__length", pa.array(map(len, texts), pa.int64()))
-        batch = batch.append_column("__hash", pa.array(digests, pa.binary()))
-        batch = batch.append_column("__chars", pa.array([len(x or "") for x in values], pa.int64()))
-        batch = batch.append_column("__size", pa.array([1] * len(texts), pa.int64()))
+        batch = batch.append_column("length", pa.array(map(len, texts), pa.int64()))
+        batch = batch.append_column("hash", pa.array(digests, pa.binary()))
+        batch = batch.append_column("chars", pa.array([len(x or "") for x in values], pa.int64()))
+        batch = batch.append_column("size", pa.array([1] * len(texts), pa.int64()))
         yield _owners(batch, texts, [(0, batch.num_rows)], TRIE_BYTES)
 
 
 def _across_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in whole_groups(small_batches(batches, "__text"), ["__length", "__hash"]):
-        texts = [normalised(x) for x in batch.column("__text").to_pylist()]
-        yield _owners(batch, texts, group_bounds(batch, ["__length", "__hash"]), float("inf"))
+    """The owners of sorted rows. Those of a batch's last group go on to the next batch."""
+    keys = ["length", "hash"]
+    waiting: pa.RecordBatch | None = None
+    for batch in small_batches(batches, "text"):
+        if waiting is not None:
+            batch = joined([waiting, batch])
+        texts = [normalised(x) for x in batch.column("text").to_pylist()]
+        found = _owners(batch, texts, group_bounds(batch, keys), float("inf"))
+        last = group_bounds(found, keys)[-1][0]
+        yield found.slice(0, last)
+        waiting = found.slice(last)
+    if waiting is not None:
+        yield waiting
 
 
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,14 +144,16 @@ def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], ["doc_id", "hash"])
 
 
-def _kept_rows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """The row that stays of each group, with ``__hash`` and ``__size`` of the group."""
-    given = docs.withColumns({"__id": F.col(id_col), "__text": F.col(text_col)})
-    added = {"__length": T.LongType(), "__hash": T.BinaryType(), "__chars": T.LongType(), "__size": T.LongType()}
+def _kept_rows(given: DataFrame) -> DataFrame:
+    """The row that stays of each group, with the ``hash`` and ``size`` of the group.
+
+    ``given`` has the columns ``id`` and ``text``, and whatever is to be kept in ``row``.
+    """
+    added = {"length": T.LongType(), "hash": T.BinaryType(), "chars": T.LongType(), "size": T.LongType()}
     fields = T.StructType([*given.schema.fields, *(T.StructField(name, kind) for name, kind in added.items())])
     return (
         given.mapInArrow(_within_batches, fields)
-        .repartition("__length", "__hash").sortWithinPartitions("__length", "__hash")
+        .repartition("length", "hash").sortWithinPartitions("length", "hash")
         .mapInArrow(_across_batches, fields)
     )
 
@@ -155,8 +169,8 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """
     id_type = docs.schema[id_col].dataType.simpleString()
     narrow = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    groups = _kept_rows(narrow, "doc_id", "text").select(
-        F.col("__hash").alias("hash"), F.col("doc_id").alias("keep_id"), F.col("__size").alias("group_size")
+    groups = _kept_rows(narrow.withColumnRenamed("doc_id", "id")).select(
+        "hash", F.col("id").alias("keep_id"), F.col("size").alias("group_size")
     )
     return (
         narrow.mapInArrow(_digests, f"doc_id {id_type}, hash binary").join(groups, "hash")
@@ -170,4 +184,5 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 def without_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with exactly one row of each group of equal texts, all columns as they were."""
-    return _kept_rows(docs, id_col, text_col).select(*docs.columns)
+    whole = docs.select(F.struct(*docs.columns).alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    return _kept_rows(whole).select("row.*")

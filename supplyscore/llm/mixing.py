@@ -94,6 +94,7 @@ def mixed(docs: DataFrame, weights: Mapping[str, float] | None = None, **names)
     names. Rows that repeat an id stand together.
     """
     id_col = names.get("id_col", "doc_id")
-    order = mixing_schedule(docs, weights, **names).groupBy("doc_id").agg(F.min(F.struct("slot", "source", "within")).alias("__place"))
-    order = order.withColumnRenamed("doc_id", "__id")
-    return docs.join(order, F.col(id_col).eqNullSafe(F.col("__id"))).orderBy("__place").select(*docs.columns)
+    order = mixing_schedule(docs, weights, **names).groupBy("doc_id").agg(F.min(F.struct("slot", "source", "within")).alias("place"))
+    # Whole rows stand in one column, so that no name of theirs can clash.
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(id_col).alias("id"))
+    return rows.join(order, F.col("id").eqNullSafe(F.col("doc_id"))).orderBy("place").select("row.*")

@@ -75,7 +75,8 @@ def token_index(spark: SparkSession, path: str) -> DataFrame:
     """
     files = spark.read.parquet(path).select("*", "_metadata.file_name", "_metadata.row_index")
     id_type = files.schema["doc_id"].dataType.simpleString()
-    earlier = Window.orderBy("file_name").rowsBetween(Window.unboundedPreceding, -1)
+    # Longer names come later, as the numbers in them have more digits.
+    earlier = Window.orderBy(F.length("file_name"), "file_name").rowsBetween(Window.unboundedPreceding, -1)
     totals = files.groupBy("file_name").agg(F.sum("n_tokens").alias("own"))
     offsets = totals.select("file_name", F.coalesce(F.sum("own").over(earlier), F.lit(0)).alias("before"))
     schema = f"doc_id {id_type}, n_tokens bigint, file_name string, row_index bigint, ids_crc32 bigint"

@@ -19,7 +19,10 @@ from supplyscore.session import new_output_folder
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the classifier does not find toxic."""
     model = toxicity.train(docs.select("doc_id", "text"), read(spark, sf_dir, "labels"))
-    return toxicity.score_toxicity(docs, model, "__toxicity").where(f"__toxicity < {toxicity.TOXIC_SCORE}").select(*docs.columns)
+    name = "toxicity"
+    while name in docs.columns:
+        name += "_"
+    return toxicity.score_toxicity(docs, model, name).where(F.col(name) < toxicity.TOXIC_SCORE).drop(name)
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,8 +42,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The place of each document's pieces in training sequences, in the order of the stored mixture."""
-    stored = docs.select("*", F.col("_metadata.file_name").alias("__file"), F.col("_metadata.row_index").alias("__row"))
-    return packing.pack_documents(stored, tokenizer_file(WORD_TOKENIZER), order_by=["__file", "__row"])
+    file = F.col("_metadata.file_name")
+    # Longer names come later, as the numbers in them have more digits.
+    stored = docs.select("doc_id", "text", F.length(file).alias("digits"), file.alias("file"), F.col("_metadata.row_index").alias("row"))
+    return packing.pack_documents(stored, tokenizer_file(WORD_TOKENIZER), order_by=["digits", "file", "row"])
 
 
 STAGES = [

@@ -13,6 +13,13 @@ cut when it can't leave less waste than the incumbent, and a piece is never
 placed where a longer one in stock would fit in its stead (such a filling is
 dominated). The filling is then repeated as often as the stock allows.
 
+Sequences filled one by one may end with more of them than needed. If the plan
+is above the lower bound, its last sequences are reopened, more and more of
+them, and searched as a whole: a filling that leads nowhere is taken back. The
+plan is the best possible when all sequences were reopened and the search came
+to its end. Packing is a hard problem, so a search also ends after
+``SEARCH_STEPS``; the plan found by then stands.
+
 Documents may come in an order that training should keep, such as a mixture of
 sources. Pieces of a length are then taken in that order, and each sequence
 stands where its first and longest piece does.
@@ -22,6 +29,7 @@ from __future__ import annotations
 
 import zlib
 from bisect import bisect_right
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from itertools import accumulate
 
@@ -38,6 +46,8 @@ from supplyscore.session import pin
 SEQUENCE_TOKENS = 2048
 #: Branches of one search; beyond them the incumbent stands.
 MOST_BRANCHES = 2000
+#: Fillings tried in one search across sequences, and how many sequences are reopened at most.
+SEARCH_STEPS, MOST_REOPENED = 50_000, 128
 
 
 def complete(first: int, stock: dict[int, int], lengths: list[int], room: int) -> list[int]:
@@ -93,6 +103,103 @@ def plan_sequences(counts: dict[int, int], size: int) -> list[tuple[list[int], i
     return plan
 
 
+def least_sequences(stock: dict[int, int], size: int) -> int:
+    """A number of sequences that no packing of ``stock`` can go below.
+
+    Pieces longer than half a sequence never share one. Shorter ones, down to
+    any given length, can only use the room beside those that leave so much.
+    """
+    bound = -(-sum(length * n for length, n in stock.items()) // size)
+    large = [(length, n) for length, n in stock.items() if 2 * length > size]
+    alone = sum(n for _, n in large)
+    small = 0
+    for shortest in sorted((length for length in stock if 2 * length <= size), reverse=True):
+        small += shortest * stock[shortest]
+        beside = sum((size - length) * n for length, n in large if length <= size - shortest)
+        bound = max(bound, alone - (beside - small) // size)
+    return max(bound, alone)
+
+
+def _undominated(first: int, stock: dict[int, int], size: int, waste: int) -> Iterator[dict[int, int]]:
+    """Fillings with ``first`` that leave at most ``waste``, fuller use of long pieces first.
+
+    A filling is left out if a longer piece in stock fits in the place of one of
+    its own, or in the room left: the better one leads to as few sequences.
+    """
+    lengths = sorted(stock)
+    free = {length: n - (length == first) for length, n in stock.items()}
+    below = list(accumulate((length * free[length] for length in lengths), initial=0))
+
+    def extend(chosen: dict[int, int], left: int, end: int) -> Iterator[dict[int, int]]:
+        if left <= waste:
+            spare = [length for length in lengths if free[length] > chosen.get(length, 0)]
+            if not any(bisect_right(spare, own + left) > bisect_right(spare, own) for own in (0, *chosen)):
+                yield chosen
+        for at in range(bisect_right(lengths, left, 0, end) - 1, -1, -1):
+            if left - below[at + 1] > waste:
+                return
+            length = lengths[at]
+            for n in range(min(free[length], left // length), 0, -1):
+                if left - n * length - below[at] > waste:
+                    break
+                yield from extend({**chosen, length: n}, left - n * length, at)
+
+    for chosen in extend({}, size - first, len(lengths)):
+        yield {**chosen, first: chosen.get(first, 0) + 1}
+
+
+def pack_into(stock: dict[int, int], size: int, most: int) -> tuple[list[dict[int, int]] | None, bool]:
+    """Fillings of at most ``most`` sequences for all of ``stock``, if found, and whether the search came to its end."""
+    steps, failed = 0, set()
+
+    def search(stock: dict[int, int], most: int) -> list[dict[int, int]] | None:
+        nonlocal steps
+        if not stock:
+            return []
+        state = (most, *sorted(stock.items()))
+        if state in failed or least_sequences(stock, size) > most:
+            return None
+        waste = most * size - sum(length * n for length, n in stock.items())
+        for filling in _undominated(max(stock), stock, size, waste):
+            steps += 1
+            if steps > SEARCH_STEPS:
+                return None
+            rest = search({length: left for length, n in stock.items() if (left := n - filling.get(length, 0))}, most - 1)
+            if rest is not None:
+                return [filling, *rest]
+        failed.add(state)
+        return None
+
+    found = search(stock, most)
+    return found, steps <= SEARCH_STEPS
+
+
+def best_plan(counts: dict[int, int], size: int) -> list[tuple[list[int], int]]:
+    """``plan_sequences``, with its last sequences packed anew as long as that saves one."""
+    plan = plan_sequences(counts, size)
+    least = least_sequences({length: n for length, n in counts.items() if n}, size)
+    reopened = 2
+    while (sequences := sum(times for _, times in plan)) > least:
+        reopened = min(reopened, sequences)
+        kept, stock, left = list(plan), Counter(), reopened
+        while left:
+            filling, times = kept.pop()
+            taken = min(times, left)
+            left -= taken
+            for length in filling:
+                stock[length] += taken
+            if times > taken:
+                kept.append((filling, times - taken))
+        found, ended = pack_into(dict(stock), size, reopened - 1)
+        if found is not None:
+            plan = kept + [([length for length in sorted(filling, reverse=True) for _ in range(filling[length])], 1) for filling in found]
+        elif not ended or reopened in (sequences, MOST_REOPENED):
+            break
+        else:
+            reopened = min(2 * reopened, MOST_REOPENED)
+    return plan
+
+
 def _places(plan: list[tuple[list[int], int]]) -> np.ndarray:
     """Where pieces go: for each run of pieces of one length, a column with a
     key of length and first number, that number, pieces in each sequence, first
@@ -159,7 +266,7 @@ def pack_documents(
     pieces = pieces.withColumn("part", F.shiftright("row", 33))
     counts = pin(pieces.groupBy("length", "part").agg(F.count("row").alias("n")))
     by_length = {r["length"]: r["n"] for r in counts.groupBy("length").agg(F.sum("n").alias("n")).collect()}
-    places = _places(plan_sequences(by_length, size))
+    places = _places(best_plan(by_length, size))
     earlier = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     before = counts.select("length", "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
     own = F.row_number().over(Window.partitionBy("length", "part").orderBy("row")) - 1

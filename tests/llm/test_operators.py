@@ -135,6 +135,34 @@ def test_packing_plans_are_optimal_on_small_cases():
     assert packing.plan_sequences({}, 10) == []
 
 
+def fewest_sequences(pieces, size):
+    """The least number of sequences, by the best way to fill them for every set of pieces."""
+    best = [(0, 0)] + [(len(pieces) + 1, 0)] * (2 ** len(pieces) - 1)
+    for chosen in range(1, len(best)):
+        for i, piece in enumerate(pieces):
+            if chosen >> i & 1:
+                n, room = best[chosen ^ 1 << i]
+                after = (n, room - piece) if room >= piece else (n + 1, size - piece)
+                best[chosen] = min(best[chosen], after, key=lambda b: (b[0], -b[1]))
+    return best[-1][0]
+
+
+def test_packing_takes_as_few_sequences_as_any_other():
+    assert sum(n for _, n in packing.best_plan({5: 2, 7: 4, 8: 1, 10: 1}, 20)) == 3
+    r = random.Random(11)
+    for _ in range(1500):
+        size = r.choice([10, 20, 31])
+        pieces = [r.randint(1, r.choice([size // 2, size])) for _ in range(r.randint(1, 9))]
+        counts = {length: pieces.count(length) for length in pieces}
+        plan = packing.best_plan(counts, size)
+        used = [length for filling, n in plan for length in filling * n]
+        assert sorted(used) == sorted(pieces) and all(sum(filling) <= size for filling, _ in plan)
+        assert sum(n for _, n in plan) == fewest_sequences(pieces, size) >= packing.least_sequences(counts, size)
+    # Many pieces: the last sequences are reopened, the rest stays.
+    counts = {5: 2, 7: 4, 8: 1, 10: 1, 20: 10**9}
+    assert sum(n for _, n in packing.best_plan(counts, 20)) == 10**9 + 3
+
+
 def test_many_empty_texts_fill_whole_sequences():
     assert [(len(filling), n) for filling, n in packing.plan_sequences({1: 5000}, 2048)] == [(2048, 2), (904, 1)]
     assert packing.plan_sequences({1: 5000, 40: 1}, 2048)[0] == ([40] + [1] * 2008, 1)

@@ -276,6 +276,17 @@ def evidence_intake(
 
 # -- bulk loads -----------------------------------------------------------------
 
+def suppliers_by_name(created: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """The supplier that each name of a feed stands for: that of its triple that first appeared last.
+
+    With ``scope`` ``["feed_file"]``, names stand for suppliers of their own file.
+    """
+    appeared = F.struct("first_file", "first_line", "location", "sector")
+    return created.groupBy(*[F.col("first_file").alias(c) for c in scope], F.col("name").alias("supplier_name")).agg(
+        F.max_by("id", appeared).alias("supplier_id")
+    )
+
+
 def load_feed(
     spark: SparkSession,
     store: SegmentedStore,
@@ -284,6 +295,7 @@ def load_feed(
     now: dt.datetime | None = None,
     stop_after: str | None = None,
     per_file: bool = False,
+    earlier: DataFrame | None = None,
 ) -> DataFrame:
     """Load feed rows into ``store`` under ``load_id``; returns the counts.
 
@@ -295,7 +307,9 @@ def load_feed(
 
     With ``per_file`` every delivered file is its own load: suppliers are
     created per distinct triple within a file, names resolve within the
-    file, and the counts come back per ``feed_file``.
+    file, and the counts come back per ``feed_file``. ``earlier`` holds suppliers
+    ``(id, name, location, sector, first_file, first_line)`` that earlier rows
+    of these files have created: they are used again instead of created anew.
     """
     label = f"load-{load_id}"
     counts_table = "file_loads" if per_file else "loads"
@@ -325,6 +339,12 @@ def load_feed(
         triples = triples.drop("feed_file").withColumnRenamed("first_file", "feed_file").withColumn(
             "first_file", F.col("feed_file")
         )
+    if earlier is not None:
+        # Grouped and not joined: a group takes null places and sectors as equal.
+        known = earlier.select("first_file", F.col("name").alias("supplier_name"), "location", "sector", "first_line", "id")
+        triples = triples.withColumn("id", F.lit(None).cast("bigint")).unionByName(known, allowMissingColumns=True)
+        triples = triples.groupBy("first_file", *ing.TRIPLE).agg(F.min("first_line").alias("first_line"), F.max("id").alias("id"))
+        triples = triples.where(F.col("id").isNull()).drop("id")
     supplier_path = store.committed("suppliers", label)
     if supplier_path is None:
         before = store.read("suppliers", SUPPLIERS, exclude_labels=(label,))
@@ -336,11 +356,10 @@ def load_feed(
         )
     step_done("suppliers")
 
-    # A name resolves to the supplier of its triple that first appeared last.
     created = spark.read.parquet(supplier_path)
-    name_map = created.groupBy(*[F.col("first_file").alias(c) for c in scope], F.col("name").alias("supplier_name")).agg(
-        F.max_by("id", F.struct("first_file", "first_line")).alias("supplier_id")
-    )
+    if earlier is not None:
+        created = created.unionByName(earlier, allowMissingColumns=True)
+    name_map = suppliers_by_name(created, scope)
     keyed = feed.join(name_map, [*scope, "supplier_name"], "left").join(
         ing.code_to_id(catalogue), "gri_indicator_code", "left"
     )

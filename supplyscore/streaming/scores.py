@@ -29,6 +29,8 @@ from supplyscore.sources.tables import (
     read_latest,
     segments_since_compaction,
 )
+from supplyscore.streaming.buckets import in_buckets as _in_buckets
+from supplyscore.streaming.buckets import write_bucketed
 from supplyscore.streaming.sources import DEFAULT_FILES_PER_TRIGGER, run_available, table_stream
 
 
@@ -117,9 +119,6 @@ BAND_CHANGE_SCHEMA = (
 )
 BAND_ROWS_SCHEMA = "supplier_name STRING, id BIGINT, category STRING, score DOUBLE, bucket INT"
 
-# Folders that supplier names are dealt to, so that a batch only opens those of its names.
-BUCKETS = 64
-
 
 def _committed(seg: SegmentedStore, table: str, schema: str, exclude: str | None = None) -> DataFrame:
     done = {label for _, label, _ in seg.segments("band_commits")} - {exclude}
@@ -128,17 +127,7 @@ def _committed(seg: SegmentedStore, table: str, schema: str, exclude: str | None
 
 
 def _write_bucketed(seg: SegmentedStore, table: str, label: str, rows: DataFrame) -> DataFrame:
-    bucket = F.pmod(F.xxhash64("supplier_name"), F.lit(BUCKETS)).cast("int")
-    # Few files a bucket, while a bucket with a very frequent name is still split.
-    balanced = rows.withColumn("bucket", bucket).hint("rebalance", "bucket")
-    # Without rows there are no folders, and the schema would be lost.
-    folders = [] if rows.isEmpty() else ["bucket"]
-    return seg.spark.read.parquet(seg.write_segment(table, label, balanced, partition_by=folders))
-
-
-def _in_buckets(table: DataFrame, names: DataFrame) -> DataFrame:
-    """The rows of ``table`` in the buckets of ``names``; other folders are not read."""
-    return table.where(F.col("bucket").isin([r[0] for r in names.select("bucket").distinct().collect()]))
+    return write_bucketed(seg, table, label, rows, ["supplier_name"])
 
 
 def _band_state(seg: SegmentedStore, exclude: str | None = None) -> DataFrame:

@@ -129,7 +129,7 @@ def test_append_compaction_keeps_rows(spark, scratch):
 
 def test_a_feed_file_arriving_in_parts_is_one_load(spark, make_store, scratch):
     from conftest import SCHEMAS
-    from supplyscore.streaming.feed import stream_feed_ingest
+    from supplyscore.streaming.feed import loaded_assessments, stream_feed_ingest
 
     def row(file, line, name, location):
         return (file, line, name, location, "Food", "GRI 302", "Energy", "Environmental", "50", None, "2024-01-01", "Ana")
@@ -140,7 +140,7 @@ def test_a_feed_file_arriving_in_parts_is_one_load(spark, make_store, scratch):
     def links(root):
         seg = SegmentedStore(spark, f"{root}/tables")
         suppliers = seg.read("suppliers").selectExpr("id as supplier_id", "name", "location")
-        return rows_of_spark(seg.read("esg_assessments").join(suppliers, "supplier_id").select("feed_file", "name", "location"))
+        return rows_of_spark(loaded_assessments(seg).join(suppliers, "supplier_id").select("feed_file", "name", "location"))
 
     whole = os.path.join(scratch, "whole")
     expected = rows_of_spark(stream_feed_ingest(spark, make_store(feed=rows), target_root=whole))
@@ -157,6 +157,48 @@ def test_a_feed_file_arriving_in_parts_is_one_load(spark, make_store, scratch):
         assert rows_of_spark(stream_feed_ingest(spark, store, target_root=root)) == expected
 
 
+def test_further_rows_of_a_feed_file_leave_stored_ids_alone(spark, make_store, scratch, monkeypatch):
+    from conftest import SCHEMAS
+    from supplyscore.streaming import feed
+
+    def row(line, name, location, score="50"):
+        return ("f1", line, name, location, "Food", "GRI 302", "Energy", "Environmental", score, None, "2024-01-01", "Ana")
+
+    # Lines arrive out of order, and some register a name again: before, between and after its earlier rows.
+    parts = [
+        [row(10, "A", "Oslo"), row(11, "B", None), row(12, "C", "Bern")],
+        [row(13, "A", "Rome"), row(14, "B", None), row(5, "C", "Kiel")],
+        [row(2, "A", "Rome"), row(20, "B", "Lyon"), row(21, "D", "Graz", "bad")],
+        [row(30, "C", "Kiel"), row(10, "A", "Oslo")],
+    ]
+    whole, root = os.path.join(scratch, "whole"), os.path.join(scratch, "parts")
+    expected = rows_of_spark(feed.stream_feed_ingest(spark, make_store(feed=sum(parts, [])), target_root=whole))
+    monkeypatch.setattr(feed, "COMPACT_EVERY", 3)
+    read = []
+    load = feed.load_feed
+    monkeypatch.setattr(feed, "load_feed", lambda spark, store, rows, *a, **k: read.append(rows.count()) or load(spark, store, rows, *a, **k))
+    store = make_store(feed=parts[0])
+    seen = {}
+
+    def links(root):
+        seg = SegmentedStore(spark, f"{root}/tables")
+        suppliers = seg.read("suppliers").selectExpr("id as supplier_id", "name", "location")
+        return rows_of_spark(feed.loaded_assessments(seg).join(suppliers, "supplier_id").select("name", "location"))
+
+    for part in parts:
+        if part is not parts[0]:
+            spark.createDataFrame(part, SCHEMAS["assessment_feed"]).coalesce(1).write.mode("append").parquet(f"{store}/assessment_feed.parquet")
+        got = feed.stream_feed_ingest(spark, store, target_root=root)
+        seg = SegmentedStore(spark, f"{root}/tables")
+        now = {("supplier", r.id): (r.name, r.location) for r in seg.read("suppliers").collect()}
+        now |= {("assessment", r.id): r.score for r in seg.read("esg_assessments").collect()}
+        assert seen.items() <= now.items()
+        seen = now
+    assert rows_of_spark(got) == expected == {("f1", 11, 7, 10, 1): 1}
+    assert links(root) == links(whole)
+    assert read == [len(part) for part in parts]
+
+
 def test_band_changes_open_only_the_buckets_of_late_names(spark, make_store, scratch, monkeypatch):
     monkeypatch.setattr(scores, "COMPACT_EVERY", 2)
     # The last file brings early assessments of one name.

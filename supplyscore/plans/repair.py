@@ -4,6 +4,8 @@ case or white space keeps apart, and suggest suppliers for misspelt names."""
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
+from itertools import combinations, pairwise, product
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +20,8 @@ from supplyscore.sources.feed import FEED_OUTPUT
 from supplyscore.sources.store import read_feed_table, read_table
 from supplyscore.sources.tables import SegmentedStore
 
-#: Names of more characters are matched by pieces, as the ways to shorten a name grow with a power of its length.
-LONG_NAME = 48
+#: Pieces that names are cut into for comparing, less one for each edit, as the ways to leave pieces out grow with the edits.
+PIECES = 12
 
 
 def repair_feed_rows(
@@ -61,41 +63,31 @@ def repair_feed_rows(
     return decided.select("feed_file", "line_no", "supplier_id", "indicator_id", "reason")
 
 
-def _shortened(names: DataFrame, most: int) -> DataFrame:
-    """``names`` by the hash of each text that is left of ``key`` without up to ``most`` characters.
+def _marked(names: DataFrame, most: int, moves: Iterable[int]) -> DataFrame:
+    """``names`` by the hash of each text that is left of ``key`` without ``most`` of its pieces.
 
-    Two names at most that many edits apart have such a text in common. Each
-    choice of characters is made once, from left to right.
+    A name is cut into equal pieces. At most ``most`` edits touch no more than
+    that many of them; the others stay whole, but move with the characters put
+    in or taken out before them. ``moves`` is how far to look for the pieces of
+    another name: 0 alone gives the marks of a name itself.
     """
-    rows = names.where(F.length("key") <= LONG_NAME + most).withColumns({"left": F.col("key"), "at": F.lit(1)})
-    for _ in range(most):
-        # A text that is left as it is goes past its end, where nothing can be taken out.
-        rows = rows.withColumn("next", F.explode(F.expr(
-            "concat(array(struct(left, length(left) + 1 as at)), if(at > length(left), array(), transform("
-            "sequence(at, length(left)), i -> struct(concat(left(left, i - 1), substring(left, i + 1)) as left, i as at))))"
-        ))).select(*names.columns, "next.*")
-    return rows.select(*names.columns, F.xxhash64("left").alias("mark"))
-
-
-def _pieces(names: DataFrame, most: int, slack: int) -> DataFrame:
-    """Long ``names`` by the hash of each of ``most + 1`` equal pieces.
-
-    At most ``most`` edits leave one piece of a name whole, and move it and the
-    name's end by no more than that. ``slack`` is how far to look for the pieces
-    of other names: 0 gives the pieces of a name itself.
-    """
-    around = F.sequence(F.lit(-slack), F.lit(slack))
-    rows = (
-        names.where(F.length("key") > LONG_NAME)
-        .withColumn("other", F.explode(F.transform(around, lambda x: F.length("key") + x)))
-        .withColumn("piece", F.explode(F.sequence(F.lit(0), F.lit(most))))
-        .withColumn("moved", F.explode(around))
-        .withColumn("begin", F.expr(f"piece * other div {most + 1}"))
-        .withColumn("size", F.expr(f"(piece + 1) * other div {most + 1} - begin"))
-        .withColumn("begin", F.expr("begin + moved")).where("begin >= 0 and begin + size <= length(key)")
-    )
-    text = F.expr("substring(key, cast(begin + 1 as int), cast(size as int))")
-    return rows.select(*names.columns, F.xxhash64("other", "piece", text).alias("mark"))
+    pieces = max(PIECES - most, most + 1)
+    ways = [
+        f"struct(array({', '.join(map(str, (-1, *taken, pieces)))}) as taken, array({', '.join(map(str, (0, *moved)))}) as moved)"
+        for taken in combinations(range(pieces), most)
+        for moved in product(moves, repeat=most)
+        if sum(abs(b - a) for a, b in pairwise((0, *moved))) <= most
+    ]
+    left = [
+        f"substring(key, int((taken[{i}] + 1) * other div {pieces} + moved[{i}] + 1), "
+        f"int(taken[{i + 1}] * other div {pieces} - (taken[{i}] + 1) * other div {pieces}))"
+        for i in range(most + 1)
+    ]
+    # Names alone are small enough for adaptive execution to put them into one task, which would make all their marks.
+    spread = names.repartition(int(names.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    rows = spread.select("*", F.expr(f"inline(array({', '.join(ways)}))"))
+    rows = rows.withColumn("other", F.expr(f"length(key) - moved[{most}]")).where("other > 0")
+    return rows.select(*names.columns, F.expr(f"xxhash64(other, taken, {', '.join(left)})").alias("mark"))
 
 
 def _distance(most: int) -> Column:
@@ -109,20 +101,21 @@ def suggest_supplier_matches(spark: SparkSession, store_dir: str, max_distance:
     The closest supplier within ``max_distance`` edits is suggested, the latest
     of equally close ones. Only names that share a mark are compared, and names
     that close always share one, so none is missed and no name meets all others.
+    Names are joined by sorting: size estimates leave out that a name has many
+    marks, and Spark would send them all through its driver.
     """
     suppliers = read_table(spark, store_dir, "suppliers")
     keyed = suppliers.groupBy(name_key("name").alias("near_key")).agg(
         F.max("id").alias("suggested_id"), F.max_by("name", "id").alias("suggested_name")
     ).where("near_key <> ''")
     feed = read_feed_table(spark, store_dir).groupBy("supplier_name").agg(F.count(F.lit(1)).alias("feed_rows"))
-    unknown = feed.join(suppliers.select(F.col("name").alias("supplier_name")), "supplier_name", "left_anti")
+    unknown = feed.join(suppliers.select(F.col("name").alias("supplier_name")).hint("merge"), "supplier_name", "left_anti")
     unknown = unknown.withColumn("key", name_key("supplier_name")).where("key <> ''")
 
-    wanted, near = unknown.select("key").distinct(), keyed.select(F.col("near_key").alias("key"))
-    marks = _shortened(wanted, max_distance).unionByName(_pieces(wanted, max_distance, max_distance))
-    near_marks = _shortened(near, max_distance).unionByName(_pieces(near, max_distance, 0)).withColumnRenamed("key", "near_key")
-    pairs = marks.join(near_marks, "mark").select("key", "near_key", _distance(max_distance).alias("distance")).where("distance >= 0")
-    closest = pairs.distinct().join(keyed, "near_key").groupBy("key").agg(
+    marks = _marked(unknown.select("key").distinct(), max_distance, range(-max_distance, max_distance + 1))
+    near_marks = _marked(keyed.select(F.col("near_key").alias("key")), max_distance, [0]).withColumnRenamed("key", "near_key")
+    pairs = marks.join(near_marks.hint("merge"), "mark").select("key", "near_key", _distance(max_distance).alias("distance")).where("distance >= 0")
+    closest = pairs.distinct().join(keyed.hint("merge"), "near_key").groupBy("key").agg(
         F.min_by(F.struct("suggested_id", "suggested_name", "distance"), F.struct("distance", -F.col("suggested_id"))).alias("best")
     )
     return unknown.join(closest, "key").select("supplier_name", "feed_rows", "best.*")

@@ -81,6 +81,11 @@ def test_names_of_any_length_are_matched(spark, make_store, most):
     assert got == suggestions(names, feed, most)
 
 
+def test_suppliers_and_their_marks_are_not_broadcast(spark):
+    plan = repair.suggest_supplier_matches(spark, sf_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and not re.search(r"Broadcast\w*Join \[(mark|near_key|supplier_name)#", plan)
+
+
 @pytest.mark.parametrize("data", DATA)
 def test_repaired_rows(spark, data, scratch):
     store = sf_dir(data)

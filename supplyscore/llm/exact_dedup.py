@@ -184,5 +184,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 def without_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with exactly one row of each group of equal texts, all columns as they were."""
-    whole = docs.select(F.struct(*docs.columns).alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return _kept_rows(whole).select("row.*")
+    # The text goes along once, outside of the other columns.
+    others = F.struct(*(c for c in docs.columns if c != text_col)).alias("row")
+    kept = _kept_rows(docs.select(others, F.col(id_col).alias("id"), F.col(text_col).alias("text")))
+    return kept.select(*((F.col("text") if c == text_col else F.col("row")[c]).alias(c) for c in docs.columns))

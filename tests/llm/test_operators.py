@@ -290,3 +290,13 @@ def test_empty_tables(spark, scratch):
         vector_search.nearest_neighbours(spark.createDataFrame([], "vec_id int, embedding array<float>"), F.lit(True)),
     ]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_exact_duplicates_carry_each_text_once(spark, monkeypatch):
+    given, kept_rows = [], exact_dedup._kept_rows
+    monkeypatch.setattr(exact_dedup, "_kept_rows", lambda rows: given.append(rows) or kept_rows(rows))
+    docs = spark.createDataFrame([(1, "x", "a b"), (2, "y", "ab"), (3, None, None)], "id int, row string, text string")
+    kept = exact_dedup.without_exact_duplicates(docs, "id")
+    assert kept.schema == docs.schema
+    assert sorted(map(tuple, kept.collect())) == [(1, "x", "a b"), (3, None, None)]
+    assert given[0].schema["row"].dataType.names == ["id", "row"]

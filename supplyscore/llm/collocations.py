@@ -38,6 +38,9 @@ SPREAD_FROM = 20_000
 #: Bytes of text, and suffixes, that a task handles at once.
 SLICE, BLOCK = 2 << 20, 250_000
 
+#: Phrases of a block that a task writes out at once.
+SAID = 20_000
+
 _CLEAN = LOWER.copy()
 _CLEAN[list(b".,;:!?\n\x0b\x0c\r")] = ord("\n")
 
@@ -53,8 +56,10 @@ def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.nd
             salts = [int.from_bytes(blake2b(x.encode(), digest_size=8).digest(), "big") for x in langs.dictionary.to_pylist()]
             found = words(texts, fold_case=False)
             row = np.repeat(np.arange(len(texts)), np.diff(found.bounds))
+            # Not needed here, and larger than all the rest of a slice that is being worked on.
+            found.totals = np.zeros(0, np.uint64)
             found.hashes = mix(found.hashes ^ np.array(salts, np.uint64)[langs.indices.to_numpy()][row])
-            piece = np.cumsum(texts.data == ord("\n"))[found.starts]
+            piece = np.searchsorted(np.flatnonzero(texts.data == ord("\n")), found.starts)
             pairs = np.zeros(len(row), np.uint64)
             joined = (row[1:] == row[:-1]) & (piece[1:] == piece[:-1])
             pairs[:-1] = np.where(joined, mix(found.hashes[:-1] * np.uint64(3) + found.hashes[1:]) | np.uint64(1), 0)
@@ -160,13 +165,13 @@ def _sort_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             route = block.column("route").to_numpy()
             # The last route may go on. One that fills a block has suffixes that are dealt evenly.
             cut = len(route) - np.argmax(route[::-1] != route[-1])
-            yield _phrases(block.slice(0, cut))
+            yield from _phrases(block.slice(0, cut))
             held = [block.slice(cut)]
     if held:
-        yield _phrases(pa.concat_batches(held))
+        yield from _phrases(pa.concat_batches(held))
 
 
-def _phrases(block: pa.RecordBatch) -> pa.RecordBatch:
+def _phrases(block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     rows, keys = 0, np.zeros((block.num_rows, LONGEST), np.uint64)
     ends = np.zeros((block.num_rows, LONGEST), np.int64)
     for texts in slices(block.column("suffix")):
@@ -180,10 +185,14 @@ def _phrases(block: pa.RecordBatch) -> pa.RecordBatch:
     parts = np.cumsum(np.append(False, route[1:] != route[:-1]))
     at, depth, count = count_phrases(keys, block.column("f").to_numpy(), parts, block.column("dealt_by").to_numpy())
     long = depth > 1
-    at, depth, count = at[long], depth[long], count[long]
-    said = block.column("suffix").take(pa.array(at)).cast(pa.binary()).to_pylist()
-    phrases = pa.array([text[:end] for text, end in zip(said, ends[at, depth - 1].tolist())], pa.binary()).cast(pa.string())
-    return pa.RecordBatch.from_arrays([block.column("lang").take(pa.array(at)), phrases, pa.array(count)], ["lang", "phrase", "f"])
+    at, end, count = at[long], ends[at[long], depth[long] - 1], count[long]
+    # A block has several times as many phrases as suffixes if these are dealt out by many words.
+    for i in range(0, len(at), SAID):
+        rows = pa.array(at[i : i + SAID])
+        said = block.column("suffix").take(rows).cast(pa.binary()).to_pylist()
+        phrases = pa.array([text[:to] for text, to in zip(said, end[i : i + SAID].tolist())], pa.binary()).cast(pa.string())
+        columns = [block.column("lang").take(rows), phrases, pa.array(count[i : i + SAID])]
+        yield pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "f"])
 
 
 def frequent_phrases(docs: DataFrame) -> DataFrame:

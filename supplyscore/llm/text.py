@@ -114,8 +114,12 @@ def words(texts: Texts, fold_case: bool = True) -> Words:
     starts, ends = np.flatnonzero(inside & ~before), np.flatnonzero(inside & ~after) + 1
 
     totals = np.zeros(n + 1, np.uint64)
-    letters = LOWER[data] if fold_case else data
-    np.cumsum((letters.astype(np.uint64) + np.uint64(1)) * _powers(_BASE, _table_size(n + 1))[:n], out=totals[1:])
+    # Changed in place, as each copy takes eight times the bytes of the texts.
+    letters = totals[1:]
+    letters[:] = LOWER[data] if fold_case else data
+    letters += np.uint64(1)
+    letters *= _powers(_BASE, _table_size(n + 1))[:n]
+    np.cumsum(letters, out=letters)
     found = Words(starts, ends, starts, np.searchsorted(starts, offsets), totals)
     found.hashes = mix(found.hashed(starts, ends))
     return found

@@ -7,6 +7,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from supplyscore.llm import collocations
@@ -63,3 +64,16 @@ def test_quicksort_counts_beginnings():
     at, depth, count = collocations.count_phrases(keys, weights, parts, np.full(3000, 3))
     got = {(int(parts[a]), tuple(keys[a, :d].tolist())): int(c) for a, d, c in zip(at, depth, count)}
     assert len(got) == len(at) and got == {(part, p): f for (part, p), f in want.items() if len(p) < 3 or f >= 100}
+
+
+def test_phrases_of_a_block_come_in_parts():
+    # Suffixes that are dealt out evenly: none of their phrases is given up, however rare.
+    n = 12_000
+    suffixes = [f"a{i} b c d e" for i in range(n)]
+    block = pa.RecordBatch.from_pydict({
+        "lang": ["en"] * n, "suffix": suffixes, "f": [1] * n, "dealt_by": [collocations.LONGEST + 1] * n, "route": [0] * n,
+    })
+    parts = list(collocations._phrases(block))
+    assert max(part.num_rows for part in parts) <= collocations.SAID
+    found = [(row["phrase"], row["f"]) for part in parts for row in part.to_pylist()]
+    assert sorted(found) == sorted((" ".join(s.split()[:k]), 1) for s in suffixes for k in range(2, 6))
